@@ -60,22 +60,22 @@ def unknown_statuses(orders: DataFrame) -> DataFrame:
     )
 
 
-def hot_keys(staged: DataFrame, key: str) -> DataFrame:
-    """The keys that hold a noticeable share of the rows, found in one pass and bounded memory."""
+def hot_keys(keys: DataFrame) -> DataFrame:
+    """Each ``key_value`` with a noticeable share of its ``dataset``, in one pass and bounded memory."""
     sketches = (
-        staged.dropna(subset=key)
+        keys.dropna(subset="key_value")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("merge_group")
+        .groupBy("dataset", "merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS})").alias("sketch"),
             F.count("*").alias("keyed_rows"),
         )
     )
-    merged = sketches.agg(
+    merged = sketches.groupBy("dataset").agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch"),
         F.sum("keyed_rows").alias("keyed_rows"),
     )
     candidates = F.expr(f"approx_top_k_estimate(sketch, {TRACKED_KEYS})")
     return merged.select(
-        F.inline(candidates).alias("key_value", "estimated_rows"), "keyed_rows"
+        "dataset", F.inline(candidates).alias("key_value", "estimated_rows"), "keyed_rows"
     ).where(F.col("estimated_rows") >= HOT_SHARE * F.col("keyed_rows"))

@@ -77,7 +77,9 @@ def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
     """The customers and products that dominate their feeds."""
     relations = open_source(spark, source)
     keys = {CUSTOMERS: "customer_id", ORDERS: "customer_id", INVENTORY: "product_id"}
-    return per_feed(lambda feed: values.hot_keys(relations.staged(feed), keys[feed]))
+    return values.hot_keys(
+        per_feed(lambda feed: relations.staged(feed).select(keys[feed]).toDF("key_value"))
+    )
 
 
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
