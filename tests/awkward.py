@@ -21,12 +21,13 @@ NAMES = ["Ana Berg", "ana  berg", "Ana Bergh", "Ana Borg", "Ána Berg", "Na Berg
 
 # Loads lie whole days apart, so that gaps of exactly 48 and 168 hours occur. They also fall on
 # month ends, on the run dates of a replay and in a daylight-saving gap.
+LATER_DAYS = (0, 2, 4, 5, 7, 7.5, 9, 14, 21, 22, 24, 29)
 LOAD_TIMES = [
     datetime(2026, 2, 27),
     datetime(2026, 3, 1),
     datetime(2026, 3, 8, 2, 30, 0, 250000),
     datetime(2026, 3, 31, 23, 59, 59, 999999),
-    *(datetime(2026, 5, 25) + timedelta(days=d) for d in (0, 2, 4, 5, 7, 7.5, 9, 14, 21, 22, 24, 29)),
+    *(datetime(2026, 5, 25) + timedelta(days=days) for days in LATER_DAYS),
 ]
 
 
@@ -43,9 +44,11 @@ def _feed(
     landed = []
     for _ in range(rows):
         load_ts = chance.choice(LOAD_TIMES)
-        record = {key: value for key, value in make(chance, load_ts).items() if value is not MISSING}
+        fields = make(chance, load_ts)
+        record = {key: value for key, value in fields.items() if value is not MISSING}
         text = json.dumps(record, ensure_ascii=chance.random() < 0.5)
-        row = (f"{load_ts:%j%H}-{chance.randrange(2)}.json", _or(chance, text, NOT_OBJECTS), load_ts)
+        file_name = f"{load_ts:%j%H}-{chance.randrange(2)}.json"
+        row = (file_name, _or(chance, text, NOT_OBJECTS), load_ts)
         landed += [row] * chance.choice([1, 1, 1, 2])
     resent = [text for name, text, _ in landed if name == landed[0][0]]
     return landed + [("again.json", text, LOAD_TIMES[-2]) for text in reversed(resent)]

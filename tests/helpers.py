@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -76,6 +77,17 @@ def write_files(root: Path, texts: Mapping[str, str]) -> str:
     return str(root)
 
 
+def run_all(
+    queries: Mapping[str, Callable[..., DataFrame]], spark: SparkSession, source: str
+) -> dict[str, Future[pa.Table]]:
+    """Run queries side by side. On small inputs they are bound by latency and not by the cores."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, source).toArrow(), query)
+            for name, query in queries.items()
+        }
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run ``sql`` in DuckDB, with a view for each Parquet table in ``folder``."""
     with duckdb.connect() as connection:

@@ -40,7 +40,9 @@ def test_all_rules_are_run_and_stored(built, awkward):
     assert_same(built.read("quality_results"), run_sql(sql_definition("quality_report"), awkward))
 
 
-@pytest.mark.parametrize("name", ["fact_orders", "order_lifecycle", "inventory_daily_position"])
+@pytest.mark.parametrize(
+    "name", ["check_orphan_links", "order_lifecycle", "inventory_daily_position"]
+)
 def test_queries_give_the_same_on_the_stored_tables(spark, built, awkward, tmp_path, name):
     output = str(tmp_path / "result")
     assert main(["query", built.root, name, "--output", output], spark) == DONE
@@ -48,10 +50,26 @@ def test_queries_give_the_same_on_the_stored_tables(spark, built, awkward, tmp_p
     assert not any("/landing/" in path for path in QUERIES[name](spark, built.root).inputFiles())
 
 
+@pytest.mark.parametrize(
+    ("table", "definition"),
+    [
+        ("hub_customer_multi_source", "hub_customer_multi_source"),
+        ("revenue_by_order_date", "refresh_touched_days"),
+        ("fact_orders", "fact_orders"),
+        ("pit_order", "pit_order"),
+        ("link_effectivity", "link_effectivity"),
+    ],
+)
+def test_optional_tables_are_built_from_the_stored_ones(spark, built, awkward, table, definition):
+    assert main(["maintain", built.root, table], spark) == DONE
+    assert_same(with_hex_hashes(built.read(table)), run_sql(sql_definition(definition), awkward))
+
+
 def test_a_lookback_opens_only_recent_months_of_the_stored_orders(built, capsys):
     cutoff = Lookback().cutoff(built.read("mart_daily_revenue"), "last_order_processed_at")
     daily_revenue(built.read("stg_orders"), cutoff).explain("formatted")
-    scan = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines() if ": " in line)
+    lines = capsys.readouterr().out.splitlines()
+    scan = dict(line.split(": ", 1) for line in lines if ": " in line)
     assert ">= 2026-06-01" in scan["PartitionFilters"]
     assert "GreaterThanOrEqual(order_timestamp" in scan["PushedFilters"]
     assert "hash" not in scan["ReadSchema"]
@@ -84,8 +102,8 @@ def test_a_stopped_daily_run_can_be_repeated(spark, warehouse, tmp_path, stopped
     assert main(["daily", warehouse.root, root, "--run-time", "2026-05-03"], spark) == DONE
 
     # A second refresh after these would start at noon on May 2 and lose that morning's order.
-    later = [order("2", "c", 5, "placed", "05-02 18:00"), order("3", "c", 1, "placed", "05-04 12:00")]
-    arrive("04", orders=later)
+    late = order("2", "c", 5, "placed", "05-02 18:00")
+    arrive("04", orders=[late, order("3", "c", 1, "placed", "05-04 12:00")])
     exact = MartRefresh(Lookback(whole_days=False))
     with stopped_before("dim_customer"):
         run_daily(warehouse, root, at("05-05"), exact)

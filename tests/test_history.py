@@ -30,7 +30,8 @@ def test_a_reverted_change_is_a_version_and_an_untracked_one_is_not(spark, wareh
         for model in (HUB_CUSTOMER, SAT_CUSTOMER):
             vault.load_vault_table(warehouse, model, customers(spark, ONE_CUSTOMER[:seen]))
 
-    ((hash_key, first_seen),) = rows(warehouse.read("hub_customer"), "hash_customer_id", "loaded_at")
+    hub = warehouse.read("hub_customer")
+    ((hash_key, first_seen),) = rows(hub, "hash_customer_id", "loaded_at")
     assert (len(hash_key), first_seen) == (16, at("05-01"))
     dimension = vault.rebuild_customer_dimension(warehouse)
     assert rows(dimension, "valid_from", "valid_to", "email", "is_current") == [

@@ -54,7 +54,8 @@ def root(tmp_path):
 
 
 def records(warehouse, time):
-    return rows(audits.records_of_load(warehouse, at(time)), "file_name", "business_key", "raw_data")
+    appended = audits.records_of_load(warehouse, at(time))
+    return rows(appended, "file_name", "business_key", "raw_data")
 
 
 def rejects(warehouse):

@@ -8,35 +8,54 @@ import pandas as pd
 import pytest
 
 from tests.awkward import awkward_landing
-from tests.helpers import assert_same, at, data_folder, load, order, rows, run_sql, write_extract
-from tillhouse.queries import customers, predictions
+from tests.helpers import (
+    assert_same,
+    at,
+    data_folder,
+    load,
+    order,
+    rows,
+    run_all,
+    run_sql,
+    write_extract,
+)
+from tillhouse.cli import QUERIES
+from tillhouse.queries import predictions
 from tillhouse.queries.definitions import sql_definition
 
 # The SQL definition of the facts in each result: all its columns but the last.
 FACTS = {
-    predictions.predict_repurchase: "repurchase_outcomes",
-    predictions.predict_cancellation: "cancellation_outcomes",
-    predictions.predict_stockout: "stockout_outcomes",
-    predictions.forecast_daily_revenue: "forecast_actuals",
-    predictions.nowcast_late_orders: "nowcast_actuals",
-    customers.customer_segments: "buyer_measures",
+    "predict_repurchase": "repurchase_outcomes",
+    "predict_cancellation": "cancellation_outcomes",
+    "predict_stockout": "stockout_outcomes",
+    "forecast_daily_revenue": "forecast_actuals",
+    "nowcast_late_orders": "nowcast_actuals",
+    "customer_segments": "buyer_measures",
 }
+LEARNERS = {name: QUERIES[name] for name in FACTS}
+
 
+@pytest.fixture(scope="module")
+def held_out(spark):
+    results = run_all(LEARNERS, spark, data_folder("sf0.1"))
+    return lambda name: results[name].result().to_pandas()
 
-def held_out(spark, query):
-    return query(spark, data_folder("sf0.1")).toArrow().to_pandas()
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward):
+    return run_all(LEARNERS, spark, awkward)
 
 
 @pytest.mark.parametrize(
-    ("query", "outcome", "least_area"),
+    ("name", "outcome", "least_area"),
     [
-        (predictions.predict_repurchase, "repurchased", 0.75),
-        (predictions.predict_cancellation, "cancelled", 0.62),
-        (predictions.predict_stockout, "ran_out", 0.7),
+        ("predict_repurchase", "repurchased", 0.75),
+        ("predict_cancellation", "cancelled", 0.62),
+        ("predict_stockout", "ran_out", 0.7),
     ],
 )
-def test_probabilities_rank_and_average_well(spark, query, outcome, least_area):
-    scored = held_out(spark, query)
+def test_probabilities_rank_and_average_well(held_out, name, outcome, least_area):
+    scored = held_out(name)
     happened = scored[outcome]
     positives, negatives = happened.sum(), (~happened).sum()
     ranks_above = scored.probability.rank()[happened].sum() - positives * (positives + 1) / 2
@@ -44,14 +63,14 @@ def test_probabilities_rank_and_average_well(spark, query, outcome, least_area):
     assert abs(scored.probability.mean() - happened.mean()) <= 0.1
 
 
-def test_the_forecast_is_within_a_fifth(spark):
-    days = held_out(spark, predictions.forecast_daily_revenue)
+def test_the_forecast_is_within_a_fifth(held_out):
+    days = held_out("forecast_daily_revenue")
     actual = days.actual_revenue.astype(float)
     assert (days.forecast_revenue - actual).abs().sum() <= 0.2 * actual.sum()
 
 
-def test_the_nowcast_halves_the_error_of_waiting(spark):
-    days = held_out(spark, predictions.nowcast_late_orders)
+def test_the_nowcast_halves_the_error_of_waiting(held_out):
+    days = held_out("nowcast_late_orders")
     assert (days.estimated_orders >= days.known_orders).all()
     error = (days.estimated_orders - days.final_orders).abs().sum()
     assert error <= 0.5 * (days.final_orders - days.known_orders).sum()
@@ -70,46 +89,40 @@ def test_a_steady_pattern_with_late_rows_and_one_sale_is_predicted_exactly(spark
             assert predicted == pytest.approx(float(actual))
 
 
-def test_segments_are_tight_and_stable(spark):
-    buyers = held_out(spark, customers.customer_segments)
+def test_segments_are_tight_and_stable(held_out):
+    buyers = held_out("customer_segments")
     logs = np.log1p(buyers[["recency_days", "frequency", "monetary"]].astype(float))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(buyers.segment).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = pd.DataFrame({n: ((points - m) ** 2).sum(axis=1) for n, m in means.iterrows()})
     assert list(means.index) == [0, 1, 2, 3]
     own = distances.to_numpy()[np.arange(len(buyers)), buyers.segment]
     assert own.sum() <= 0.45 * (points**2).to_numpy().sum()
     assert (distances.idxmin(axis=1) == buyers.segment).mean() >= 0.95
 
 
-@pytest.mark.parametrize("query", FACTS)
-def test_odd_rows_get_the_right_facts_and_a_usable_estimate(spark, awkward, query):
-    result = query(spark, awkward).toArrow()
+@pytest.mark.parametrize("name", FACTS)
+def test_odd_rows_get_the_right_facts_and_a_usable_estimate(on_awkward, awkward, name):
+    result = on_awkward[name].result()
     *facts, estimate = result.column_names
     assert result.num_rows > 0
-    assert_same(result.select(facts), run_sql(sql_definition(FACTS[query]), awkward))
+    assert_same(result.select(facts), run_sql(sql_definition(FACTS[name]), awkward))
     assert all(math.isfinite(value) and value >= 0 for value in result[estimate].to_pylist())
 
 
-@pytest.mark.parametrize("query", FACTS)
-def test_an_empty_history_is_no_error(spark, tmp_path, query):
-    assert all(row[-1] == 0 for row in rows(query(spark, write_extract(tmp_path))))
+def test_an_empty_history_is_no_error(spark, tmp_path):
+    for result in run_all(LEARNERS, spark, write_extract(tmp_path)).values():
+        assert all(row[-1] == 0 for row in rows(result.result()))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        predictions.predict_repurchase,
-        predictions.predict_stockout,
-        predictions.forecast_daily_revenue,
-        predictions.nowcast_late_orders,
-    ],
-)
-def test_later_rows_change_no_prediction(spark, awkward, tmp_path, query):
+def test_later_rows_change_no_prediction(spark, on_awkward, tmp_path):
     earlier = {
         feed: [row for row in landing if row[2] < at("06-01")]
         for feed, landing in awkward_landing(seed=1).items()
     }
-    with_later, without = query(spark, awkward), query(spark, write_extract(tmp_path, **earlier))
-    key_and_estimate = [without.columns[0], without.columns[-1]]
-    assert_same(with_later.select(key_and_estimate), without.select(key_and_estimate))
+    names = FACTS.keys() - {"predict_cancellation", "customer_segments"}
+    results = run_all({n: LEARNERS[n] for n in names}, spark, write_extract(tmp_path, **earlier))
+    for name in names:
+        with_later, without = on_awkward[name].result(), results[name].result()
+        key_and_estimate = [without.column_names[0], without.column_names[-1]]
+        assert_same(with_later.select(key_and_estimate), without.select(key_and_estimate))

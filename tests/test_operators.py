@@ -122,7 +122,8 @@ def test_near_pairs_equal_a_comparison_of_everything(spark, monkeypatch):
     chance = random.Random(3)
     texts = ["".join(chance.choices("abé😀", k=chance.randrange(6))) for _ in range(150)]
     texts += ["aab"] * 60 + ["ab"] * 20 + ["x" * 300 + end for end in ("", "y", "zz")]
-    distances = ((i, j, edit_distance(a, b)) for (i, a), (j, b) in combinations(enumerate(texts), 2))
+    all_pairs = combinations(enumerate(texts), 2)
+    distances = ((i, j, edit_distance(a, b)) for (i, a), (j, b) in all_pairs)
     found = near_match.near_pairs(frame(spark, id=range(len(texts)), text=texts))
     assert rows(found) == [pair for pair in distances if pair[2] <= 1]
 
@@ -130,11 +131,10 @@ def test_near_pairs_equal_a_comparison_of_everything(spark, monkeypatch):
 def test_rules_count_null_rows_and_offending_values(spark):
     table = frame(spark, code=["a", "a", "a", "B", "B", "c", "", None, None])
     tables = {"full": table, "empty": table.limit(0)}
-    rules = [
-        rule
-        for name in tables
-        for rule in not_null(name, "code") + unique(name, "code") + accepted_values(name, "code", "a")
-    ]
+    rules = []
+    for name in tables:
+        rules += not_null(name, "code") + unique(name, "code")
+        rules += accepted_values(name, "code", ["a"])
     assert rows(check_rules(tables.get, rules), "relation", "check_name", "failures", "status") == [
         ("empty", "accepted_values", 0, "pass"),
         ("empty", "not_null", 0, "pass"),

@@ -80,7 +80,7 @@ def test_the_inventory_mart_stays_in_step(spark, warehouse, awkward, run_with_a_
 
 
 @pytest.mark.parametrize("table", ["live_daily_revenue", "counted_orders"])
-def test_live_revenue_counts_orders_across_batches(spark, warehouse, awkward, run_with_a_stop, table):
+def test_live_revenue_counts_across_batches(spark, warehouse, awkward, run_with_a_stop, table):
     run_with_a_stop(revenue.start_daily_revenue, ORDERS, table)
     staged = open_source(spark, awkward).staged(ORDERS)
     assert_same(warehouse.read("live_daily_revenue"), marts.daily_revenue(staged.where(ON_TIME)))

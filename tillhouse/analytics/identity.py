@@ -47,7 +47,7 @@ def email_clusters(customers: DataFrame) -> DataFrame:
 
 
 def similar_names(dimension: DataFrame) -> DataFrame:
-    """Pairs of customers whose current names, without spaces and case, differ by at most one edit."""
+    """Pairs of customers whose current names, without spaces and case, are within one edit."""
     name = _ascii_lower(F.replace("customer_name", F.lit(" ")))
     holders = dimension.where("is_current").select(
         F.col("customer_id").alias("id"), name.alias("text")

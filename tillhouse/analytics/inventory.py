@@ -18,7 +18,7 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 
 def daily_positions(history: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Products, stockouts, units and value at the end of each day. Silent products carry forward."""
+    """Products, stockouts, units and value at each day's end. Silent products carry forward."""
     stock = F.col("stock_quantity")
     measures = {
         "products": F.lit(1),
@@ -53,7 +53,7 @@ def turnover_ratios(history: DataFrame, until: Column) -> DataFrame:
 
 
 def stockouts(history: DataFrame) -> DataFrame:
-    """Every unbroken run of a product's versions without stock, and the restocking that ended it."""
+    """Each unbroken run of a product's versions without stock, and the restock that ended it."""
     starts = F.col("is_out") & is_change("product_id", "valid_from", ["is_out"])
     following = F.lead(F.struct("valid_from", "stock_quantity")).over(_by_product())
     restocking = F.max_by("following", "valid_from")

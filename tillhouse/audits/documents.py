@@ -1,4 +1,4 @@
-"""What the landed documents look like before staging. Each function takes one feed's landing rows."""
+"""What a feed's landed documents look like before staging."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions.json_values import object_keys, object_member_types
+from tillhouse.functions.json_values import json_type, object_keys, object_members
 from tillhouse.models.feeds import Feed, Field
 from tillhouse.models.staging import field_texts
 from tillhouse.operators.skew import lookup_join
@@ -18,26 +18,38 @@ def cast_outcomes(landed: DataFrame, feed: Feed) -> DataFrame:
 
     def outcomes(field: Field) -> Column:
         text = F.col(field.key)
-        present = F.count_if(F.array_contains("_keys", field.key))
+        nulls = F.count_if(text.isNull() & F.array_contains("_keys", field.key))
         filled, good = F.count(text), F.count(field.cast(text))
         return F.struct(
             F.lit(field.key).alias("json_key"),
-            (F.count("*") - present).alias("missing_rows"),
-            (present - filled).alias("null_rows"),
+            (F.count("*") - filled - nulls).alias("missing_rows"),
+            nulls.alias("null_rows"),
             (filled - good).alias("failed_rows"),
             good.alias("good_rows"),
         )
 
-    texts = field_texts(landed, feed, object_keys(F.col("raw_data")).alias("_keys"))
-    counted = texts.agg(F.array(*map(outcomes, feed.fields)).alias("fields"))
-    return counted.select(F.inline("fields"))
+    # The keys only tell JSON null from a missing key, so most documents need no second parse.
+    document = F.col("raw_data")
+    keys = F.when(document.contains("null"), object_keys(document)).alias("_keys")
+    counted = field_texts(landed, feed, keys).agg(F.array(*map(outcomes, feed.fields)).alias("all"))
+    return counted.select(F.inline("all"))
 
 
 def key_types(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Every top-level key and JSON type that occurs, since when, and whether staging reads it."""
+    """Every top-level key and JSON type that occurs, since when, and whether staging reads it.
+
+    If a document repeats a key, its last value counts, as it does in staging.
+    """
+    keys = F.map_keys("members")
+    repeating = F.when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), keys)
+    later_keys = F.slice("repeating", F.col("position") + 2, F.array_size("repeating"))
     return (
-        landed.select("load_ts", F.inline(object_member_types(F.col("raw_data"))))
-        .groupBy("json_key", "json_type")
+        landed.select("load_ts", object_members(F.col("raw_data")).alias("members"))
+        .withColumn("repeating", repeating)
+        .select("*", F.posexplode_outer("members").alias("position", "json_key", "value"))
+        .dropna(subset="json_key")
+        .where(F.col("repeating").isNull() | ~F.array_contains(later_keys, F.col("json_key")))
+        .groupBy("json_key", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("row_count"),
             F.min("load_ts").alias("first_loaded_at"),

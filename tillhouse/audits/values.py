@@ -28,12 +28,13 @@ MERGE_GROUPS = 256
 
 def null_values(staged: DataFrame, feed: Feed) -> DataFrame:
     """One row for each staged row and column that breaks a not-null rule."""
+    failures = F.array(*failing_columns(rules_of(feed.staging_table, NOT_NULL)))
     return staged.select(
         F.lit(feed.staging_table).alias("relation"),
-        F.explode(failing_columns(rules_of(feed.staging_table, NOT_NULL))).alias("column_name"),
+        F.explode(failures).alias("column_name"),
         F.col(feed.business_key).alias("business_key"),
         "loaded_at",
-    )
+    ).dropna(subset="column_name")
 
 
 def repeated_keys(staged: DataFrame, feed: Feed) -> DataFrame:
@@ -61,7 +62,7 @@ def unknown_statuses(orders: DataFrame) -> DataFrame:
 
 
 def hot_keys(keys: DataFrame) -> DataFrame:
-    """Each ``key_value`` with a noticeable share of its ``dataset``, in one pass and bounded memory."""
+    """Each ``key_value`` with a large share of its ``dataset``, in one pass and bounded memory."""
     sketches = (
         keys.dropna(subset="key_value")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

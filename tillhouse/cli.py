@@ -9,14 +9,18 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.audits.landing import file_arrivals
-from tillhouse.models.feeds import FEED_BY_NAME, FEEDS, Feed
+from tillhouse.models.feeds import CUSTOMERS, FEED_BY_NAME, FEEDS, ORDERS, Feed
+from tillhouse.models.vault import SAT_CUSTOMER, SAT_ORDER
 from tillhouse.operators.increments import LOOKBACK_HOURS, Lookback
 from tillhouse.plans.build import LAYERS, BuildReport, MartRefresh, build, run_daily
 from tillhouse.plans.export import export_feeds
 from tillhouse.plans.inventory import land_and_snapshot
 from tillhouse.plans.landing import import_landing, land_files
+from tillhouse.plans.optional import OPTIONAL_TABLES
+from tillhouse.plans.vault import backfill_satellite
 from tillhouse.plans.warehouse import Warehouse, landing_extract
 from tillhouse.queries import (
     audits,
@@ -49,6 +53,8 @@ STREAMS = {
     "customer-matching": order_streams.start_customer_matching,
 }
 
+SATELLITES = {SAT_CUSTOMER.name: (SAT_CUSTOMER, CUSTOMERS), SAT_ORDER.name: (SAT_ORDER, ORDERS)}
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
     for module in (staging, vault, marts, orders, customers, inventory, audits, predictions)
@@ -103,6 +109,21 @@ def _daily(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _report(run_daily(warehouse, options.files, options.run_time, _refresh(options)))
 
 
+def _maintain(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Bring optional tables up to date after a build."""
+    for name in options.table:
+        OPTIONAL_TABLES[name](warehouse)
+
+
+def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Put staged loads that came out of turn into a satellite's history."""
+    satellite, feed = SATELLITES[options.satellite]
+    staged = warehouse.read(feed.staging_table)
+    left_out = staged.where(F.to_date("loaded_at").between(*options.load_dates))
+    actions = backfill_satellite(warehouse, satellite, staged, left_out)
+    actions.groupBy("action").count().show()
+
+
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the staged records as batch files."""
     staged = open_source(warehouse.spark, warehouse.root).loads
@@ -162,6 +183,9 @@ ARGUMENTS = {
     "files": {"help": "root folder of the batch files"},
     "extract": {"help": "folder with <dataset>_raw.parquet"},
     "job": {"choices": STREAMS},
+    "table": {"choices": OPTIONAL_TABLES, "nargs": "+"},
+    "satellite": {"choices": SATELLITES},
+    "load_dates": {"type": date.fromisoformat, "nargs": 2, "help": "the first and the last"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "--dataset": {"choices": FEED_BY_NAME, "action": "append", "help": "default: all"},
     "--date": {"type": date.fromisoformat, "help": "only this day's folder"},
@@ -187,6 +211,8 @@ COMMANDS = {
     "snapshot": (_snapshot, "files", "--run-time"),
     "build": (_build, "--layer", "--run-id", *REFRESH),
     "daily": (_daily, "files", "--run-time", *REFRESH),
+    "maintain": (_maintain, "table"),
+    "backfill": (_backfill, "satellite", "load_dates"),
     "export": (_export, "files", "--dataset"),
     "watch": (_watch, "files", "--every"),
     "stream": (_stream, "job", "--every"),

@@ -15,14 +15,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The type of a JSON value, by its first character. Anything else is a number.
-TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+# JSON's names for the types that Spark finds in a variant. All others are numbers.
+JSON_TYPES = {
+    "STRING": "string",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
 
@@ -39,7 +38,8 @@ def _whole_document(text: Column) -> Column:
 
     An object whose only closing brace is the last character needs no further parse.
     """
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    before_first_brace = F.substring_index(text, "}", 1)
+    ends_at_first_brace = F.octet_length(before_first_brace) + 1 == F.octet_length(text)
     return F.when(ends_at_first_brace | is_single_value(text), text)
 
 
@@ -58,19 +58,16 @@ def object_keys(text: Column) -> Column:
     return F.map_keys(F.from_json(_whole_document(text), "map<string,string>", STRICT))
 
 
-def object_member_types(text: Column) -> Column:
-    """The distinct (json_key, json_type) of a JSON object's members, or null for other text."""
-    members = F.map_entries(F.from_json(_whole_document(text), "map<string,variant>", STRICT))
-    types = F.create_map(*(F.lit(part) for pair in TYPE_BY_FIRST_CHARACTER.items() for part in pair))
+def object_members(text: Column) -> Column:
+    """A JSON object as a map from key to variant, or null for any other text."""
+    return F.from_json(_whole_document(text), "map<string,variant>", STRICT)
 
-    def describe(member: Column) -> Column:
-        json_type = F.try_element_at(types, F.substring(F.to_json(member["value"]), 1, 1))
-        return F.struct(
-            member["key"].alias("json_key"),
-            F.coalesce(json_type, F.lit("number")).alias("json_type"),
-        )
 
-    return F.array_distinct(F.transform(members, describe))
+def json_type(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'object' or 'array' for a variant."""
+    names = F.create_map(*(F.lit(part) for pair in JSON_TYPES.items() for part in pair))
+    outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(names, outer_type), F.lit("number"))
 
 
 def split_records(text: Column) -> Column:

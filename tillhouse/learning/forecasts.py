@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total_or_zero
-from tillhouse.functions.times import wall_clock
 
 # Days of history to learn from, and the age from which a day counts as complete.
 HISTORY_DAYS = 112
@@ -22,15 +21,20 @@ COMPLETE_AFTER_DAYS = 21
 LEAST_USABLE_SHARE = 0.5
 
 
-def nowcast_orders(orders: DataFrame, as_of: date, days: int = 7) -> DataFrame:
-    """For the ``days`` before ``as_of``, the orders known by then and the number to expect."""
-    arrivals = (
-        _known(orders, as_of)
-        .dropna(subset="order_id")
-        .groupBy("order_date", "order_id")
-        .agg(F.min("loaded_at").alias("loaded_at"))
-    )
-    recent = _completed_days(arrivals, F.lit(1), as_of).where(F.col("age").between(1, days))
+def order_arrivals(orders: DataFrame) -> DataFrame:
+    """Per order date and load date, the ``orders`` that were first seen then."""
+    first_seen = orders.groupBy("order_date", "order_id").agg(F.min("loaded_at").alias("loaded_at"))
+    return _by_dates(first_seen).agg(F.count("order_id").alias("orders"))
+
+
+def revenue_arrivals(orders: DataFrame) -> DataFrame:
+    """Per order date and load date, the staged ``rows`` and their ``revenue``."""
+    return _by_dates(orders).agg(F.count("*").alias("rows"), F.sum("order_amount").alias("revenue"))
+
+
+def nowcast_orders(arrivals: DataFrame, as_of: date, days: int = 7) -> DataFrame:
+    """For the ``days`` before ``as_of``, the ``order_arrivals`` so far and the total to expect."""
+    recent = _completed_days(arrivals, F.col("orders"), as_of).where(F.col("age").between(1, days))
     return recent.select(
         "report_date",
         F.col("known").alias("known_orders"),
@@ -38,11 +42,9 @@ def nowcast_orders(orders: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     )
 
 
-def with_final_orders(nowcast: DataFrame, orders: DataFrame) -> DataFrame:
+def with_final_orders(nowcast: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Set each day's eventual number of orders beside its estimate."""
-    final = orders.groupBy(F.col("order_date").alias("report_date")).agg(
-        F.count_distinct("order_id").alias("final_orders")
-    )
+    final = arrivals.groupBy("report_date").agg(F.sum("orders").alias("final_orders"))
     return (
         nowcast.join(final, "report_date", "left")
         .fillna({"final_orders": 0})
@@ -50,13 +52,13 @@ def with_final_orders(nowcast: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def forecast_revenue(orders: DataFrame, as_of: date, days: int = 14) -> DataFrame:
-    """The revenue to expect in the daily mart on each of the ``days`` from ``as_of``.
+def forecast_revenue(arrivals: DataFrame, as_of: date, days: int = 14) -> DataFrame:
+    """From ``revenue_arrivals``, the revenue to expect on each of the ``days`` from ``as_of``.
 
     A forecast is the weekday's usual revenue times a linear trend. Both come from medians, so a
     sale or an outage in the history does not bend them.
     """
-    series = _completed_days(_known(orders, as_of), F.col("order_amount"), as_of, days_ahead=days)
+    series = _completed_days(arrivals, F.col("revenue"), as_of, days_ahead=days)
     age, all_days = F.col("age"), Window.partitionBy()
     first_trading_age = F.max(F.when(F.col("known") != 0, age)).over(all_days)
     is_usable = age.between(1, first_trading_age) & (F.col("share") >= LEAST_USABLE_SHARE)
@@ -81,10 +83,10 @@ def forecast_revenue(orders: DataFrame, as_of: date, days: int = 14) -> DataFram
     )
 
 
-def with_actual_revenue(forecast: DataFrame, orders: DataFrame) -> DataFrame:
+def with_actual_revenue(forecast: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Set each day's eventual rows and revenue beside its forecast."""
-    actual = orders.groupBy(F.col("order_date").alias("report_date")).agg(
-        F.count("*").alias("actual_rows"), total_or_zero("order_amount").alias("actual_revenue")
+    actual = arrivals.groupBy("report_date").agg(
+        F.sum("rows").alias("actual_rows"), total_or_zero("revenue").alias("actual_revenue")
     )
     return (
         forecast.join(actual, "report_date", "left")
@@ -93,10 +95,9 @@ def with_actual_revenue(forecast: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _known(orders: DataFrame, as_of: date) -> DataFrame:
-    """The rows loaded before ``as_of`` for the days of history. Stray dates fall outside."""
-    age = F.datediff(F.lit(as_of), "order_date")
-    return orders.where((F.col("loaded_at") < wall_clock(as_of)) & age.between(1, HISTORY_DAYS))
+def _by_dates(rows: DataFrame) -> GroupedData:
+    load_date = F.to_date("loaded_at").alias("load_date")
+    return rows.groupBy(F.col("order_date").alias("report_date"), load_date)
 
 
 def _completed_days(
@@ -104,11 +105,11 @@ def _completed_days(
 ) -> DataFrame:
     """One row per ``age`` in days, with that day's ``known`` and ``completed`` sum of ``value``.
 
-    ``share`` is how much of a complete day had arrived at the same age. The result has
-    ``HISTORY_DAYS + days_ahead`` rows, whatever the size of the input.
+    ``share`` is how much of a complete day had arrived at the same age. Only what was loaded before
+    ``as_of`` counts, and stray dates fall outside the ``HISTORY_DAYS + days_ahead`` rows.
     """
-    age = F.datediff(F.lit(as_of), "order_date")
-    age_on_arrival = F.greatest(F.datediff(F.to_date("loaded_at"), "order_date") + 1, F.lit(1))
+    age = F.datediff(F.lit(as_of), "report_date")
+    age_on_arrival = F.greatest(F.datediff("load_date", "report_date") + 1, F.lit(1))
     nothing = F.when(F.lit(False), value)
 
     def cell(at_age: Column, known: Column, arrived: Column) -> Column:
@@ -120,7 +121,8 @@ def _completed_days(
     )
     calendar = arrivals.sparkSession.range(1 - days_ahead, HISTORY_DAYS + 1, numPartitions=1)
     by_age = (
-        arrivals.select(F.inline(cells))
+        arrivals.where((F.col("load_date") < as_of) & age.between(1, HISTORY_DAYS))
+        .select(F.inline(cells))
         .unionByName(calendar.selectExpr("int(id) AS age"), allowMissingColumns=True)
         .groupBy("age")
         .agg(F.coalesce(F.sum("known"), F.lit(0)).alias("known"), F.sum("arrived").alias("arrived"))

@@ -23,8 +23,8 @@ SEEDS = (1, 2, 3, 4)
 def fit_segments(buyers: DataFrame, segments: int = 4) -> DataFrame:
     """One row per ``segment``: its ``centre``, and the ``mean`` and ``scale`` of the log measures.
 
-    The buyers are reduced to a fine grid first. The many passes of k-means then run on a table whose
-    size depends on the spread of the buyers, not on their number.
+    The buyers are reduced to a fine grid first. The many passes of k-means then run on a table
+    whose size depends on the spread of the buyers, not on their number.
     """
     logs = [F.log1p(name) for name in MEASURES]
     count, mean, scale = buyers.agg(

@@ -58,11 +58,14 @@ class Feed:
     def keys(self) -> list[str]:
         return [field.key for field in self.fields]
 
+    @property
+    def event_field(self) -> Field:
+        return next(field for field in self.fields if field.column == self.event_column)
+
     def event_time(self) -> Column:
         """A staged row's event time, in a form that compares with ``loaded_at``."""
         time = F.col(self.event_column)
-        zoned = any(f.column == self.event_column and f.cast is try_instant for f in self.fields)
-        return utc_wall_clock(time) if zoned else time
+        return utc_wall_clock(time) if self.event_field.cast is try_instant else time
 
 
 CUSTOMERS = Feed(

@@ -22,18 +22,6 @@ from tillhouse.functions.times import utc_wall_clock
 from tillhouse.models.inventory import stock_value
 from tillhouse.models.orders import is_delivered
 
-# The staged columns that the order marts read.
-ORDER_COLUMNS = (
-    "order_id",
-    "customer_id",
-    "order_timestamp",
-    "order_date",
-    "order_amount",
-    "order_status",
-    "order_hashdiff",
-    "loaded_at",
-)
-
 
 def daily_revenue(orders: DataFrame, since: Column | None = None) -> DataFrame:
     """Distinct orders, booked revenue and delivered revenue."""
@@ -152,34 +140,62 @@ def _customer_days(orders: DataFrame, since: Column | None, *measures: Column) -
     the calendar. All of a customer's history before ``since`` shrinks to one row, which supplies
     the previous day and is then dropped. A missing customer id counts as one customer.
     """
-    is_earlier = F.lit(False)
+    latest = F.max("order_timestamp").alias("latest")
+    days = (
+        _from(orders, "order_timestamp", since)
+        .groupBy("customer_id", F.col("order_date").alias("report_date"))
+        .agg(latest, *measures)
+    )
     if since is not None:
-        orders = orders.dropna(subset="order_timestamp")
-        is_earlier = F.col("order_timestamp") < since
-    days = orders.groupBy(
-        "customer_id",
-        is_earlier.alias("is_earlier"),
-        F.when(~is_earlier, F.col("order_date")).alias("report_date"),
-    ).agg(F.max("order_timestamp").alias("latest"), *measures)
+        earlier = orders.where(F.col("order_timestamp") < since).groupBy("customer_id").agg(latest)
+        days = days.unionByName(earlier, allowMissingColumns=True)
     in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("latest"))
-    previous_day = F.to_date(F.lag("latest").over(in_order))
-    return days.withColumn("previous_day", previous_day).where("NOT is_earlier")
+    days = days.withColumn("previous_day", F.to_date(F.lag("latest").over(in_order)))
+    return _from(days, "latest", since)
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored mart: its table name, its aggregation and the column that holds its mark."""
+    """A stored mart: its table, its aggregation, its ``mark`` column and what it ``reads``."""
 
     name: str
     aggregate: Callable[[DataFrame, Column | None], DataFrame]
     mark: str
+    reads: tuple[str, ...]
+
 
+_WHEN = ("order_timestamp", "order_date")
 
-DAILY_REVENUE = Mart("mart_daily_revenue", daily_revenue, "last_order_processed_at")
-REVENUE_REALIZATION = Mart("kpi_revenue_realization", revenue_realization, "last_processed_at")
-REPEAT_SHARE = Mart("kpi_repeat_purchase_share", repeat_purchase_share, "last_processed_at")
-REPURCHASE_CYCLE = Mart("kpi_repurchase_cycle", repurchase_cycle, "last_processed_at")
-INVENTORY_MART = Mart("mart_inventory_turnover", inventory_by_last_change, "last_inventory_update")
+DAILY_REVENUE = Mart(
+    "mart_daily_revenue",
+    daily_revenue,
+    mark="last_order_processed_at",
+    reads=(*_WHEN, "order_id", "order_amount", "order_status"),
+)
+REVENUE_REALIZATION = Mart(
+    "kpi_revenue_realization",
+    revenue_realization,
+    mark="last_processed_at",
+    reads=(*_WHEN, "order_amount", "order_status"),
+)
+REPEAT_SHARE = Mart(
+    "kpi_repeat_purchase_share",
+    repeat_purchase_share,
+    mark="last_processed_at",
+    reads=(*_WHEN, "customer_id", "order_id", "order_amount", "order_hashdiff", "loaded_at"),
+)
+REPURCHASE_CYCLE = Mart(
+    "kpi_repurchase_cycle",
+    repurchase_cycle,
+    mark="last_processed_at",
+    reads=(*_WHEN, "customer_id"),
+)
+INVENTORY_MART = Mart(
+    "mart_inventory_turnover",
+    inventory_by_last_change,
+    mark="last_inventory_update",
+    reads=("product_id", "product_updated_at", "stock_quantity", "unit_cost"),
+)
 
 ORDER_MARTS = (DAILY_REVENUE, REVENUE_REALIZATION, REPEAT_SHARE, REPURCHASE_CYCLE)
 MARTS = (*ORDER_MARTS, INVENTORY_MART)

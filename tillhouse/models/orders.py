@@ -29,6 +29,8 @@ STATE_PRECEDENCE = (
     "customer_id",
 )
 
+SEQUENCE_COLUMNS = ("customer_id", "order_timestamp", "order_id", "loaded_at")
+
 
 def is_delivered() -> Column:
     return F.col("order_status") == DELIVERED
@@ -45,10 +47,10 @@ def customer_sequence(orders: DataFrame) -> DataFrame:
 
     A customer such as the guest checkout is too large for one task, so this is no plain window.
     """
-    order = ["order_timestamp", "order_id", "loaded_at"]
+    key, *order = SEQUENCE_COLUMNS
     numbered = with_running_values(
-        orders.select("customer_id", *order),
-        key=["customer_id"],
+        orders.select(key, *order),
+        key=[key],
         order=[F.asc_nulls_last(name) for name in order],
         totals={"customer_order_seq": F.lit(1)},
         previous={"previous_order_timestamp": "order_timestamp"},

@@ -76,9 +76,14 @@ def stage(landed: DataFrame, feed: Feed) -> DataFrame:
     return stagers[feed](landed)
 
 
+def load_times(landed: DataFrame) -> DataFrame:
+    """The ``loaded_at`` of every row, without parsing a document."""
+    return landed.selectExpr("load_ts AS loaded_at")
+
+
 def staged_loads(landed: DataFrame, feed: Feed) -> Loads:
-    """A feed's staged rows, whose load times can be read without parsing a document."""
-    return Loads(stage(landed, feed), landed.select(F.col("load_ts").alias("loaded_at")))
+    """A feed's staged rows, ready for an incremental job."""
+    return Loads(stage(landed, feed), load_times(landed))
 
 
 def publish_view(staged: DataFrame, feed: Feed) -> DataFrame:

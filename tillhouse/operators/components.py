@@ -11,11 +11,11 @@ from tillhouse.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` of the undirected edges (a, b) a ``component``, which is one of its nodes.
+    """Give every ``node`` of the undirected edges (a, b) a ``component``, named by a member.
 
-    In each pass every node joins whichever of its neighbours, or itself, has the least hash, and the
-    edges are redrawn between these leaders. The graph shrinks by a constant factor, so a chain of n
-    nodes takes about log n passes, and all passes together cost a few times the first.
+    In each pass every node joins whichever of its neighbours, or itself, has the least hash, and
+    the edges are redrawn between these leaders. The graph shrinks by a constant factor, so a chain
+    of n nodes takes about log n passes, and all passes together cost a few times the first.
 
     Each pass is written to the shared work folder. A lost executor then repeats one pass at most,
     and both sides of every join come straight from a shuffle, where Spark splits a hot node.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import TypedDict
+from threading import Lock
+from typing import NotRequired, TypedDict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from tillhouse.functions.times import hours, utc_instant, utc_wall_clock, wall_clock
+from tillhouse.sources.tables import Table
 
 LOOKBACK_HOURS = 48
 
@@ -19,6 +22,7 @@ class Progress(TypedDict):
 
     loaded_through: str | None
     rows: int
+    source_versions: NotRequired[dict[str, int]]
 
 
 @dataclass(frozen=True)
@@ -42,32 +46,69 @@ class Loads:
     def __init__(self, rows: DataFrame, load_times: DataFrame | None = None):
         self.rows = rows
         self.load_times = rows if load_times is None else load_times
+        self._counts: dict[str | None, Row] = {}
+        self._counting = Lock()
 
     def before(self, time: Column) -> Loads:
         """The loads as they were just before ``time``."""
         earlier = F.col("loaded_at") < time
         return Loads(self.rows.where(earlier), self.load_times.where(earlier))
 
+    def latest_time(self) -> Column:
+        """The greatest ``loaded_at``, as a scalar subquery."""
+        return self.load_times.agg(F.max("loaded_at")).scalar()
+
     def since(self, done: Progress | None) -> Increment | None:
         """What has been added since ``done``, or None if nothing has.
 
         Normally that is the loads with a later stamp, and the filter reaches the scan. If rows have
         appeared under an old stamp, the increment is everything, so that none is skipped.
         """
-        loaded_at = F.col("loaded_at")
         mark = done and done["loaded_through"]
-        is_new = loaded_at > wall_clock(mark) if mark else F.lit(True)
-        latest, rows, old_rows = self.load_times.agg(
-            F.max(loaded_at).cast("string"), F.count("*"), F.count_if(~is_new)
-        ).first()
+        is_new = F.col("loaded_at") > wall_clock(mark) if mark else F.lit(True)
+        # Tables that are loaded side by side usually ask about the same mark.
+        with self._counting:
+            if mark not in self._counts:
+                counts = F.max("loaded_at").cast("string"), F.count("*"), F.count_if(is_new)
+                self._counts[mark] = self.load_times.agg(*counts).first()
+        latest, rows, new_rows = self._counts[mark]
         progress = Progress(loaded_through=latest, rows=rows)
-        if progress == done:
-            return None
-        if done and old_rows != done["rows"]:
+        if done and rows - new_rows != done["rows"]:
             return Increment(self.rows, progress, overlaps=True)
+        if done and not new_rows:
+            return None
         return Increment(self.rows.where(is_new), progress, overlaps=False)
 
 
+class TableLoads(Loads):
+    """The loads in a stored table. A run opens only the files written since the run before."""
+
+    def __init__(self, table: Table, as_loads: Callable[[DataFrame], Loads] = Loads):
+        self._table, self._version, self._as_loads = table, table.version, as_loads
+        everything = as_loads(table.read(self._version))
+        super().__init__(everything.rows, everything.load_times)
+
+    def since(self, done: Progress | None) -> Increment | None:
+        seen = (done or {}).get("source_versions", {}).get(self._table.path)
+        if seen == self._version:
+            return None
+        increment = (seen and self._appended_in_order(done, seen)) or super().since(done)
+        if increment:
+            increment.progress["source_versions"] = {self._table.path: self._version}
+        return increment
+
+    def _appended_in_order(self, done: Progress, seen: int) -> Increment | None:
+        appended = self._table.read_appended(seen, self._version)
+        if appended is None:
+            return None
+        loads = self._as_loads(appended)
+        new = loads.since(Progress(loaded_through=done["loaded_through"], rows=0))
+        if new is None:
+            return Increment(loads.rows, done.copy(), overlaps=False)
+        new.progress["rows"] += done["rows"]
+        return None if new.overlaps else new
+
+
 @dataclass(frozen=True)
 class Lookback:
     """How far behind its newest event a mart aggregates again, to pick up late rows.

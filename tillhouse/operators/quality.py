@@ -50,10 +50,16 @@ def accepted_values(relation: str, column: str, values: Sequence[object]) -> lis
     return [Rule(relation, column, ACCEPTED_VALUES, tuple(values))]
 
 
-def failing_columns(rules: Sequence[Rule]) -> Column:
-    """The sorted columns in which a row breaks a rule. Uniqueness cannot be told from one row."""
-    names = [F.when(rule.concerns(), rule.column) for rule in rules if rule.check != UNIQUE]
-    return F.sort_array(F.array_except(F.array(*names), F.array(F.lit(None).cast("string"))))
+def failing_columns(rules: Sequence[Rule]) -> list[Column]:
+    """For each tested column, in name order: its name if the row breaks a rule on it, else null.
+
+    Uniqueness cannot be told from one row and is left out.
+    """
+    fails: dict[str, Column] = {}
+    for rule in rules:
+        if rule.check != UNIQUE:
+            fails[rule.column] = fails.get(rule.column, F.lit(False)) | rule.concerns()
+    return [F.when(fails[column], column) for column in sorted(fails)]
 
 
 def repeated_values(rows: DataFrame, column: str, *details: Column) -> DataFrame:

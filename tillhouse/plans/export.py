@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.feeds import FEEDS, Feed, per_feed
-from tillhouse.models.staging import typed_fields
 from tillhouse.operators.increments import Loads
 from tillhouse.session import run_together
-from tillhouse.sources.batch_files import BatchStore, folder_date, parse_texts
+from tillhouse.sources.batch_files import BatchStore, folder_date
 from tillhouse.sources.json_export import RECORDS_PER_FILE, batch_files, write_files
 
 
@@ -37,25 +36,27 @@ def export_feeds(
 
 
 def exported_days(spark: SparkSession, root: str) -> DataFrame:
-    """Read the files below ``root`` back, and summarize them per dataset and folder date."""
+    """Read an export back, and summarize it per dataset and folder date."""
     store = BatchStore(spark, root)
 
     def summarize(feed: Feed) -> DataFrame:
-        landed = parse_texts(store.read([feed.name])).select(
-            "file_name",
-            F.array_size("records").alias("file_records"),
-            F.posexplode("records").alias("position", "raw_data"),
-            folder_date(F.col("file_name")).cast("timestamp_ntz").alias("load_ts"),
+        event = feed.event_field
+        schema = f"array<struct<{feed.business_key} string, {event.key} string>>"
+        records = store.read([feed.name]).select(
+            folder_date(F.col("file_name")).alias("batch_date"),
+            F.from_json("text", schema, {"mode": "FAILFAST"}).alias("records"),
         )
         return (
-            typed_fields(landed, feed, "file_records", "position")
-            .groupBy(F.to_date("loaded_at").alias("batch_date"))
+            records.select("batch_date", F.posexplode_outer("records").alias("position", "record"))
+            .select("batch_date", "position", "record.*")
+            .withColumn(event.column, event.cast(F.col(event.key)))
+            .groupBy("batch_date")
             .agg(
-                F.count("*").alias("records"),
+                F.count("position").alias("records"),
                 F.count_distinct(feed.business_key).alias("distinct_keys"),
                 F.max(feed.event_time()).alias("latest_event_time"),
                 F.count_if(F.col("position") == 0).alias("files"),
-                F.max("file_records").cast("bigint").alias("largest_file_records"),
+                (F.max("position") + 1).cast("bigint").alias("largest_file_records"),
             )
         )
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.feeds import FEEDS, Feed
 from tillhouse.models.marts import MARTS
+from tillhouse.models.staging import staged_loads
+from tillhouse.operators.increments import Loads, TableLoads
 from tillhouse.session import work_folder
 from tillhouse.sources.tables import OpenRowsTable, Table
 
@@ -117,6 +119,14 @@ class Warehouse:
         """A feed's landing table. This method is the warehouse's ``Landing``."""
         return self.read(feed.landing_table)
 
+    def landed_loads(self, feed: Feed) -> Loads:
+        """A feed's landing table, staged as it is read."""
+        return TableLoads(self.table(feed.landing_table), lambda rows: staged_loads(rows, feed))
+
+    def staged_loads(self, feed: Feed) -> Loads:
+        """A feed's stored staging table."""
+        return TableLoads(self.table(feed.staging_table), lambda r: Loads(r.drop("order_month")))
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{LAYER_OF[name]}/{name}"
 

@@ -13,7 +13,8 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 
 def sql_definition(name: str, *more_folders: Path) -> str:
     """One self-contained statement for ``name``, with what it uses as common table expressions."""
-    files = {path.stem: path for folder in (SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")}
+    folders = (SQL_FOLDER, *more_folders)
+    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:

@@ -111,7 +111,8 @@ def _refreshed(
     spark: SparkSession, source: str, chosen: Sequence[marts.Mart], lookback: Lookback | None
 ) -> list[DataFrame]:
     warehouse = Warehouse.scratch(spark)
-    runs = replay(open_source(spark, source).reusable_loads(ORDERS, marts.ORDER_COLUMNS))
+    columns = sorted({"loaded_at"}.union(*(mart.reads for mart in chosen)))
+    runs = replay(open_source(spark, source).reusable_loads(ORDERS, columns))
 
     def maintain(mart: marts.Mart) -> DataFrame:
         for number, loads in enumerate(runs):

@@ -8,7 +8,7 @@ from tillhouse.analytics import orders
 from tillhouse.analytics.revenue import revenue_subtotals
 from tillhouse.analytics.sketches import amount_percentiles
 from tillhouse.models.feeds import ORDERS
-from tillhouse.models.orders import customer_sequence
+from tillhouse.models.orders import SEQUENCE_COLUMNS, customer_sequence
 from tillhouse.models.vault import SAT_ORDER
 from tillhouse.plans.orders import upsert_current_orders
 from tillhouse.plans.warehouse import Warehouse
@@ -25,7 +25,8 @@ def current_orders(spark: SparkSession, source: str) -> DataFrame:
 
 def order_sequence(spark: SparkSession, source: str) -> DataFrame:
     """Every order row's number in its customer's history, and the days since the one before."""
-    return customer_sequence(open_source(spark, source).staged(ORDERS))
+    loads = open_source(spark, source).reusable_loads(ORDERS, SEQUENCE_COLUMNS)
+    return customer_sequence(loads.rows)
 
 
 def order_lifecycle(spark: SparkSession, source: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.models.feeds import ORDERS
 from tillhouse.models.vault import SAT_ORDER
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.relations import open_source
+from tillhouse.session import materialize
 
 PREDICTION_DATE = date(2026, 6, 1)
 
@@ -45,7 +46,8 @@ def forecast_daily_revenue(
 ) -> DataFrame:
     """The revenue to expect on each of the next 14 days."""
     orders = open_source(spark, source).staged(ORDERS)
-    return forecasts.with_actual_revenue(forecasts.forecast_revenue(orders, as_of), orders)
+    arrivals = materialize(forecasts.revenue_arrivals(orders), "arrivals")
+    return forecasts.with_actual_revenue(forecasts.forecast_revenue(arrivals, as_of), arrivals)
 
 
 def nowcast_late_orders(
@@ -53,4 +55,5 @@ def nowcast_late_orders(
 ) -> DataFrame:
     """How many orders each of the last seven days will have once its late rows are in."""
     orders = open_source(spark, source).staged(ORDERS)
-    return forecasts.with_final_orders(forecasts.nowcast_orders(orders, as_of), orders)
+    arrivals = materialize(forecasts.order_arrivals(orders), "arrivals")
+    return forecasts.with_final_orders(forecasts.nowcast_orders(arrivals, as_of), arrivals)

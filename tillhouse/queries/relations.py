@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.times import wall_clock
 from tillhouse.models.customers import customer_dimension
-from tillhouse.models.feeds import FEEDS, INVENTORY, ORDERS, Feed
+from tillhouse.models.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, Feed
 from tillhouse.models.inventory import snapshot_each_load
 from tillhouse.models.marts import DAILY_REVENUE, INVENTORY_MART
 from tillhouse.models.orders import latest_states
@@ -21,7 +21,7 @@ from tillhouse.operators.increments import Loads
 from tillhouse.operators.vault import Satellite, VaultTable
 from tillhouse.plans.vault import stored_versions
 from tillhouse.plans.warehouse import Landing, Warehouse, landing_extract
-from tillhouse.session import materialize
+from tillhouse.session import materialize, run_together
 
 # A replay runs a job just before each of these dates, and once more on everything.
 RUN_DATES = (date(2026, 6, 1), date(2026, 6, 16))
@@ -32,7 +32,8 @@ FEED_OF = {model: feed for feed, models in RAW_VAULT.items() for model in models
 class Relations:
     """The warehouse relations, derived from landing rows when they are asked for."""
 
-    def __init__(self, landed: Landing):
+    def __init__(self, spark: SparkSession, landed: Landing):
+        self.spark = spark
         self.landed = landed
 
     def loads(self, feed: Feed) -> Loads:
@@ -42,6 +43,10 @@ class Relations:
         """``loads`` for many readers: the documents are parsed once, into typed Parquet."""
         return Loads(materialize(self.staged(feed).select(*columns), feed.staging_table))
 
+    def reusable_feeds(self, *feeds: Feed) -> list[Loads]:
+        steps = {feed.name: partial(self.reusable_loads, feed) for feed in feeds}
+        return list(run_together(self.spark, steps).values())
+
     def staged(self, feed: Feed) -> DataFrame:
         return self.loads(feed).rows
 
@@ -68,17 +73,21 @@ class Relations:
         return load_calendar(self.loads(feed).load_times)
 
     def last_load(self, feed: Feed) -> Column:
-        return self.loads(feed).load_times.agg(F.max("loaded_at")).scalar()
+        return self.loads(feed).latest_time()
 
     def tested_relations(self) -> Callable[[str], DataFrame]:
         """The relations that have quality rules, by name."""
-        staged = {feed: self.staged(feed) for feed in FEEDS}
+        customers, orders, inventory = (loads.rows for loads in self.reusable_feeds(*FEEDS))
+        open_versions = snapshot_each_load(inventory).where("valid_to IS NULL")
         by_name = {
-            **{feed.staging_table: rows for feed, rows in staged.items()},
-            **{sat.name: sat.new_rows(staged[FEED_OF[sat]]) for sat in (SAT_CUSTOMER, SAT_ORDER)},
-            "dim_customer": self.customer_dimension(),
-            DAILY_REVENUE.name: DAILY_REVENUE.aggregate(staged[ORDERS], None),
-            INVENTORY_MART.name: INVENTORY_MART.aggregate(self.open_inventory(), None),
+            CUSTOMERS.staging_table: customers,
+            ORDERS.staging_table: orders,
+            INVENTORY.staging_table: inventory,
+            SAT_CUSTOMER.name: SAT_CUSTOMER.new_rows(customers),
+            SAT_ORDER.name: SAT_ORDER.new_rows(orders),
+            "dim_customer": customer_dimension(SAT_CUSTOMER.versions(customers)),
+            DAILY_REVENUE.name: DAILY_REVENUE.aggregate(orders, None),
+            INVENTORY_MART.name: INVENTORY_MART.aggregate(open_versions, None),
         }
         return by_name.__getitem__
 
@@ -87,11 +96,11 @@ class StoredRelations(Relations):
     """The same relations, read from a built warehouse."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.landed)
+        super().__init__(warehouse.spark, warehouse.landed)
         self.warehouse = warehouse
 
     def loads(self, feed: Feed) -> Loads:
-        return Loads(self.warehouse.read(feed.staging_table).drop("order_month"))
+        return self.warehouse.staged_loads(feed)
 
     def reusable_loads(self, feed: Feed, columns: Sequence[str] = ("*",)) -> Loads:
         return self.loads(feed)
@@ -117,7 +126,7 @@ def open_source(spark: SparkSession, source: str) -> Relations:
     warehouse = Warehouse(spark, source)
     if warehouse.table(ORDERS.staging_table).version:
         return StoredRelations(warehouse)
-    return Relations(landing_extract(spark, source))
+    return Relations(spark, landing_extract(spark, source))
 
 
 def replay(loads: Loads, run_dates: Sequence[date] = RUN_DATES) -> list[Loads]:

@@ -5,7 +5,8 @@ SELECT *,
             / sum(row_count) FILTER (days_late IS NOT NULL) OVER (PARTITION BY dataset)
     END AS cumulative_share
 FROM (
-    SELECT dataset, (loaded_at::DATE - event_time::DATE)::INTEGER AS days_late, count(*) AS row_count
+    SELECT dataset, (loaded_at::DATE - event_time::DATE)::INTEGER AS days_late,
+        count(*) AS row_count
     FROM staged_events
     GROUP BY ALL
 )

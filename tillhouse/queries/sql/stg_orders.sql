@@ -16,7 +16,7 @@ FROM (
         doc ->> '$.customer_id' AS customer_id,
         CASE WHEN regexp_full_match(doc ->> '$.order_time',
                 '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
-            THEN try_cast(regexp_replace(doc ->> '$.order_time', '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+            THEN try(regexp_replace(doc ->> '$.order_time', '(Z|[+-]\d\d:\d\d)$', '')::TIMESTAMP)
         END AS order_timestamp,
         CASE WHEN regexp_full_match(doc ->> '$.amount', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             THEN try_cast(doc ->> '$.amount' AS DECIMAL(10, 2))

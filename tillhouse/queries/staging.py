@@ -61,9 +61,9 @@ def quarantine_invalid_orders(spark: SparkSession, source: str) -> DataFrame:
     published = warehouse.read("published_orders").withColumns(
         {"failed_columns": F.lit(""), "destination": F.lit("published")}
     )
-    quarantined = warehouse.read("quarantined_orders").withColumn("destination", F.lit("quarantined"))
+    quarantined = warehouse.read("quarantined_orders").drop("raw_data")
     return (
-        published.unionByName(quarantined.drop("raw_data"))
+        published.unionByName(quarantined.withColumn("destination", F.lit("quarantined")))
         .groupBy(F.to_date("loaded_at").alias("load_date"), "failed_columns", "destination")
         .agg(F.count("*").alias("row_count"), total_or_zero("order_amount").alias("total_amount"))
     )

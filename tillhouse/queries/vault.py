@@ -58,9 +58,7 @@ def load_raw_vault(
 ) -> DataFrame:
     """The log of loading all five vault tables run by run, and of then repeating the last run."""
     relations, warehouse = open_source(spark, source), Warehouse.scratch(spark)
-    customers, orders = run_together(
-        spark, {feed.name: partial(relations.reusable_loads, feed) for feed in (CUSTOMERS, ORDERS)}
-    ).values()
+    customers, orders = relations.reusable_feeds(CUSTOMERS, ORDERS)
     for run in [*zip(replay(customers, run_dates), replay(orders, run_dates)), (customers, orders)]:
         jobs.load_raw_vault(warehouse, *run)
     return warehouse.read("vault_load_log")

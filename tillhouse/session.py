@@ -26,6 +26,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # INT96, the default, has no statistics, so a look-back could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Most batch files are a few kilobytes. By default each would count as 4 MB of a task's input.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A file stream looks up each new file, by default with up to 10,000 tasks of one file each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Keeps the state of windowed streams off the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A build has several hundred generated classes, and each later run needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.

@@ -32,7 +32,7 @@ def batch_files(
     shares = F.ceil(F.count("*") / (records_per_file * FILES_PER_SHARE)).alias("shares")
     load_sizes = materialize(loads.load_times.groupBy("loaded_at").agg(shares), "load-sizes")
 
-    # Equal records would all hash to one share, so they travel as counted bundles of a file or less.
+    # Equal records all hash to one share, so they travel in counted bundles of up to a file.
     copies = F.col("count")
     bundles = (
         loads.rows.groupBy("loaded_at", F.to_json(record).alias("json"))

@@ -78,7 +78,15 @@ class Table:
 
     def read_if_exists(self, version: int | None = None) -> DataFrame | None:
         """Like ``read``, but None before the first write."""
-        return self._scan(self.version if version is None else version)
+        manifest = self._manifest(self.version if version is None else version)
+        return self._scan(manifest, manifest["folders"]) if "schema" in manifest else None
+
+    def read_appended(self, after: int, through: int) -> DataFrame | None:
+        """The rows added between two versions; None if rows were also replaced in between."""
+        before, manifest = set(self._manifest(after)["folders"]), self._manifest(through)
+        if not before <= set(manifest["folders"]):
+            return None
+        return self._scan(manifest, [name for name in manifest["folders"] if name not in before])
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add ``rows``, creating the table if need be."""
@@ -97,26 +105,30 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that only earlier versions need, for a retention job to expire."""
-        live = self._manifest(self.version)["folders"]
-        in_use = {folder.split("/")[0] for folder in live}
-        return [f"{self.path}/{name}" for name in self._commits()[:-1] if name not in in_use]
+        live = set(self._manifest(self.version)["folders"])
+        written = (f for name in self._commits() for f in self._data_folders(name, under=name))
+        return [f"{self.path}/{folder}" for folder in written if folder not in live]
 
     def _commits(self) -> list[str]:
         return [name for name in self._files.names_in(self.path) if name.startswith(COMMIT_PREFIX)]
 
+    def _data_folders(self, name: str, under: str) -> list[str]:
+        """The folders with rows in the write ``name``, as a manifest lists them ``under`` it."""
+        if not self.partition_by:
+            return [under]
+        parts = self._files.names_in(f"{self.path}/{name}")
+        return [f"{under}/{part}" for part in parts if part.startswith(f"{self.partition_by}=")]
+
     def _manifest(self, version: int) -> dict[str, Any]:
         if version == 0:
             return {"folders": [], "properties": {}}
         return json.loads(self._files.read_text(f"{self.path}/{_commit_name(version)}/{MANIFEST}"))
 
-    def _scan(self, version: int) -> DataFrame | None:
-        if version == 0:
-            return None
-        manifest = self._manifest(version)
+    def _scan(self, manifest: dict[str, Any], folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
-        folders = [f"{self.path}/{folder}" for folder in manifest["folders"]]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        paths = [f"{self.path}/{name}" for name in folders]
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _commit(
         self, rows: DataFrame, properties: dict[str, Any], keep: Callable[[str], bool]
@@ -124,12 +136,11 @@ class Table:
         version = self.version
         previous = self._manifest(version)
         name = _commit_name(version + 1)
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+        hidden_name = f"_pending-{uuid.uuid4().hex}"
+        pending = f"{self.path}/{hidden_name}"
 
         rows.write.parquet(pending, partitionBy=self.partition_by)
-        written = [name]
-        if self.partition_by:
-            written = [f"{name}/{part}" for part in self._files.names_in(pending) if "=" in part]
+        written = self._data_folders(hidden_name, under=name)
         manifest = {
             "schema": rows.schema.jsonValue(),
             "folders": [*filter(keep, previous["folders"]), *written],

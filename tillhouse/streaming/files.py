@@ -21,9 +21,11 @@ def start_ingest(
     The job shares ``file_log`` with the batch job, so neither loads what the other has, and a
     replayed batch adds nothing.
     """
-    lines = BatchStore(warehouse.spark, root).read_stream(list(FEED_BY_NAME), LINES, files_per_batch)
+    store = BatchStore(warehouse.spark, root)
+    lines = store.read_stream(list(FEED_BY_NAME), LINES, files_per_batch)
     return start_job(warehouse, "ingest", lines, land_batch, every)
 
 
 def land_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
-    land_texts(warehouse, unread(warehouse, lines, LINES), F.col("modified_at"), FEEDS, LINES)
+    merged = lines.coalesce(warehouse.spark.sparkContext.defaultParallelism)
+    land_texts(warehouse, unread(warehouse, merged, LINES), F.col("modified_at"), FEEDS, LINES)

@@ -35,7 +35,7 @@ def start_daily_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
 def add_revenue(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
     """Add a batch to the mart.
 
-    ``counted_orders`` holds the ids behind the distinct count, for the days that can still get rows.
+    ``counted_orders`` holds the ids behind the distinct count, for days that can still get rows.
     It is written last, so a replay after a stop still sees it as it was before the batch.
     """
     counted = warehouse.table("counted_orders")
@@ -50,10 +50,8 @@ def add_revenue(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
             mart: lambda: mart.replace(days, batch_id=batch_id),
             late: lambda: late.append(orders.where(~_is_on_time()), batch_id=batch_id),
         }
-        run_together(
-            warehouse.spark,
-            {table.path: write for table, write in writes.items() if not has_batch(table, batch_id)},
-        )
+        due = [table for table in writes if not has_batch(table, batch_id)]
+        run_together(warehouse.spark, {table.path: writes[table] for table in due})
 
         ids = accepted.select(*ORDER_ON_DAY).dropna()
         ids = ids if known is None else ids.unionByName(known)
@@ -78,7 +76,9 @@ def start_closed_days(warehouse: Warehouse, every: str | None = None) -> Streami
         .groupBy(F.window("event_time", "1 day"), "order_id")
         .agg(*_sums_of_orders())
     )
-    days = per_order.groupBy("window").agg(F.count("order_id").alias("total_orders"), *_sums_of_sums())
+    days = per_order.groupBy("window").agg(
+        F.count("order_id").alias("total_orders"), *_sums_of_sums()
+    )
     report_date = F.to_date(utc_wall_clock(F.col("window.start"))).alias("report_date")
     closed = days.select(report_date, "*").drop("window")
     return start_job(warehouse, "closed_days", closed, append_closed_days, every)
