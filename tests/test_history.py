@@ -4,7 +4,7 @@ from datetime import datetime
 
 from tests.helpers import assert_same, at, customer, landed, load, order, product, rows
 from tillhouse.models.feeds import CUSTOMERS, INVENTORY, ORDERS
-from tillhouse.models.staging import stage_customers, staged_loads
+from tillhouse.models.staging import stage, staged_loads
 from tillhouse.models.vault import HUB_CUSTOMER, SAT_CUSTOMER
 from tillhouse.plans import vault
 from tillhouse.plans.inventory import snapshot_inventory
@@ -42,7 +42,7 @@ def test_a_reverted_change_is_a_version_and_an_untracked_one_is_not(spark, wareh
 
 
 def test_stored_rows_are_never_given_again(spark):
-    staged = stage_customers(landed(spark, ONE_CUSTOMER))
+    staged = stage(landed(spark, ONE_CUSTOMER), CUSTOMERS)
     for model in (HUB_CUSTOMER, SAT_CUSTOMER):
         assert model.new_rows(staged, stored=model.new_rows(staged)).isEmpty()
 

@@ -54,7 +54,7 @@ def root(tmp_path):
 
 
 def records(warehouse, time):
-    appended = audits.records_of_load(warehouse, at(time))
+    appended = audits.records_of_load(warehouse.landed, at(time))
     return rows(appended, "file_name", "business_key", "raw_data")
 
 
@@ -88,7 +88,7 @@ def test_a_load_can_be_narrowed_and_skips_imported_files(spark, warehouse, root)
     for _ in range(2):
         import_landing(warehouse, lambda feed: elsewhere, [ORDERS])
     write_files(Path(root), {"orders/2026/05/01/next.json": "[{}]"})
-    land_files(warehouse, root, at("05-03"), feeds=[ORDERS], day=date(2026, 4, 30))
+    land_files(warehouse, root, at("05-03"), feeds=[ORDERS], days=[date(2026, 4, 30)])
     assert records(warehouse, "05-03") == RECORDS[-2:]
     assert warehouse.landed(ORDERS).count() == 3
 

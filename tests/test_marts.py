@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import assert_same, landed, load, order, product, rows
 from tillhouse.models import marts
 from tillhouse.models.feeds import INVENTORY, ORDERS
-from tillhouse.models.staging import stage_orders, staged_loads
+from tillhouse.models.staging import stage, staged_loads
 from tillhouse.operators.increments import Lookback
 from tillhouse.plans.inventory import snapshot_inventory
 from tillhouse.plans.marts import refresh_mart
@@ -43,7 +43,7 @@ def revenue(mart):
 
 
 def refresh(warehouse, mart, landing, lookback, run_id=None):
-    refresh_mart(warehouse, mart, stage_orders(landed(warehouse.spark, landing)), lookback, run_id)
+    refresh_mart(warehouse, mart, stage(landed(warehouse.spark, landing), ORDERS), lookback, run_id)
     return warehouse.read(mart.name)
 
 
@@ -63,7 +63,7 @@ def test_what_each_lookback_picks_up(warehouse, lookback, may_1, may_2):
 
 
 def test_the_three_kpis(spark):
-    orders = stage_orders(landed(spark, FIRST + SECOND))
+    orders = stage(landed(spark, FIRST + SECOND), ORDERS)
     kpis = marts.side_by_side(mart.aggregate(orders, None) for mart in marts.ORDER_MARTS[1:])
     assert [tuple(map(str, figures)) for _, *figures in rows(kpis)] == [
         ("0.9524", "0.0000", "None"),

@@ -96,8 +96,8 @@ def test_running_values_equal_a_plain_window(skewed, key):
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    nodes = random.Random(5).sample(range(10_000), 700)
-    chain, star, ring = nodes[:200], nodes[200:690], nodes[690:]
+    nodes = random.Random(5).sample(range(10_000), 1700)
+    chain, star, ring = nodes[:200], nodes[200:1690], nodes[1690:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
     edges += [*zip(ring, ring[1:] + ring[:1])] * 2
     a, b = zip(*edges)

@@ -85,7 +85,7 @@ def _arrivals(warehouse: Warehouse, options: argparse.Namespace) -> int:
 def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Append new batch files to the landing tables."""
     framing = WHOLE_FILES if options.whole_files else LINES
-    land_files(warehouse, options.files, options.run_time, _feeds(options), options.date, framing)
+    land_files(warehouse, options.files, options.run_time, _feeds(options), options.days, framing)
 
 
 def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -106,7 +106,8 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 def _daily(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Land new files and build everything."""
-    return _report(run_daily(warehouse, options.files, options.run_time, _refresh(options)))
+    refresh = _refresh(options)
+    return _report(run_daily(warehouse, options.files, options.run_time, refresh, options.days))
 
 
 def _maintain(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -189,6 +190,7 @@ ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "--dataset": {"choices": FEED_BY_NAME, "action": "append", "help": "default: all"},
     "--date": {"type": date.fromisoformat, "help": "only this day's folder"},
+    "--days": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "only these days"},
     "--run-time": {"type": _utc_time, "required": True, "help": "load time, ISO 8601 in UTC"},
     "--whole-files": {"action": "store_true", "help": "read each file as one JSON document"},
     "--layer": {"choices": LAYERS, "action": "append", "help": "default: all"},
@@ -206,11 +208,11 @@ REFRESH = ("--lookback-hours", "--exact-cutoff", "--incremental-inventory", "--f
 
 COMMANDS = {
     "arrivals": (_arrivals, "files", "--dataset", "--date"),
-    "land": (_land, "files", "--run-time", "--dataset", "--date", "--whole-files"),
+    "land": (_land, "files", "--run-time", "--dataset", "--days", "--whole-files"),
     "import": (_import, "extract", "--dataset"),
     "snapshot": (_snapshot, "files", "--run-time"),
     "build": (_build, "--layer", "--run-id", *REFRESH),
-    "daily": (_daily, "files", "--run-time", *REFRESH),
+    "daily": (_daily, "files", "--run-time", "--days", *REFRESH),
     "maintain": (_maintain, "table"),
     "backfill": (_backfill, "satellite", "load_dates"),
     "export": (_export, "files", "--dataset"),

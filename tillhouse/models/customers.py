@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.hashing import version_key
+from tillhouse.functions.hashing import hash_key, version_key
 from tillhouse.functions.times import wall_clock
+from tillhouse.models.feeds import CUSTOMERS
+from tillhouse.models.staging import HASHES
 from tillhouse.models.vault import SAT_CUSTOMER
 from tillhouse.operators.history import merge_versions, next_start
 from tillhouse.operators.keys import latest_per_key
@@ -25,13 +27,13 @@ def customer_dimension(versions: DataFrame) -> DataFrame:
 
 def advance_dimension(customers: DataFrame, current: DataFrame | None) -> DataFrame:
     """The ``current`` dimension rows and their successors, after newly staged customer records."""
-    keyed = customers.dropna(subset="customer_id")
+    keyed, hashdiff = customers.dropna(subset="customer_id"), SAT_CUSTOMER.hashdiff
     observed = latest_per_key(keyed, ["customer_id", "loaded_at"], SAT_CUSTOMER.precedence).select(
-        "customer_id", *SAT_CUSTOMER.payload, F.col("loaded_at").alias("valid_from")
-    )
-    return _dimension_rows(
-        merge_versions(observed, current, "customer_id", tracked=["customer_name", "email"])
+        "customer_id", hashdiff, *SAT_CUSTOMER.payload, F.col("loaded_at").alias("valid_from")
     )
+    if current is not None:
+        current = current.withColumn(hashdiff, hash_key(*HASHES[CUSTOMERS][hashdiff]))
+    return _dimension_rows(merge_versions(observed, current, "customer_id", tracked=[hashdiff]))
 
 
 def _dimension_rows(intervals: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,22 @@ from tillhouse.functions.json_values import object_fields
 from tillhouse.models.feeds import CUSTOMERS, INVENTORY, ORDERS, Feed
 from tillhouse.operators.increments import Loads
 
+# Each feed's hash columns and what they cover. Hashes are taken after typing, so the amounts 100
+# and 100.0 hash alike.
+HASHES = {
+    CUSTOMERS: {
+        "hash_customer_id": ("customer_id",),
+        "customer_hashdiff": ("customer_name", "email"),
+    },
+    ORDERS: {
+        "hash_order_id": ("order_id",),
+        "hash_customer_id": ("customer_id",),
+        "hash_order_customer_id": ("order_id", "customer_id"),
+        "order_hashdiff": ("order_status", "order_amount", "payment_method"),
+    },
+    INVENTORY: {"hash_product_id": ("product_id",)},
+}
+
 
 def field_texts(landed: DataFrame, feed: Feed, *kept: Column | str) -> DataFrame:
     """The ``kept`` landing columns, and one text column per JSON key of the feed.
@@ -21,59 +40,14 @@ def field_texts(landed: DataFrame, feed: Feed, *kept: Column | str) -> DataFrame
     return landed.select(*kept, F.inline_outer(F.array(fields)))
 
 
-def typed_fields(landed: DataFrame, feed: Feed, *kept: str) -> DataFrame:
-    """The feed's typed columns, where and when the row was loaded, and the ``kept`` columns."""
-    return field_texts(landed, feed, "file_name", "load_ts", *kept).select(
-        *(field.cast(F.col(field.key)).alias(field.column) for field in feed.fields),
-        F.col("file_name").alias("source_file_name"),
-        F.col("load_ts").alias("loaded_at"),
-        *kept,
-    )
-
-
-def stage_customers(landed: DataFrame) -> DataFrame:
-    """Customer records. The hashdiff covers name and email, not the time of registration."""
-    return typed_fields(landed, CUSTOMERS).select(
-        hash_key("customer_id").alias("hash_customer_id"),
-        hash_key("customer_name", "email").alias("customer_hashdiff"),
-        "*",
-    )
+def stage(landed: DataFrame, feed: Feed, *kept: str) -> DataFrame:
+    """Stage a feed's landing rows, batch or streaming: hashes, typed fields, then load columns.
 
-
-def stage_orders(landed: DataFrame, *kept: str) -> DataFrame:
-    """Order records, followed by any ``kept`` landing columns.
-
-    The hashdiff covers status, amount and payment method after typing, so 100 and 100.0 are equal.
+    Any ``kept`` landing columns follow at the end.
     """
-    return typed_fields(landed, ORDERS, *kept).select(
-        hash_key("order_id").alias("hash_order_id"),
-        hash_key("customer_id").alias("hash_customer_id"),
-        hash_key("order_id", "customer_id").alias("hash_order_customer_id"),
-        hash_key("order_status", "order_amount", "payment_method").alias("order_hashdiff"),
-        "order_id",
-        "customer_id",
-        "order_timestamp",
-        F.to_date("order_timestamp").alias("order_date"),
-        "order_amount",
-        "order_status",
-        "payment_method",
-        "source_file_name",
-        "loaded_at",
-        *kept,
-    )
-
-
-def stage_inventory(landed: DataFrame) -> DataFrame:
-    """Stock reports. Products have no hub, so their hash stays hex text."""
-    return typed_fields(landed, INVENTORY).select(
-        surrogate_key("product_id").alias("hash_product_id"), "*"
-    )
-
-
-def stage(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Stage any feed's landing rows, batch or streaming."""
-    stagers = {CUSTOMERS: stage_customers, ORDERS: stage_orders, INVENTORY: stage_inventory}
-    return stagers[feed](landed)
+    casts, staged = _expressions(feed, landed.sparkSession.sparkContext)
+    texts = field_texts(landed, feed, "file_name", "load_ts", *kept)
+    return texts.select(*casts, "file_name", "load_ts", *kept).select(*staged, *kept)
 
 
 def load_times(landed: DataFrame) -> DataFrame:
@@ -91,3 +65,18 @@ def publish_view(staged: DataFrame, feed: Feed) -> DataFrame:
     view = staged.drop("source_file_name") if feed is INVENTORY else staged
     view.createOrReplaceTempView(feed.staging_table)
     return view
+
+
+@cache
+def _expressions(feed: Feed, context: SparkContext) -> tuple[list[Column], list[Column]]:
+    """A feed's casts and staged columns. Building them is slow, so it is done once per context."""
+    casts = [field.cast(F.col(field.key)).alias(field.column) for field in feed.fields]
+    # Products have no hub, so their hash stays hex text.
+    digest = surrogate_key if feed is INVENTORY else hash_key
+    staged = [digest(*covered).alias(name) for name, covered in HASHES[feed].items()]
+    for field in feed.fields:
+        staged.append(F.col(field.column))
+        if field.column == "order_timestamp":
+            staged.append(F.to_date(field.column).alias("order_date"))
+    staged += [F.col("file_name").alias("source_file_name"), F.col("load_ts").alias("loaded_at")]
+    return casts, staged

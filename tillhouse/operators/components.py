@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import MIN_ROWS_PER_SALT, lookup_join
 from tillhouse.session import materialize
 
 
@@ -17,42 +16,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges are redrawn between these leaders. The graph shrinks by a constant factor, so a chain
     of n nodes takes about log n passes, and all passes together cost a few times the first.
 
-    Each pass is written to the shared work folder. A lost executor then repeats one pass at most,
-    and both sides of every join come straight from a shuffle, where Spark splits a hot node.
+    Each pass is written to the shared work folder, so a lost executor repeats one pass at most.
     """
-    passes = []
-    edges = materialize(edges.select("a", "b"), "edges")
-    for seed in count():
-        leaders = materialize(_leaders(edges, seed), "leaders")
-        passes.append(leaders)
-        edges = materialize(_between_leaders(edges, leaders), "edges")
-        if edges.isEmpty():
-            break
-
-    components = passes.pop().withColumnRenamed("leader", "component")
-    for leaders in reversed(passes):
-        onward = components.withColumnRenamed("node", "leader")
-        components = leaders.join(onward, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+    passes = [_Contraction(materialize(edges.select("a", "b"), "edges"), seed=0)]
+    while not (edges := passes[-1].remaining_edges()).isEmpty():
+        passes.append(_Contraction(edges, seed=len(passes)))
+
+    components = passes.pop().leaders.withColumnRenamed("leader", "component")
+    for contraction in reversed(passes):
+        components = contraction.expand(components)
     return materialize(components, "components")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+class _Contraction:
+    """One pass: the ``leader`` that each ``node`` of a graph joins."""
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("best")
-    )
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    def __init__(self, edges: DataFrame, seed: int):
+        def rank(node: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
+        ends = edges.select(
+            F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("best")
+        )
+        nodes = materialize(
+            ends.groupBy("node").agg(
+                F.min("best")["node"].alias("leader"), F.count("*").alias("degree")
+            ),
+            "leaders",
+        )
+        self.edges, self.leaders = edges, nodes.drop("degree")
+        self.has_hot_node = not nodes.where(F.col("degree") > MIN_ROWS_PER_SALT).isEmpty()
+
+    def remaining_edges(self) -> DataFrame:
+        """The distinct edges between different leaders."""
+        edges = self._lookup(self.edges, self.leaders.toDF("a", "from"), "a", spread_by="b")
+        edges = self._lookup(edges, self.leaders.toDF("b", "to"), "b", spread_by="a")
+        between = edges.select(F.least("from", "to"), F.greatest("from", "to")).toDF("a", "b")
+        return materialize(between.where("a != b").distinct(), "edges")
+
+    def expand(self, components: DataFrame) -> DataFrame:
+        """From the components of the leaders to those of all nodes."""
+        onward = components.withColumnRenamed("node", "leader")
+        nodes = self._lookup(self.leaders, onward, "leader", spread_by="node")
+        return nodes.select("node", F.coalesce("component", "leader").alias("component"))
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("a", "from"), "a")
-        .join(leaders.toDF("b", "to"), "b")
-        .where(F.col("from") != F.col("to"))
-        .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b"))
-        .distinct()
-    )
+    def _lookup(self, rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+        if self.has_hot_node:
+            return lookup_join(rows, lookup, key, spread_by)
+        return rows.join(lookup, key, "left")

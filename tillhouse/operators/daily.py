@@ -1,7 +1,7 @@
 """Series with one row per calendar day.
 
-Such a series grows with time and not with the volume of data: ten years are 3,653 rows. It is the
-only kind of table over which the library runs a window without a key.
+Such a series grows with time and not with the volume of data: ten years are 3,653 rows. So a window
+over it needs no key.
 """
 
 from __future__ import annotations

@@ -14,6 +14,9 @@ NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
 
+# How many failures a value stands for, given the ``count`` of concerned rows that hold it.
+FAILURES_PER_VALUE = {NOT_NULL: "count", UNIQUE: "int(count > 1)", ACCEPTED_VALUES: "1"}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -25,7 +28,7 @@ class Rule:
     accepted: tuple[object, ...] = ()
 
     def __post_init__(self) -> None:
-        if self.check not in (NOT_NULL, UNIQUE, ACCEPTED_VALUES):
+        if self.check not in FAILURES_PER_VALUE:
             raise ValueError(f"Unknown check {self.check!r} on {self.relation}.{self.column}.")
 
     def concerns(self) -> Column:
@@ -89,23 +92,25 @@ def check_rules(read: Callable[[str], DataFrame], rules: Sequence[Rule]) -> Data
 
 
 def _check_relation(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    suspects, outcomes = [], []
-    for number, rule in enumerate(rules):
-        suspects.append(
-            F.struct(
-                F.when(rule.concerns(), number).alias("rule"),
-                F.col(rule.column).cast("string").cast("binary").alias("value"),
-            )
-        )
-        per_value = {NOT_NULL: "count", UNIQUE: "int(count > 1)", ACCEPTED_VALUES: "1"}[rule.check]
-        outcomes.append(
-            F.struct(
-                F.lit(rule.relation).alias("relation"),
-                F.lit(rule.column).alias("column_name"),
-                F.lit(rule.check).alias("check_name"),
-                F.expr(f"coalesce(sum({per_value}) FILTER (WHERE rule = {number}), 0) AS failures"),
-            )
-        )
-    values = rows.select(F.inline(F.array(*suspects))).dropna(subset="rule")
-    counted = values.groupBy("rule", "value").count()
-    return counted.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    # A row gives its value to each rule that it concerns, and a null stands as an empty value.
+    suspects = [
+        F.when(rule.concerns(), F.expr(f"binary(coalesce(string(`{rule.column}`), ''))"))
+        for rule in rules
+    ]
+    counted = (
+        rows.select(F.posexplode(F.array(*suspects)).alias("rule", "value"))
+        .dropna(subset="value")
+        .groupBy("rule", "value")
+        .count()
+    )
+    failures = [
+        F.expr(f"coalesce(sum({FAILURES_PER_VALUE[rule.check]}) FILTER (WHERE rule = {number}), 0)")
+        for number, rule in enumerate(rules)
+    ]
+    lists = counted.agg(
+        F.lit([rule.column for rule in rules]).alias("column_name"),
+        F.lit([rule.check for rule in rules]).alias("check_name"),
+        F.array(*failures).alias("failures"),
+    )
+    relation = F.lit(rules[0].relation).alias("relation")
+    return lists.select(relation, F.inline(F.arrays_zip(*lists.columns)))

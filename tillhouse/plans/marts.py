@@ -17,7 +17,9 @@ def refresh_mart(
     lookback: Lookback | None = None,
     run_id: str | None = None,
 ) -> None:
-    """Bring a mart up to date with ``source``. Without a look-back, or a stored mark, rebuild it.
+    """Bring a mart up to date with ``source``. Without a look-back, rebuild it.
+
+    A mart that has no mark yet aggregates all of ``source``, so an empty one does not stay empty.
 
     A refresh moves the mark, so doing it twice is not the same as doing it once. Pass the same
     ``run_id`` when a stopped run is repeated, and a mart that it had finished is left alone.
@@ -25,9 +27,7 @@ def refresh_mart(
     table = warehouse.table(mart.name)
     if run_id is not None and table.properties.get("run_id") == run_id:
         return
-    stored = table.read_if_exists()
+    stored = table.read_if_exists() if lookback else None
     cutoff = lookback.cutoff(stored, mart.mark) if lookback else None
-    days = mart.aggregate(source, cutoff)
-    if cutoff is not None:
-        days = upsert_in_one_pass(stored, days, "report_date")
+    days = upsert_in_one_pass(stored, mart.aggregate(source, cutoff), "report_date")
     table.replace(days, run_id=run_id)

@@ -17,8 +17,8 @@ from tillhouse.sources.filesystem import FileSystem
 
 RECORDS_PER_FILE = 10_000
 
-# A load is cut into shares of about this many files, and one task sorts each share.
-FILES_PER_SHARE = 4
+# A load is hashed into shares that fill about this much of a file. A fuller share gives two files.
+SHARE_OF_A_FILE = 0.95
 
 
 def batch_files(
@@ -29,8 +29,11 @@ def batch_files(
     A file holds records of one load and lies in the folder of its date. Its name and content depend
     only on that load's rows, so exporting a load again, alone or with others, gives the same files.
     """
-    shares = F.ceil(F.count("*") / (records_per_file * FILES_PER_SHARE)).alias("shares")
-    load_sizes = materialize(loads.load_times.groupBy("loaded_at").agg(shares), "load-sizes")
+    shares = F.ceil(F.count("*") / (records_per_file * SHARE_OF_A_FILE)).alias("shares")
+    # Written out, so that Spark broadcasts this table if its true size allows.
+    large_loads = materialize(
+        loads.load_times.groupBy("loaded_at").agg(shares).where("shares > 1"), "large-loads"
+    )
 
     # Equal records all hash to one share, so they travel in counted bundles of up to a file.
     copies = F.col("count")
@@ -39,8 +42,9 @@ def batch_files(
         .count()
         .withColumn("skipped", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(records_per_file))))
         .withColumn("count", F.least(copies - F.col("skipped"), F.lit(records_per_file)))
-        .join(load_sizes, "loaded_at")
-        .withColumn("share", F.pmod(F.xxhash64("json", "skipped"), F.col("shares")))
+        .join(large_loads, "loaded_at", "left")
+        .withColumn("share", F.pmod(F.xxhash64("json", "skipped"), F.coalesce("shares", F.lit(1))))
+        .repartition("loaded_at", "share")
     )
     in_share = Window.partitionBy("loaded_at", "share").orderBy("json", "skipped")
     files = (

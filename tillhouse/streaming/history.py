@@ -15,7 +15,7 @@ from tillhouse.models.customers import advance_dimension
 from tillhouse.models.feeds import CUSTOMERS, INVENTORY, ORDERS
 from tillhouse.models.inventory import snapshot_each_load
 from tillhouse.models.marts import INVENTORY_MART
-from tillhouse.models.staging import stage_customers, stage_inventory, stage_orders
+from tillhouse.models.staging import stage
 from tillhouse.models.vault import RAW_VAULT
 from tillhouse.operators.vault import VaultTable
 from tillhouse.plans.marts import refresh_mart
@@ -31,7 +31,7 @@ def start_order_vault(warehouse: Warehouse, every: str | None = None) -> Streami
 
 
 def load_order_vault(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
-    with cached(stage_orders(landed)) as orders:
+    with cached(stage(landed, ORDERS)) as orders:
 
         def append(model: VaultTable) -> None:
             table = warehouse.table(model.name)
@@ -48,7 +48,7 @@ def start_customer_dimension(warehouse: Warehouse, every: str | None = None) ->
 
 def merge_customers(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
     dimension = warehouse.open_rows_table("live_dim_customer")
-    rows = advance_dimension(stage_customers(landed), dimension.open_rows())
+    rows = advance_dimension(stage(landed, CUSTOMERS), dimension.open_rows())
     dimension.advance(rows, F.col("is_current"))
 
 
@@ -60,6 +60,6 @@ def start_inventory_history(warehouse: Warehouse, every: str | None = None) -> S
 
 def merge_inventory(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
     history = warehouse.open_rows_table("inventory_snapshot")
-    versions = snapshot_each_load(stage_inventory(landed), history.open_rows())
+    versions = snapshot_each_load(stage(landed, INVENTORY), history.open_rows())
     history.advance(versions, F.col("valid_to").isNull())
     refresh_mart(warehouse, INVENTORY_MART, history.open_rows())

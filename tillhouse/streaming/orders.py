@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import hours
 from tillhouse.models.feeds import CUSTOMERS, OPEN_STATUSES, ORDERS, per_feed
-from tillhouse.models.staging import stage_customers, stage_orders
+from tillhouse.models.staging import stage
 from tillhouse.models.vault import HUB_CUSTOMER
 from tillhouse.operators.history import next_start
 from tillhouse.operators.keys import latest_per_key, new_keys
@@ -37,7 +37,7 @@ def drop_redeliveries(warehouse: Warehouse, landed: DataFrame, batch_id: int) ->
         return
     record = ["order_id", "order_hashdiff"]
     columns = [*record, "loaded_at", "order_status", "order_amount", "payment_method"]
-    sightings = stage_orders(landed).dropna(subset="order_id").select(*columns).distinct()
+    sightings = stage(landed, ORDERS).dropna(subset="order_id").select(*columns).distinct()
     timeline = _with_state(sightings.withColumn("is_new", F.lit(True)), table.open_rows())
 
     in_order = Window.partitionBy(*record).orderBy("loaded_at")
@@ -68,7 +68,7 @@ def fire_deadlines(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> No
     table = warehouse.open_rows_table("stalled_orders")
     if has_batch(table, batch_id):
         return
-    keyed = stage_orders(landed).dropna(subset="order_id")
+    keyed = stage(landed, ORDERS).dropna(subset="order_id")
     seen = latest_per_key(
         keyed, ["order_id", "loaded_at"], ["source_file_name", "order_hashdiff"]
     ).select("order_id", "order_status", F.col("loaded_at").alias("last_seen_at"))
@@ -103,12 +103,12 @@ def match_customers(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> N
     customers = warehouse.table("seen_customers")
     landed_customers = landed.where(F.col("dataset") == CUSTOMERS.name)
     customers.append(
-        HUB_CUSTOMER.new_rows(stage_customers(landed_customers), customers.read_if_exists())
+        HUB_CUSTOMER.new_rows(stage(landed_customers, CUSTOMERS), customers.read_if_exists())
     )
     first_seen = customers.read().select("customer_id", F.col("loaded_at").alias("first_seen_at"))
 
     pair = ["order_id", "customer_id"]
-    orders = stage_orders(landed.where(F.col("dataset") == ORDERS.name)).dropna(subset=pair)
+    orders = stage(landed.where(F.col("dataset") == ORDERS.name), ORDERS).dropna(subset=pair)
     sent = orders.select(*pair, F.col("loaded_at").alias("order_loaded_at"))
     pairs = _with_state(sent, matches.open_rows()).groupBy(*pair)
     waiting = new_keys(
