@@ -65,6 +65,13 @@ def test_optional_tables_are_built_from_the_stored_ones(spark, built, awkward, t
     assert_same(with_hex_hashes(built.read(table)), run_sql(sql_definition(definition), awkward))
 
 
+def test_stored_tables_can_be_queried_by_name(spark, built, tmp_path):
+    statement = "SELECT customer_id FROM dim_customer WHERE is_current"
+    output = str(tmp_path / "result")
+    assert main(["sql", built.root, statement, "--output", output], spark.newSession()) == DONE
+    assert_same(spark.read.parquet(output), built.read("hub_customer").select("customer_id"))
+
+
 def test_a_lookback_opens_only_recent_months_of_the_stored_orders(built, capsys):
     cutoff = Lookback().cutoff(built.read("mart_daily_revenue"), "last_order_processed_at")
     daily_revenue(built.read("stg_orders"), cutoff).explain("formatted")
@@ -86,6 +93,11 @@ def test_a_layer_cannot_be_built_before_its_input(spark, warehouse, capsys):
     assert "stg_inventory has not been built" in capsys.readouterr().err
 
 
+def test_a_mistyped_file_root_is_an_error(spark, warehouse, tmp_path):
+    arguments = ["land", warehouse.root, str(tmp_path / "nowhere"), "--run-time", "2026-05-03"]
+    assert main(arguments, spark) == STEP_FAILED
+
+
 def test_a_stopped_daily_run_can_be_repeated(spark, warehouse, tmp_path, stopped_before):
     def arrive(day, **records):
         texts = {f"{feed}/2026/05/{day}/a.json": json.dumps(sent) for feed, sent in records.items()}

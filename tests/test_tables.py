@@ -45,6 +45,7 @@ def test_a_stopped_write_leaves_rows_and_properties_as_they_were(spark, tmp_path
 
     table.append(spark.range(2, 3))
     assert ids(table.read()) == ids(spark.read.parquet(table.path)) == [0, 1, 2]
+    assert len(table.unused_folders()) == 1
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path, monkeypatch):

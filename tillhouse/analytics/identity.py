@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.near_match import near_pairs
+from tillhouse.operators.near_match import near_pairs, near_texts
 from tillhouse.operators.skew import lookup_join
 from tillhouse.session import materialize
 
@@ -47,14 +47,25 @@ def email_clusters(customers: DataFrame) -> DataFrame:
 
 
 def similar_names(dimension: DataFrame) -> DataFrame:
-    """Pairs of customers whose current names, without spaces and case, are within one edit."""
-    name = _ascii_lower(F.replace("customer_name", F.lit(" ")))
-    holders = dimension.where("is_current").select(
-        F.col("customer_id").alias("id"), name.alias("text")
-    )
-    pairs = near_pairs(holders.where(F.length("text") >= SHORTEST_NAME))
+    """Pairs of customers whose current names, without spaces and case, are within one edit.
+
+    n customers of one name are n(n-1)/2 pairs. ``confusable_names`` shows how many to expect.
+    """
+    pairs = near_pairs(_comparable_names(dimension))
     return pairs.toDF("customer_id_a", "customer_id_b", "distance")
 
 
+def confusable_names(dimension: DataFrame) -> DataFrame:
+    """``similar_names`` summed up: one row per pair of names, with how many customers have each."""
+    counts = materialize(_comparable_names(dimension).groupBy("text").count(), "names")
+    return near_texts(counts).toDF("name_a", "name_b", "customers_a", "customers_b")
+
+
+def _comparable_names(dimension: DataFrame) -> DataFrame:
+    name = _ascii_lower(F.replace("customer_name", F.lit(" ")))
+    holders = dimension.where("is_current").select("customer_id", name).toDF("id", "text")
+    return holders.where(F.length("text") >= SHORTEST_NAME)
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)

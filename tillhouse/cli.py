@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     warehouse = Warehouse(spark or build_session(), options.warehouse)
     try:
         return options.run(warehouse, options) or DONE
-    except (StepsFailed, MissingTable) as error:
+    except (StepsFailed, MissingTable, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return STEP_FAILED
 
@@ -149,7 +150,16 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
     settings = {"as_of": options.as_of} if options.as_of else {}
     if not settings.keys() <= inspect.signature(query).parameters.keys():
         raise SystemExit(f"{options.name} takes no --as-of.")
-    result = query(warehouse.spark, warehouse.root, **settings)
+    _deliver(query(warehouse.spark, warehouse.root, **settings), options)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run Spark SQL on the stored tables."""
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -188,6 +198,7 @@ ARGUMENTS = {
     "satellite": {"choices": SATELLITES},
     "load_dates": {"type": date.fromisoformat, "nargs": 2, "help": "the first and the last"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
+    "statement": {"help": "a query in which each table goes by its plain name"},
     "--dataset": {"choices": FEED_BY_NAME, "action": "append", "help": "default: all"},
     "--date": {"type": date.fromisoformat, "help": "only this day's folder"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "only these days"},
@@ -219,6 +230,7 @@ COMMANDS = {
     "watch": (_watch, "files", "--every"),
     "stream": (_stream, "job", "--every"),
     "query": (_query, "name", "--as-of", "--output", "--rows"),
+    "sql": (_sql, "statement", "--output", "--rows"),
 }
 
 

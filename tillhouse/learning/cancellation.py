@@ -39,7 +39,7 @@ def predict(versions: DataFrame, as_of: date, model_path: str) -> DataFrame:
     settled = placed.where(F.col("placed_at") < wall_clock(as_of - timedelta(days=SETTLING_DAYS)))
     known_outcome = (F.col("cancelled_at") < wall_clock(as_of)).eqNullSafe(True)
     examples = settled.withColumn("cancelled", known_outcome)
-    classifier.fit(examples, _features(), "cancelled", model_path)
+    classifier.fit_unless_saved(examples, _features(), "cancelled", model_path)
 
     new = placed.where(F.col("placed_at") >= wall_clock(as_of)).select(
         "order_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -9,11 +10,18 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.filesystem import FileSystem
+
 REGULARIZATION = 0.002
 
 
-def fit(examples: DataFrame, features: Sequence[Column], outcome: str, model_path: str) -> None:
-    """Learn the chance of the boolean ``outcome``, and save the model in a new folder."""
+def fit_unless_saved(
+    examples: DataFrame, features: Sequence[Column], outcome: str, model_path: str
+) -> None:
+    """Learn the chance of the boolean ``outcome`` and save the model, if none is saved yet."""
+    files = FileSystem(examples.sparkSession, model_path)
+    if files.exists(model_path):
+        return
     training = examples.select(_vector(features), F.col(outcome).cast("double").alias("label"))
     # One blank example of each outcome is a weak prior that keeps a history with one outcome, or
     # none, from giving certainty or an error.
@@ -21,7 +29,9 @@ def fit(examples: DataFrame, features: Sequence[Column], outcome: str, model_pat
         _vector([F.lit(0)] * len(features)), F.col("id").cast("double").alias("label")
     )
     learner = LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=1e-5)
-    learner.fit(training.unionByName(prior)).save(model_path)
+    unfinished = f"{model_path}.{uuid.uuid4().hex}.tmp"
+    learner.fit(training.unionByName(prior)).save(unfinished)
+    files.rename(unfinished, model_path)
 
 
 def score(rows: DataFrame, features: Sequence[Column], model_path: str) -> DataFrame:

@@ -24,7 +24,7 @@ def predict(orders: DataFrame, as_of: date, model_path: str) -> DataFrame:
     known = orders.where(F.col("loaded_at") < wall_clock(as_of))
     profiles = materialize(_profiles(known, [trained_at, as_of]), "buyer-profiles")
     examples = profiles.where(F.col("as_of") == trained_at)
-    classifier.fit(examples, _features(), "repurchased", model_path)
+    classifier.fit_unless_saved(examples, _features(), "repurchased", model_path)
     scored = classifier.score(profiles.where(F.col("as_of") == as_of), _features(), model_path)
     return scored.select("customer_id", "known_orders", "probability")
 

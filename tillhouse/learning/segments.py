@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize, run_together
+from tillhouse.session import constant_rows, materialize, run_together
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
@@ -31,11 +31,10 @@ def fit_segments(buyers: DataFrame, segments: int = 4) -> DataFrame:
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
     centres = _centres(buyers, _point(mean, scale), segments) if count else []
-    numbered = F.posexplode(F.lit(centres).cast("array<array<double>>"))
-    return buyers.sparkSession.range(1, numPartitions=1).select(
-        numbered.alias("segment", "centre"),
-        F.lit(mean).cast("array<double>").alias("mean"),
-        F.lit(scale).cast("array<double>").alias("scale"),
+    return constant_rows(
+        buyers.sparkSession,
+        [(segment, centre, mean, scale) for segment, centre in enumerate(centres)],
+        "segment int, centre array<double>, mean array<double>, scale array<double>",
     )
 
 

@@ -26,7 +26,8 @@ def predict(history: DataFrame, as_of: date, model_path: str) -> DataFrame:
     known = history.where(F.col("valid_from") < wall_clock(as_of))
     dates = [as_of - timedelta(days=age) for age in (0, *TRAINING_AGES)]
     profiles = materialize(_profiles(known, dates), "product-profiles")
-    classifier.fit(profiles.where(F.col("as_of") < as_of), _features(), "ran_out", model_path)
+    examples = profiles.where(F.col("as_of") < as_of)
+    classifier.fit_unless_saved(examples, _features(), "ran_out", model_path)
     scored = classifier.score(profiles.where(F.col("as_of") == as_of), _features(), model_path)
     return scored.select("product_id", "stock_quantity", "probability")
 

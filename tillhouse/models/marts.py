@@ -199,3 +199,7 @@ INVENTORY_MART = Mart(
 
 ORDER_MARTS = (DAILY_REVENUE, REVENUE_REALIZATION, REPEAT_SHARE, REPURCHASE_CYCLE)
 MARTS = (*ORDER_MARTS, INVENTORY_MART)
+
+
+def columns_read(marts: Iterable[Mart]) -> set[str]:
+    return {column for mart in marts for column in mart.reads}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +38,10 @@ def is_delivered() -> Column:
     return F.col("order_status") == DELIVERED
 
 
-def latest_states(orders: DataFrame) -> DataFrame:
+def latest_states(orders: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
     """One row per order, as it was last sent. Its nulls are not filled from older rows."""
     keyed = orders.dropna(subset="order_id")
-    return latest_per_key(keyed, ["order_id"], STATE_PRECEDENCE).select(*STATE_COLUMNS)
+    return latest_per_key(keyed, ["order_id"], STATE_PRECEDENCE).select(*columns)
 
 
 def customer_sequence(orders: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ HOLDERS_PER_TILE = 500
 
 
 def one_edit_apart(texts: DataFrame) -> DataFrame:
-    """The pairs (text_a, text_b) of distinct ``text`` values at edit distance 1, each once.
+    """The pairs text_a < text_b of distinct ``text`` values at edit distance 1, each once.
 
     Two such texts become equal when one loses a character, or both lose the one at the same
     position (Bocek, Hunt and Stiller, 2007). Joining on these deletions finds every pair and
@@ -26,16 +26,32 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
         F.xxhash64(without).alias("variant"), "position", "text"
     )
     matches = variants.toDF("variant", "at_a", "text_a").join(
-        variants.toDF("variant", "at_b", "text_b").hint("shuffle_hash"), "variant"
+        variants.toDF("variant", "at_b", "text_b"), "variant"
     )
     return (
         matches.where("(at_a = 0 AND at_b > 0) OR (at_a = at_b AND text_a < text_b)")
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
-        .select("text_a", "text_b")
+        .selectExpr("least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b")
         .distinct()
     )
 
 
+def near_texts(counts: DataFrame) -> DataFrame:
+    """From (text, count) to the pairs of texts behind ``near_pairs``, each with both its counts.
+
+    A text that is held more than once pairs with itself. The result stays small however common a
+    text is.
+    """
+    repeated = counts.where("count > 1").selectExpr(
+        "text AS text_a", "text AS text_b", "count AS count_a", "count AS count_b"
+    )
+    return repeated.unionByName(
+        one_edit_apart(counts)
+        .join(counts.toDF("text_a", "count_a"), "text_a")
+        .join(counts.toDF("text_b", "count_b"), "text_b")
+    )
+
+
 def near_pairs(holders: DataFrame) -> DataFrame:
     """The pairs (id_a, id_b, distance) of rows (id, text) whose texts are equal or one edit apart.
 
@@ -43,30 +59,19 @@ def near_pairs(holders: DataFrame) -> DataFrame:
     result, pairs rows, and it does so tile by tile.
     """
     holders = materialize(holders.select("id", "text"), "holders")
-    tile_count = F.ceil(F.col("count") / HOLDERS_PER_TILE)
-    texts = materialize(holders.groupBy("text").count().withColumn("tiles", tile_count), "texts")
-    tiles = texts.select("text", "tiles")
-
-    equal = texts.where("count > 1").selectExpr(
-        "text AS text_a", "text AS text_b", "tiles AS tiles_a", "tiles AS tiles_b"
-    )
-    near = (
-        one_edit_apart(texts)
-        .join(tiles.toDF("text_a", "tiles_a"), "text_a")
-        .join(tiles.toDF("text_b", "tiles_b"), "text_b")
-    )
+    counts = materialize(holders.groupBy("text").count(), "texts")
     block = ["text_a", "tile_a", "text_b", "tile_b"]
     blocks = materialize(
-        equal.unionByName(near)
-        .withColumn("tile_a", _each_tile("tiles_a"))
+        near_texts(counts)
+        .withColumn("tile_a", _each_tile("count_a"))
         .repartition("text_a", "tile_a")
-        .withColumn("tile_b", _each_tile("tiles_b"))
+        .withColumn("tile_b", _each_tile("count_b"))
         .select(*block),
         "blocks",
     )
 
-    tiled = lookup_join(holders, tiles, "text", spread_by="id").select(
-        "text", F.pmod(F.hash("id"), F.col("tiles")), "id"
+    tiled = lookup_join(holders, counts, "text", spread_by="id").select(
+        "text", F.pmod(F.hash("id"), _tiles("count")), "id"
     )
     left = blocks.join(tiled.toDF("text_a", "tile_a", "left_id"), ["text_a", "tile_a"])
     right = blocks.join(tiled.toDF("text_b", "tile_b", "right_id"), ["text_b", "tile_b"])
@@ -84,5 +89,9 @@ def near_pairs(holders: DataFrame) -> DataFrame:
     )
 
 
-def _each_tile(tiles: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
+def _tiles(count: str) -> Column:
+    return F.ceil(F.col(count) / HOLDERS_PER_TILE)
+
+
+def _each_tile(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _tiles(count) - 1))

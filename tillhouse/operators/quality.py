@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import union_all
+from tillhouse.session import constant_rows
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
-
-# How many failures a value stands for, given the ``count`` of concerned rows that hold it.
-FAILURES_PER_VALUE = {NOT_NULL: "count", UNIQUE: "int(count > 1)", ACCEPTED_VALUES: "1"}
+CHECKS = (NOT_NULL, UNIQUE, ACCEPTED_VALUES)
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Rule:
     accepted: tuple[object, ...] = ()
 
     def __post_init__(self) -> None:
-        if self.check not in FAILURES_PER_VALUE:
+        if self.check not in CHECKS:
             raise ValueError(f"Unknown check {self.check!r} on {self.relation}.{self.column}.")
 
     def concerns(self) -> Column:
@@ -83,34 +84,41 @@ def check_rules(read: Callable[[str], DataFrame], rules: Sequence[Rule]) -> Data
     ``not_null`` counts rows; the other checks count distinct offending values. ``read`` gives a
     relation by name, and each relation is scanned once for all its rules.
     """
-    relations = dict.fromkeys(rule.relation for rule in rules)
-    results = union_all(
-        _check_relation(read(name), [rule for rule in rules if rule.relation == name])
-        for name in relations
+    rules = sorted(rules, key=attrgetter("relation"))
+    suspects = union_all(
+        _suspect_values(read(relation), dict(numbered))
+        for relation, numbered in groupby(enumerate(rules), key=lambda pair: pair[1].relation)
+    )
+    # One column per kind of check, of which each rule then picks its own.
+    tallies = (
+        suspects.groupBy("rule", "value")
+        .count()
+        .groupBy("rule")
+        .agg(
+            F.sum("count").alias(NOT_NULL),
+            F.count_if(F.col("count") > 1).alias(UNIQUE),
+            F.count("*").alias(ACCEPTED_VALUES),
+        )
+    )
+    declared = constant_rows(
+        suspects.sparkSession,
+        [(number, rule.relation, rule.column, rule.check) for number, rule in enumerate(rules)],
+        "rule int, relation string, column_name string, check_name string",
+    )
+    own_tally = (F.when(F.col("check_name") == check, F.col(check)) for check in CHECKS)
+    return (
+        declared.join(tallies, "rule", "left")
+        .withColumn("failures", F.coalesce(*own_tally, F.lit(0)))
+        .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+        .drop("rule", *CHECKS)
     )
-    return results.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-def _check_relation(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    # A row gives its value to each rule that it concerns, and a null stands as an empty value.
-    suspects = [
+def _suspect_values(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
+    """(rule, value) for each row and each consecutively numbered rule that it concerns."""
+    values = [
         F.when(rule.concerns(), F.expr(f"binary(coalesce(string(`{rule.column}`), ''))"))
-        for rule in rules
+        for rule in rules.values()
     ]
-    counted = (
-        rows.select(F.posexplode(F.array(*suspects)).alias("rule", "value"))
-        .dropna(subset="value")
-        .groupBy("rule", "value")
-        .count()
-    )
-    failures = [
-        F.expr(f"coalesce(sum({FAILURES_PER_VALUE[rule.check]}) FILTER (WHERE rule = {number}), 0)")
-        for number, rule in enumerate(rules)
-    ]
-    lists = counted.agg(
-        F.lit([rule.column for rule in rules]).alias("column_name"),
-        F.lit([rule.check for rule in rules]).alias("check_name"),
-        F.array(*failures).alias("failures"),
-    )
-    relation = F.lit(rules[0].relation).alias("relation")
-    return lists.select(relation, F.inline(F.arrays_zip(*lists.columns)))
+    exploded = rows.select(F.posexplode(F.array(*values))).dropna()
+    return exploded.selectExpr(f"pos + {min(rules)} AS rule", "col AS value")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,9 +111,16 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def new_model_folder(self, name: str) -> str:
-        """Where to save a newly fitted model. Earlier fits are kept."""
-        return f"{self.root}/models/{name}/{uuid.uuid4().hex}"
+    def register_views(self) -> list[str]:
+        """Make every stored table a temporary view of its name, for use in ``spark.sql``."""
+        stored = [name for name in LAYER_OF if self.table(name).version]
+        for name in stored:
+            self.read(name).createOrReplaceTempView(name)
+        return stored
+
+    def model_folder(self, name: str, as_of: date) -> str:
+        """Where the model that was fitted on the rows before ``as_of`` is saved."""
+        return f"{self.root}/models/{name}/{as_of}"
 
     def landed(self, feed: Feed) -> DataFrame:
         """A feed's landing table. This method is the warehouse's ``Landing``."""

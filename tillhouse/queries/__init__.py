@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes ``(spark, source)`` and returns a DataFrame.
 
-``source`` is the root of a built warehouse, or a folder with an extract of the landing tables
+``source`` is the root of a warehouse, or a folder with an extract of the landing tables
 (``orders_raw.parquet`` and so on). A query never changes its source: one that maintains a table
 does so in a scratch warehouse below ``spark.checkpoint.dir`` and returns what it stored there.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import documents, lateness, values, vault
+from tillhouse.audits import documents, landing, lateness, values, vault
 from tillhouse.functions.hashing import with_hex_hashes
 from tillhouse.models.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, per_feed
 from tillhouse.models.vault import HUB_CUSTOMER, LINK_ORDER_CUSTOMER
@@ -82,6 +82,12 @@ def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def feed_freshness(spark: SparkSession, source: str) -> DataFrame:
+    """Each feed's daily intake, with the days on which it fell silent or its volume was unusual."""
+    relations = open_source(spark, source)
+    return per_feed(lambda feed: landing.daily_intake(relations.loads(feed).load_times))
+
+
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     """How many days after their event each feed's rows are loaded."""
     relations = open_source(spark, source)

@@ -71,3 +71,8 @@ def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 def similar_customer_names(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of accounts with nearly the same name, as candidates for merging."""
     return identity.similar_names(open_source(spark, source).customer_dimension())
+
+
+def confusable_customer_names(spark: SparkSession, source: str) -> DataFrame:
+    """The names that several accounts share or nearly share, with the number of accounts."""
+    return identity.confusable_names(open_source(spark, source).customer_dimension())

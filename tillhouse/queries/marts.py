@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics.revenue import trailing_revenue
 from tillhouse.models import marts
 from tillhouse.models.feeds import INVENTORY, ORDERS
+from tillhouse.models.orders import latest_states
 from tillhouse.operators.increments import Loads, Lookback
 from tillhouse.plans import orders as order_jobs
 from tillhouse.plans.inventory import snapshot_inventory
 from tillhouse.plans.marts import refresh_mart
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.relations import open_source, replay
-from tillhouse.session import run_together
+from tillhouse.session import materialize, run_together
 
 TO_THE_HOUR = Lookback(whole_days=False)
 
@@ -96,6 +97,14 @@ def refresh_touched_days(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.read("revenue_by_order_date")
 
 
+def kpis_without_resends(spark: SparkSession, source: str) -> DataFrame:
+    """The four order marts on each order's latest state, where a resend is no repeat purchase."""
+    columns = sorted(marts.columns_read(marts.ORDER_MARTS))
+    orders = open_source(spark, source).staged(ORDERS)
+    states = materialize(latest_states(orders, columns), "states")
+    return marts.side_by_side(mart.aggregate(states, None) for mart in marts.ORDER_MARTS)
+
+
 def rolling_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Daily revenue with trailing, month-to-date and week-before figures."""
     return trailing_revenue(marts.daily_revenue(open_source(spark, source).staged(ORDERS)))
@@ -111,7 +120,7 @@ def _refreshed(
     spark: SparkSession, source: str, chosen: Sequence[marts.Mart], lookback: Lookback | None
 ) -> list[DataFrame]:
     warehouse = Warehouse.scratch(spark)
-    columns = sorted({"loaded_at"}.union(*(mart.reads for mart in chosen)))
+    columns = sorted(marts.columns_read(chosen) | {"loaded_at"})
     runs = replay(open_source(spark, source).reusable_loads(ORDERS, columns))
 
     def maintain(mart: marts.Mart) -> DataFrame:

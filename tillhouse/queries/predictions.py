@@ -21,7 +21,7 @@ def predict_repurchase(
 ) -> DataFrame:
     """Each buyer's chance of ordering again within 28 days."""
     orders = open_source(spark, source).staged(ORDERS)
-    model_path = Warehouse.scratch(spark).new_model_folder("repurchase")
+    model_path = Warehouse.scratch(spark).model_folder("repurchase", as_of)
     return repurchase.with_outcomes(repurchase.predict(orders, as_of, model_path), orders, as_of)
 
 
@@ -30,14 +30,14 @@ def predict_cancellation(
 ) -> DataFrame:
     """Each newly placed order's chance of being cancelled."""
     versions = open_source(spark, source).versions(SAT_ORDER)
-    model_path = Warehouse.scratch(spark).new_model_folder("cancellation")
+    model_path = Warehouse.scratch(spark).model_folder("cancellation", as_of)
     return cancellation.predict(versions, as_of, model_path)
 
 
 def predict_stockout(spark: SparkSession, source: str, as_of: date = PREDICTION_DATE) -> DataFrame:
     """Each stocked product's chance of running out within 28 days."""
     history = open_source(spark, source).inventory_history()
-    model_path = Warehouse.scratch(spark).new_model_folder("stockout")
+    model_path = Warehouse.scratch(spark).model_folder("stockout", as_of)
     return stockout.with_outcomes(stockout.predict(history, as_of, model_path), history, as_of)
 
 

@@ -122,10 +122,12 @@ class StoredRelations(Relations):
 
 
 def open_source(spark: SparkSession, source: str) -> Relations:
-    """The relations of the warehouse at ``source``, or else of the landing extract there."""
+    """The stored relations of a built warehouse, or else those derived from the landing rows."""
     warehouse = Warehouse(spark, source)
-    if warehouse.table(ORDERS.staging_table).version:
+    if warehouse.table("dim_customer").version:
         return StoredRelations(warehouse)
+    if any(warehouse.table(feed.landing_table).version for feed in FEEDS):
+        return Relations(spark, warehouse.landed)
     return Relations(spark, landing_extract(spark, source))
 
 

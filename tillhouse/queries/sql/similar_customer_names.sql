@@ -1,17 +1,10 @@
--- uses: dim_customer
-WITH named AS (
-    SELECT customer_id, translate(
-        replace(customer_name, ' ', ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
-    ) AS name
-    FROM dim_customer
-    WHERE is_current AND length(name) >= 5
-),
+-- uses: comparable_names
 -- A name with a gap where one character is cut out, or where one could go in.
-gaps AS (
+WITH gaps AS (
     SELECT customer_id, name, substr(name, 1, kept) AS head, substr(name, kept + 1 + cut) AS tail
     FROM (
         SELECT *, unnest([0, 1]) AS cut
-        FROM (SELECT *, unnest(range(length(name) + 1)) AS kept FROM named)
+        FROM (SELECT *, unnest(range(length(name) + 1)) AS kept FROM comparable_names)
     )
 )
 SELECT DISTINCT a.customer_id AS customer_id_a, b.customer_id AS customer_id_b,

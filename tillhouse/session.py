@@ -6,13 +6,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.filesystem import FileSystem
 
@@ -36,6 +39,8 @@ DEFAULT_SETTINGS = {
     ),
     # A build has several hundred generated classes, and each later run needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,14 +68,14 @@ def build_session(
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder below ``spark.checkpoint.dir``, which every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if context.master.split("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     own_folder = tempfile.mkdtemp(prefix="tillhouse-")
@@ -86,12 +91,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     It is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, label)
-    rows.write.parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
+    root = _shared_root(spark)
+    folder = FileSystem(spark, root).make_temporary_folder(root, label)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def constant_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a table that lives in the plan, so that no Python worker has to serve them."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes read them. Lost blocks are recomputed."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -66,6 +67,9 @@ class FileSystem:
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}.")
 
-    def remove_at_exit(self, own_folder: str) -> None:
-        """Remove a folder that this application made, when the application ends."""
-        self._store.deleteOnExit(self._path(own_folder))
+    def make_temporary_folder(self, parent: str, label: str) -> str:
+        """Make a uniquely named folder in ``parent``, which goes when the application ends."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._store.deleteOnExit(self._path(folder))
+        return folder

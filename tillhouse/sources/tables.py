@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.filesystem import FileSystem
 
 COMMIT_PREFIX = "commit="
+PENDING_PREFIX = "_pending-"
 MANIFEST = "_manifest.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -104,10 +105,11 @@ class Table:
         self._commit(rows, properties, keep=lambda folder: not folder.endswith(dropped))
 
     def unused_folders(self) -> list[str]:
-        """Folders that only earlier versions need, for a retention job to expire."""
+        """Folders of earlier versions and of stopped writes, to expire while no job is running."""
         live = set(self._manifest(self.version)["folders"])
         written = (f for name in self._commits() for f in self._data_folders(name, under=name))
-        return [f"{self.path}/{folder}" for folder in written if folder not in live]
+        stopped = (n for n in self._files.names_in(self.path) if n.startswith(PENDING_PREFIX))
+        return [f"{self.path}/{folder}" for folder in (*written, *stopped) if folder not in live]
 
     def _commits(self) -> list[str]:
         return [name for name in self._files.names_in(self.path) if name.startswith(COMMIT_PREFIX)]
@@ -136,7 +138,7 @@ class Table:
         version = self.version
         previous = self._manifest(version)
         name = _commit_name(version + 1)
-        hidden_name = f"_pending-{uuid.uuid4().hex}"
+        hidden_name = f"{PENDING_PREFIX}{uuid.uuid4().hex}"
         pending = f"{self.path}/{hidden_name}"
 
         rows.write.parquet(pending, partitionBy=self.partition_by)
