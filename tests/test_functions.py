@@ -23,7 +23,7 @@ def check(spark, expression, expected_by_text):
 
 def test_amounts_round_half_away_from_zero_and_refuse_the_rest(spark):
     good = {"12.345": "12.35", "-12.345": "-12.35", "1e2": "100", ".5": "0.5", "+7": "7"}
-    bad = ["100000000", "99999999.995", " 5", "5\n", "1,299.00", "NaN", "", "١٢", "1e999999999999"]
+    bad = ["100000000", "99999999.995", " 5", "5\n", "1,299.00", "NaN", "", "١٢", "1e99999999"]
     expected = {text: Decimal(value) for text, value in good.items()} | dict.fromkeys([*bad, None])
     check(spark, casts.try_amount, expected)
 

@@ -105,8 +105,7 @@ def test_a_lookback_leaves_the_inventory_mart_stale_and_a_rebuild_does_not(spark
 
     def stock_by_day(landing, lookback):
         snapshot_inventory(warehouse, staged_loads(landed(spark, landing), INVENTORY))
-        open_versions = warehouse.open_rows_table("inventory_snapshot").open_rows()
-        refresh_mart(warehouse, marts.INVENTORY_MART, open_versions, lookback)
+        refresh_mart(warehouse, marts.INVENTORY_MART, warehouse.open_inventory(), lookback)
         return by_day(warehouse.read("mart_inventory_turnover"), "total_inventory_value")
 
     assert stock_by_day(first, EXACT) == {1: (130,)}

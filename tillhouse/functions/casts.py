@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, TimestampNTZType, TimestampType
 
-NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+# The exponent is limited because rounding a value such as 1e-99999999 would stall a task.
+NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})?\z"
 
 # ISO 8601: a date alone, or a date and time with an optional fraction and offset.
 OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"

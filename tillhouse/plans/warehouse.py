@@ -12,7 +12,7 @@ from tillhouse.models.marts import MARTS
 from tillhouse.models.staging import staged_loads
 from tillhouse.operators.increments import Loads, TableLoads
 from tillhouse.session import work_folder
-from tillhouse.sources.tables import OpenRowsTable, Table
+from tillhouse.sources.tables import MissingTable, OpenRowsTable, Table
 
 Landing = Callable[[Feed], DataFrame]
 
@@ -134,6 +134,13 @@ class Warehouse:
         """A feed's stored staging table."""
         return TableLoads(self.table(feed.staging_table), lambda r: Loads(r.drop("order_month")))
 
+    def open_inventory(self) -> DataFrame:
+        """Each product's open version. The folders with closed versions are not touched."""
+        versions = self.open_rows_table("inventory_snapshot").open_rows()
+        if versions is None:
+            raise MissingTable(f"{self._path('inventory_snapshot')} has not been built yet.")
+        return versions
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{LAYER_OF[name]}/{name}"
 

@@ -137,6 +137,5 @@ def _inventory_mart(
     warehouse, mart = Warehouse.scratch(spark), marts.INVENTORY_MART
     for number, loads in enumerate(runs):
         snapshot_inventory(warehouse, loads)
-        open_versions = warehouse.open_rows_table("inventory_snapshot").open_rows()
-        refresh_mart(warehouse, mart, open_versions, lookback, run_id=f"run {number}")
+        refresh_mart(warehouse, mart, warehouse.open_inventory(), lookback, run_id=f"run {number}")
     return warehouse.read(mart.name)

@@ -117,6 +117,9 @@ class StoredRelations(Relations):
     def inventory_history(self) -> DataFrame:
         return self.warehouse.read("inventory_snapshot")
 
+    def open_inventory(self) -> DataFrame:
+        return self.warehouse.open_inventory()
+
     def tested_relations(self) -> Callable[[str], DataFrame]:
         return self.warehouse.read
 

@@ -14,7 +14,7 @@ from tillhouse.streaming.runner import start_job
 
 
 def start_ingest(
-    warehouse: Warehouse, root: str, every: str | None = None, files_per_batch: int | None = None
+    warehouse: Warehouse, root: str, every: str | None = None, files_per_batch: int = 100_000
 ) -> StreamingQuery:
     """Land the files below ``root``. A record's load time is its file's modification time.
 
@@ -22,7 +22,7 @@ def start_ingest(
     replayed batch adds nothing.
     """
     store = BatchStore(warehouse.spark, root)
-    lines = store.read_stream(list(FEED_BY_NAME), LINES, files_per_batch)
+    lines = store.stream_lines(list(FEED_BY_NAME), files_per_batch)
     return start_job(warehouse, "ingest", lines, land_batch, every)
 
 

@@ -14,6 +14,7 @@ from tillhouse.operators.history import next_start
 from tillhouse.operators.keys import latest_per_key, new_keys
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import cached
 from tillhouse.streaming.runner import has_batch, landing_stream, latest_load, start_job
 
 REDELIVERY_HOURS = 48
@@ -45,14 +46,13 @@ def drop_redeliveries(warehouse: Warehouse, landed: DataFrame, batch_id: int) ->
     is_suppressed = (F.lag(expires_at).over(in_order) >= F.col("loaded_at")).eqNullSafe(True)
     has_expired = (expires_at < latest_load(landed)).eqNullSafe(True)
     is_last = F.lead("loaded_at").over(in_order).isNull()
-    # A sighting can be both emitted and remembered, and is then written once for each.
-    uses = F.array(
-        F.when(F.col("is_new") & ~is_suppressed, "emit"), F.when(is_last & ~has_expired, "remember")
+    is_emitted, is_remembered = F.col("is_new") & ~is_suppressed, is_last & ~has_expired
+    # A sighting can be both, and is then written once as a closed row and once as an open one.
+    copies = F.array(F.when(is_emitted, False), F.when(is_remembered, True))
+    rows = timeline.withColumn("copies", copies).select(
+        *columns, F.explode(F.array_compact("copies")).alias("is_open")
     )
-    rows = timeline.withColumn("uses", uses).select(
-        *columns, F.explode(F.array_compact("uses")).alias("is_open")
-    )
-    table.advance(rows, F.col("is_open") == "remember", batch_id=batch_id)
+    table.advance(rows, F.col("is_open"), batch_id=batch_id)
 
 
 def start_stall_alerts(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -118,13 +118,14 @@ def match_customers(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> N
     ordered, seen = F.col("order_loaded_at"), F.col("first_seen_at")
     deadline = ordered + hours(CUSTOMER_WAIT_HOURS)
     outcome = F.when(seen <= ordered, "known").when(seen <= deadline, "arrived")
-    rows = lookup_join(waiting, first_seen, "customer_id", spread_by="order_id").select(
-        *sent.columns,
-        outcome.otherwise("unmatched").alias("outcome"),
-        F.when(seen <= deadline, F.greatest(seen, ordered)).alias("matched_at"),
-    )
     has_passed = (deadline <= latest_load(landed_customers)).eqNullSafe(True)
-    matches.advance(rows, F.col("matched_at").isNull() & ~has_passed, batch_id=batch_id)
+    with cached(waiting):
+        rows = lookup_join(waiting, first_seen, "customer_id", spread_by="order_id").select(
+            *sent.columns,
+            outcome.otherwise("unmatched").alias("outcome"),
+            F.when(seen <= deadline, F.greatest(seen, ordered)).alias("matched_at"),
+        )
+        matches.advance(rows, F.col("matched_at").isNull() & ~has_passed, batch_id=batch_id)
 
 
 def _with_state(rows: DataFrame, state: DataFrame | None) -> DataFrame:
