@@ -20,6 +20,7 @@ from tests.helpers import (
     write_extract,
 )
 from tillhouse.cli import QUERIES
+from tillhouse.learning import classifier
 from tillhouse.queries import predictions
 from tillhouse.queries.definitions import sql_definition
 
@@ -126,3 +127,12 @@ def test_later_rows_change_no_prediction(spark, on_awkward, tmp_path):
         with_later, without = on_awkward[name].result(), results[name].result()
         key_and_estimate = [without.column_names[0], without.column_names[-1]]
         assert_same(with_later.select(key_and_estimate), without.select(key_and_estimate))
+
+
+def test_a_saved_model_is_used_and_not_fitted_again(spark, tmp_path):
+    examples = spark.range(40).selectExpr("id", "id >= 20 AS high", "id < 20 AS low")
+    features, path = [examples["id"]], str(tmp_path / "model")
+    for outcome in ("high", "low"):
+        classifier.fit_unless_saved(examples, features, outcome, path)
+    chances = [row[-1] for row in rows(classifier.score(examples, features, path))]
+    assert chances == sorted(chances) and chances[0] < 0.5 < chances[-1]

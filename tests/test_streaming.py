@@ -9,6 +9,7 @@ from tests.awkward import awkward_landing
 from tests.helpers import assert_same, at, customer, landed, load, order, rows, write_files
 from tillhouse.models import marts
 from tillhouse.models.feeds import CUSTOMERS, INVENTORY, ORDERS
+from tillhouse.models.staging import HASHES
 from tillhouse.models.vault import RAW_VAULT
 from tillhouse.queries.relations import open_source
 from tillhouse.streaming import files, history, orders, revenue
@@ -82,7 +83,7 @@ def test_the_inventory_mart_stays_in_step(spark, warehouse, awkward, run_with_a_
 @pytest.mark.parametrize("table", ["live_daily_revenue", "counted_orders"])
 def test_live_revenue_counts_across_batches(spark, warehouse, awkward, run_with_a_stop, table):
     run_with_a_stop(revenue.start_daily_revenue, ORDERS, table)
-    staged = open_source(spark, awkward).staged(ORDERS)
+    staged = open_source(spark, awkward).staged(ORDERS).drop(*HASHES[ORDERS])
     assert_same(warehouse.read("live_daily_revenue"), marts.daily_revenue(staged.where(ON_TIME)))
     assert_same(warehouse.read("late_orders"), staged.where(f"({ON_TIME}) IS NOT TRUE"))
     assert min(rows(warehouse.read("counted_orders"), "report_date")) == (at("06-21").date(),)

@@ -24,7 +24,8 @@ def order_summaries(
 
     Orders are summed per customer before the join, so the busiest customer is one row in it.
     """
-    customers = customer_versions.groupBy("hash_customer_id", "customer_id").agg(
+    customers = customer_versions.groupBy("hash_customer_id").agg(
+        F.first("customer_id").alias("customer_id"),
         F.max_by("customer_name", "loaded_at").alias("customer_name"),
         F.max_by("email", "loaded_at").alias("email"),
         F.count("*").alias("versions"),

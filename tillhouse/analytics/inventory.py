@@ -1,4 +1,8 @@
-"""Stock levels, turnover and valuation. ``history`` is the type-2 inventory snapshot."""
+"""Stock levels, turnover and valuation.
+
+``history`` is the type-2 inventory snapshot. It has at most one row per product and load, so a
+window over one product stays short even if that product floods the feed.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""How orders move through their statuses. The input is the order satellite with ``order_id``."""
+"""How orders move through their statuses.
+
+``versions`` is the order satellite with ``order_id``. It has at most one row per order and load, so
+a window over one order stays short even if that order floods the feed.
+"""
 
 from __future__ import annotations
 
@@ -22,8 +26,9 @@ def lifecycles(versions: DataFrame) -> DataFrame:
         for status in ORDER_STATUSES
     ]
     return (
-        versions.groupBy("hash_order_id", "order_id")
+        versions.groupBy("hash_order_id")
         .agg(
+            F.first("order_id").alias("order_id"),
             *milestones,
             F.count("*").alias("versions"),
             F.max_by("order_status", "loaded_at").alias("current_status"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from tillhouse.models import inventory
 from tillhouse.models.feeds import CUSTOMERS, INVENTORY, ORDERS, Feed
 from tillhouse.models.vault import SAT_CUSTOMER, SAT_ORDER
 from tillhouse.operators.history import is_change, timeline
+from tillhouse.operators.keys import union_all
 from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.vault import Satellite, VaultTable
 
 # Per feed: which of a key's rows in a load counts, and which columns open a version.
 HISTORY_RULES = {
@@ -19,6 +23,24 @@ HISTORY_RULES = {
 }
 
 
+def provenance(read: Callable[[str], DataFrame], models: Iterable[VaultTable]) -> DataFrame:
+    """The rows of several vault tables in one list: what was registered when, and from which file.
+
+    Satellite rows also show their hashdiff.
+    """
+
+    def entries(model: VaultTable) -> DataFrame:
+        return read(model.name).select(
+            F.lit(model.name).alias("relation"),
+            F.col(model.hash_key).alias("hash_key"),
+            "loaded_at",
+            "source_file_name",
+            *([model.hashdiff] if isinstance(model, Satellite) else []),
+        )
+
+    return union_all(map(entries, models), fill_missing=True)
+
+
 def orphan_links(links: DataFrame, customer_hub: DataFrame) -> DataFrame:
     """The links whose customer is 'missing' from the hub, or reached it 'late', after the link."""
     registered = customer_hub.select("hash_customer_id", F.col("loaded_at").alias("hub_loaded_at"))

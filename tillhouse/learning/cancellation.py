@@ -25,8 +25,9 @@ def predict(versions: DataFrame, as_of: date, model_path: str) -> DataFrame:
     first = F.min_by(F.struct("order_status", "order_amount", "payment_method"), "loaded_at")
     cancelled_at = F.min(F.when(F.col("order_status") == CANCELLED, F.col("loaded_at")))
     placed = materialize(
-        versions.groupBy("hash_order_id", "order_id")
+        versions.groupBy("hash_order_id")
         .agg(
+            F.first("order_id").alias("order_id"),
             first.alias("first"),
             F.min("loaded_at").alias("placed_at"),
             cancelled_at.alias("cancelled_at"),

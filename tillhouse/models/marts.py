@@ -21,6 +21,7 @@ from tillhouse.functions.amounts import rounded_ratio, total, total_or_zero, tot
 from tillhouse.functions.times import utc_wall_clock
 from tillhouse.models.inventory import stock_value
 from tillhouse.models.orders import is_delivered
+from tillhouse.operators.keys import union_all
 
 
 def daily_revenue(orders: DataFrame, since: Column | None = None) -> DataFrame:
@@ -117,11 +118,9 @@ def revenue_by_order_date(states: DataFrame) -> DataFrame:
 
 def side_by_side(marts: Iterable[DataFrame]) -> DataFrame:
     """The marts' figures in one row per date, null where a mart lacks the date."""
-    first, *others = (mart.drop(*(known.mark for known in MARTS)) for mart in marts)
-    for mart in others:
-        first = first.unionByName(mart, allowMissingColumns=True)
-    figures = [name for name in first.columns if name != "report_date"]
-    return first.groupBy("report_date").agg(*(F.max(name).alias(name) for name in figures))
+    rows = union_all(marts, fill_missing=True).drop(*(mart.mark for mart in MARTS))
+    figures = [name for name in rows.columns if name != "report_date"]
+    return rows.groupBy("report_date").agg(*(F.max(name).alias(name) for name in figures))
 
 
 def _from(rows: DataFrame, time: str, since: Column | None) -> DataFrame:

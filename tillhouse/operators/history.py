@@ -47,8 +47,11 @@ def merge_versions(
             open_versions.select(*observed.columns, F.lit(True).alias("_stored"))
         )
         open_since = F.max(F.when(F.col("_stored"), F.col("valid_from")))
+        whole = timeline(key, "valid_from").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
         observed = (
-            both.withColumn("_since", open_since.over(Window.partitionBy(key)))
+            both.withColumn("_since", open_since.over(whole))
             .where("_stored OR _since IS NULL OR valid_from > _since")
             .drop("_stored", "_since")
         )

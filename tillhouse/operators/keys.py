@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all parts, matched by column name. ``fill_missing`` adds columns as nulls."""
+    return reduce(lambda rows, part: rows.unionByName(part, fill_missing), parts)
 
 
-def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order.
 
     Spark plans this as a group limit that also runs before the shuffle, so each task sends at most

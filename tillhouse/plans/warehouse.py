@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,16 +62,25 @@ TABLES_BY_LAYER = {
 }
 LAYER_OF = {name: layer for layer, names in TABLES_BY_LAYER.items() for name in names}
 
-DECLARED_SCHEMAS = {
-    **{feed.landing_table: LANDING_SCHEMA for feed in FEEDS},
-    "rejected_lines": "dataset string, file_name string, modified_at timestamp_ntz, "
-    "framing string, load_ts timestamp_ntz, line_text string",
-    "file_log": "dataset string, file_name string, modified_at timestamp_ntz, "
-    "framing string, load_ts timestamp_ntz, status string, records bigint, rejected_lines bigint",
-    "quality_results": "relation string, column_name string, check_name string, "
-    "failures bigint, status string",
+# Parsing a document costs far more than reading it. Small row groups let many tasks share a file.
+LANDING_LAYOUT = {"schema": LANDING_SCHEMA, "write_options": {"parquet.block.size": str(4 * 2**20)}}
+FILE_COLUMNS = (
+    "dataset string, file_name string, modified_at timestamp_ntz, framing string, "
+    "load_ts timestamp_ntz"
+)
+
+# The tables that need more than a path.
+LAYOUTS: dict[str, dict[str, Any]] = {
+    **{feed.landing_table: LANDING_LAYOUT for feed in FEEDS},
+    "rejected_lines": {"schema": f"{FILE_COLUMNS}, line_text string"},
+    "file_log": {"schema": f"{FILE_COLUMNS}, status string, records bigint, rejected_lines bigint"},
+    "stg_orders": {"partition_by": "order_month"},
+    "current_orders": {"partition_by": "order_month"},
+    "quality_results": {
+        "schema": "relation string, column_name string, check_name string, failures bigint, "
+        "status string"
+    },
 }
-PARTITION_COLUMNS = {"stg_orders": "order_month", "current_orders": "order_month"}
 TABLES_WITH_OPEN_ROWS = (
     "inventory_snapshot",
     "live_dim_customer",
@@ -95,9 +105,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         if name in TABLES_WITH_OPEN_ROWS:
             return self.open_rows_table(name)
-        return Table(
-            self.spark, self._path(name), PARTITION_COLUMNS.get(name), DECLARED_SCHEMAS.get(name)
-        )
+        return Table(self.spark, self._path(name), **LAYOUTS.get(name, {}))
 
     def open_rows_table(self, name: str) -> OpenRowsTable:
         return OpenRowsTable(self.spark, self._path(name))

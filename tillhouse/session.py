@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +37,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A build has several hundred generated classes, and each later run needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark describes the whole plan to its listeners again after every stage.
@@ -106,9 +107,12 @@ def constant_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes read them. Lost blocks are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    """Keep ``rows`` on the executors while several writes read them. Lost blocks are recomputed.
+
+    The cache is filled first, or writes that start together would each compute the rows.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

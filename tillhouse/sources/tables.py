@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,11 +48,13 @@ class Table:
         path: str,
         partition_by: str | None = None,
         schema: str | None = None,
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.schema = schema
+        self.write_options = write_options or {}
         self._files = FileSystem(spark, path)
 
     @property
@@ -141,7 +143,7 @@ class Table:
         hidden_name = f"{PENDING_PREFIX}{uuid.uuid4().hex}"
         pending = f"{self.path}/{hidden_name}"
 
-        rows.write.parquet(pending, partitionBy=self.partition_by)
+        rows.write.options(**self.write_options).parquet(pending, partitionBy=self.partition_by)
         written = self._data_folders(hidden_name, under=name)
         manifest = {
             "schema": rows.schema.jsonValue(),

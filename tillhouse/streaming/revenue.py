@@ -10,7 +10,7 @@ from tillhouse.functions.amounts import total, total_where
 from tillhouse.functions.times import hours, utc_instant, utc_wall_clock
 from tillhouse.models.feeds import ORDERS
 from tillhouse.models.orders import is_delivered
-from tillhouse.models.staging import stage
+from tillhouse.models.staging import HASHES, stage
 from tillhouse.operators.increments import LOOKBACK_HOURS
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import cached, run_together
@@ -43,7 +43,7 @@ def add_revenue(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
         return
     mart, late = warehouse.table("live_daily_revenue"), warehouse.table("late_orders")
     known = counted.read_if_exists()
-    with cached(stage(landed, ORDERS)) as orders:
+    with cached(stage(landed, ORDERS).drop(*HASHES[ORDERS])) as orders:
         accepted = orders.where(_is_on_time()).withColumnRenamed("order_date", "report_date")
         days = _with_orders_added(mart.read_if_exists(), accepted, known)
         writes = {
