@@ -88,6 +88,14 @@ def test_a_second_build_writes_no_history(built):
     assert {built.table(name).version for name in history} == {1}
 
 
+def test_exported_files_can_be_streamed_into_another_warehouse(spark, built, warehouse, tmp_path):
+    files = str(tmp_path / "files")
+    assert main(["export", built.root, files, "--dataset", "orders"], spark) == DONE
+    assert main(["watch", warehouse.root, files], spark) == DONE
+    assert main(["stream", warehouse.root, "order-vault"], spark) == DONE
+    assert_same(*(each.read("hub_order").select("order_id") for each in (warehouse, built)))
+
+
 def test_a_layer_cannot_be_built_before_its_input(spark, warehouse, capsys):
     assert main(["build", warehouse.root, "--layer", "snapshots"], spark) == STEP_FAILED
     assert "stg_inventory has not been built" in capsys.readouterr().err

@@ -66,7 +66,7 @@ def test_time_text_has_six_decimals_even_in_a_daylight_saving_gap(spark):
 
 
 def test_elapsed_hours_ignore_daylight_saving(spark):
-    start = times.wall_clock("2026-03-08")
+    start = times.wall_clock(datetime.fromisoformat("2026-03-08T02:00+02:00"))
     expected = {"2026-03-09": 24.0, "2026-03-07T22:30:00": -1.5}
     check(spark, lambda text: times.hours_between(start, casts.try_wall_clock(text)), expected)
 

@@ -21,6 +21,7 @@ def test_every_landed_row_is_stored_once_in_its_order_month(spark, warehouse, st
     with stopped_before("stg_orders"):
         land_and_store(JUNE)
     land_and_store([])
+    warehouse.compact()
     land_and_store(BACKDATED)
     assert rows(warehouse.read("stg_orders"), "order_month", "order_id") == [
         (None, "no time"),
@@ -43,6 +44,9 @@ def test_an_increment_of_a_stored_table_opens_only_the_new_files(spark, warehous
     assert all("commit=00000002" in path for path in increment.rows.inputFiles())
     assert (increment.progress["rows"], increment.overlaps) == (5, False)
 
+    table.compact()
+    assert rows(warehouse.landed_loads(ORDERS).since(done).rows, "order_id") == [("b",), ("c",)]
+
 
 def test_the_gate_keeps_reasons_and_documents_and_survives_a_stop(spark, warehouse, stopped_before):
     with stopped_before("published_orders"):

@@ -82,6 +82,18 @@ def test_open_rows_are_replaced_and_closed_rows_kept(spark, tmp_path):
     assert table.read().columns == ["id"]
 
 
+def test_compaction_keeps_rows_and_properties_and_rewrites_nothing_twice(spark, tmp_path):
+    table = OpenRowsTable(spark, str(tmp_path))
+    for step in range(4):
+        table.advance(spark.range(step, step + 2), is_open=F.col("id") > step, batch_id=step)
+        table.compact()
+
+    assert (ids(table.closed_rows()), ids(table.open_rows())) == ([0, 1, 2, 3], [4])
+    assert table.properties["batch_id"] == 3
+    writes = {Path(path).parents[1].name for path in table.read().inputFiles()}
+    assert writes == {"commit=00000003", "commit=00000006"}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     copy = materialize(spark.range(3), "numbers")
     assert ids(copy) == [0, 1, 2]

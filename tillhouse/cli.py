@@ -6,7 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +126,11 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     actions.groupBy("action").count().show()
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge the small writes of frequent runs. No other job may be running."""
+    warehouse.compact()
+
+
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the staged records as batch files."""
     staged = open_source(warehouse.spark, warehouse.root).loads
@@ -185,11 +190,6 @@ def _report(report: BuildReport) -> int:
     return CHECK_FAILED if failed else DONE
 
 
-def _utc_time(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
-    return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
-
-
 ARGUMENTS = {
     "files": {"help": "root folder of the batch files"},
     "extract": {"help": "folder with <dataset>_raw.parquet"},
@@ -202,7 +202,7 @@ ARGUMENTS = {
     "--dataset": {"choices": FEED_BY_NAME, "action": "append", "help": "default: all"},
     "--date": {"type": date.fromisoformat, "help": "only this day's folder"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "only these days"},
-    "--run-time": {"type": _utc_time, "required": True, "help": "load time, ISO 8601 in UTC"},
+    "--run-time": {"type": datetime.fromisoformat, "required": True, "help": "load time, in UTC"},
     "--whole-files": {"action": "store_true", "help": "read each file as one JSON document"},
     "--layer": {"choices": LAYERS, "action": "append", "help": "default: all"},
     "--run-id": {"help": "give a repeated run the same id, and finished marts are left alone"},
@@ -226,6 +226,7 @@ COMMANDS = {
     "daily": (_daily, "files", "--run-time", "--days", *REFRESH),
     "maintain": (_maintain, "table"),
     "backfill": (_backfill, "satellite", "load_dates"),
+    "compact": (_compact,),
     "export": (_export, "files", "--dataset"),
     "watch": (_watch, "files", "--every"),
     "stream": (_stream, "job", "--every"),

@@ -6,7 +6,7 @@ session's zone, which changes it inside a daylight-saving gap. These helpers nev
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from pyspark.sql.types import DecimalType, StringType, TimestampNTZType, Timesta
 
 
 def wall_clock(time: datetime | date | str) -> Column:
-    """A ``timestamp_ntz`` literal. A date means its midnight."""
+    """A ``timestamp_ntz`` literal. A date means its midnight, and a zoned time its time in UTC."""
+    if isinstance(time, datetime) and time.tzinfo:
+        time = time.astimezone(timezone.utc).replace(tzinfo=None)
     return F.lit(str(time)).cast(TimestampNTZType())
 
 

@@ -34,6 +34,7 @@ def upsert_current_orders(warehouse: Warehouse, loads: Loads) -> None:
     with cached(states) as updates:
         replaced = stored.join(updates, "order_id", "left_semi")
         touched = replaced.unionByName(updates).select(F.col("order_date").cast("string"))
+        # At most one row per calendar day.
         dates = [day for (day,) in touched.distinct().collect()]
         months = _months_of(dates)
         rows = upsert(stored.where(_is_one_of("order_month", months)), updates, "order_id")
@@ -56,7 +57,7 @@ def refresh_touched_days(warehouse: Warehouse) -> None:
     dates = {
         day
         for newer in range(seen + 1, version + 1)
-        for day in orders.properties_at(newer)["touched_dates"]
+        for day in orders.properties_at(newer).get("touched_dates", ())
     }
     is_touched = _is_one_of("order_month", _months_of(dates)) & _is_one_of("order_date", dates)
     refreshed = revenue_by_order_date(orders.read(version).where(is_touched))

@@ -98,8 +98,8 @@ def _log_run(warehouse: Warehouse, names: list[str]) -> None:
     if log.version:
         logged = log.read().select("relation", (-F.col("rows_appended")).alias("rows_appended"))
         counts = counts.unionByName(logged, allowMissingColumns=True)
-    log.append(
-        counts.groupBy(F.lit(log.version + 1).alias("run_number"), "relation").agg(
-            F.sum("rows_appended").alias("rows_appended"), F.max("rows_stored").alias("rows_stored")
-        )
+    run_number = log.properties.get("runs", 0) + 1
+    entries = counts.groupBy(F.lit(run_number).alias("run_number"), "relation").agg(
+        F.sum("rows_appended").alias("rows_appended"), F.max("rows_stored").alias("rows_stored")
     )
+    log.append(entries, runs=run_number)

@@ -126,6 +126,14 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
         return stored
 
+    def compact(self) -> None:
+        """Merge the small writes that frequent runs leave in each table.
+
+        Landing tables are left as they are, because streams would read rewritten files as new rows.
+        """
+        for name in LAYER_OF.keys() - {feed.landing_table for feed in FEEDS}:
+            self.table(name).compact()
+
     def model_folder(self, name: str, as_of: date) -> str:
         """Where the model that was fitted on the rows before ``as_of`` is saved."""
         return f"{self.root}/models/{name}/{as_of}"

@@ -106,6 +106,17 @@ class Table:
         dropped = tuple(f"/{self.partition_by}={value or NULL_PARTITION}" for value in values)
         self._commit(rows, properties, keep=lambda folder: not folder.endswith(dropped))
 
+    def compact(self) -> None:
+        """Merge the writes since the last compaction into one. Older rows are not rewritten."""
+        version = self.version
+        manifest = self._manifest(version)
+        merged_through = _commit_name(manifest["properties"].get("compacted_at", 0))
+        recent = {f for f in manifest["folders"] if _commit_of(f) > merged_through}
+        if len({_commit_of(folder) for folder in recent}) > 1:
+            by = [self.partition_by] if self.partition_by else []
+            rows = self._scan(manifest, recent).hint("rebalance", *by)
+            self._commit(rows, {"compacted_at": version + 1}, keep=lambda f: f not in recent)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, to expire while no job is running."""
         live = set(self._manifest(self.version)["folders"])
@@ -187,3 +198,7 @@ class OpenRowsTable(Table):
 
 def _commit_name(version: int) -> str:
     return f"{COMMIT_PREFIX}{version:08d}"
+
+
+def _commit_of(folder: str) -> str:
+    return folder.partition("/")[0]
