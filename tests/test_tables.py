@@ -1,13 +1,14 @@
 """Stored tables: atomic writes, versions and partitions."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import rows
-from tillhouse.session import StepsFailed, materialize, run_together
+from tillhouse.session import StepsFailed, materialize, run_together, work_folder
 from tillhouse.sources.tables import ConcurrentWrite, MissingTable, OpenRowsTable, Table
 
 
@@ -100,6 +101,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in copy.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(conf={}, sparkContext=cluster), "anything")
+
+
 def test_a_failed_step_is_named_and_stops_no_other(spark):
     finished = []
     with pytest.raises(StepsFailed) as failure:

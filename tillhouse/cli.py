@@ -66,7 +66,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(arguments)
-    warehouse = Warehouse(spark or build_session(), options.warehouse)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    warehouse = Warehouse(spark or build_session(settings=settings), options.warehouse)
     try:
         return options.run(warehouse, options) or DONE
     except (StepsFailed, MissingTable, FileNotFoundError, AnalysisException) as error:
@@ -191,6 +192,7 @@ def _report(report: BuildReport) -> int:
 
 
 ARGUMENTS = {
+    "warehouse": {"help": "root folder of the warehouse"},
     "files": {"help": "root folder of the batch files"},
     "extract": {"help": "folder with <dataset>_raw.parquet"},
     "job": {"choices": STREAMS},
@@ -199,6 +201,7 @@ ARGUMENTS = {
     "load_dates": {"type": date.fromisoformat, "nargs": 2, "help": "the first and the last"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "statement": {"help": "a query in which each table goes by its plain name"},
+    "--conf": {"action": "append", "default": [], "help": "a Spark setting, as name=value"},
     "--dataset": {"choices": FEED_BY_NAME, "action": "append", "help": "default: all"},
     "--date": {"type": date.fromisoformat, "help": "only this day's folder"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "only these days"},
@@ -241,7 +244,6 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, *arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("warehouse", help="root folder of the warehouse")
-        for argument in arguments:
+        for argument in ("warehouse", *arguments, "--conf"):
             command.add_argument(argument, **ARGUMENTS[argument])
     return parser

@@ -45,6 +45,11 @@ class FileSystem:
         entries = self._store.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, folder: str, prefix: str) -> str | None:
+        """The greatest name with ``prefix`` in ``folder``. The others stay in the JVM."""
+        in_name_order = self._store.globStatus(self._path(f"{folder}/{prefix}*"))
+        return in_name_order[-1].getPath().getName() if in_name_order else None
+
     def make_folder(self, folder: str) -> None:
         self._store.mkdirs(self._path(folder))
 

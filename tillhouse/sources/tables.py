@@ -60,8 +60,8 @@ class Table:
     @property
     def version(self) -> int:
         """The number of the latest write; 0 before the first."""
-        commits = self._commits()
-        return int(commits[-1].removeprefix(COMMIT_PREFIX)) if commits else 0
+        latest = self._files.last_name(self.path, COMMIT_PREFIX)
+        return int(latest.removeprefix(COMMIT_PREFIX)) if latest else 0
 
     @property
     def properties(self) -> dict[str, Any]:
@@ -81,11 +81,14 @@ class Table:
 
     def read_if_exists(self, version: int | None = None) -> DataFrame | None:
         """Like ``read``, but None before the first write."""
-        manifest = self._manifest(self.version if version is None else version)
-        return self._scan(manifest, manifest["folders"]) if "schema" in manifest else None
+        version = self.version if version is None else version
+        manifest = self._manifest(version)
+        return self._scan(manifest, manifest["folders"]) if version else None
 
     def read_appended(self, after: int, through: int) -> DataFrame | None:
         """The rows added between two versions; None if rows were also replaced in between."""
+        if after and not self._files.exists(f"{self.path}/{_commit_name(after)}"):
+            return None
         before, manifest = set(self._manifest(after)["folders"]), self._manifest(through)
         if not before <= set(manifest["folders"]):
             return None
@@ -120,13 +123,12 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, to expire while no job is running."""
         live = set(self._manifest(self.version)["folders"])
-        written = (f for name in self._commits() for f in self._data_folders(name, under=name))
-        stopped = (n for n in self._files.names_in(self.path) if n.startswith(PENDING_PREFIX))
+        names = self._files.names_in(self.path)
+        commits = (name for name in names if name.startswith(COMMIT_PREFIX))
+        written = (folder for name in commits for folder in self._data_folders(name, under=name))
+        stopped = (name for name in names if name.startswith(PENDING_PREFIX))
         return [f"{self.path}/{folder}" for folder in (*written, *stopped) if folder not in live]
 
-    def _commits(self) -> list[str]:
-        return [name for name in self._files.names_in(self.path) if name.startswith(COMMIT_PREFIX)]
-
     def _data_folders(self, name: str, under: str) -> list[str]:
         """The folders with rows in the write ``name``, as a manifest lists them ``under`` it."""
         if not self.partition_by:
@@ -178,22 +180,28 @@ class OpenRowsTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, partition_by="is_open")
 
-    def read_if_exists(self, version: int | None = None) -> DataFrame | None:
-        return self._where("true", version)
-
     def open_rows(self) -> DataFrame | None:
-        return self._where("is_open")
+        """The rows that may still change; None before the first write."""
+        return self._read_part("is_open=true")
 
     def closed_rows(self) -> DataFrame | None:
-        return self._where("NOT is_open")
+        """The final rows; None before the first write."""
+        return self._read_part("is_open=false")
+
+    def read_if_exists(self, version: int | None = None) -> DataFrame | None:
+        rows = super().read_if_exists(version)
+        return None if rows is None else rows.drop("is_open")
 
     def advance(self, rows: DataFrame, is_open: Column, **properties: Any) -> None:
         """Store ``rows`` in place of the open rows; ``is_open`` says which of them stay open."""
         self.replace_partitions(rows.withColumn("is_open", is_open), ["true"], **properties)
 
-    def _where(self, condition: str, version: int | None = None) -> DataFrame | None:
-        rows = super().read_if_exists(version)
-        return None if rows is None else rows.where(condition).drop("is_open")
+    def _read_part(self, part: str) -> DataFrame | None:
+        if not (version := self.version):
+            return None
+        manifest = self._manifest(version)
+        folders = [folder for folder in manifest["folders"] if folder.endswith(part)]
+        return self._scan(manifest, folders).drop("is_open")
 
 
 def _commit_name(version: int) -> str:
