@@ -83,9 +83,19 @@ def test_a_lookback_opens_only_recent_months_of_the_stored_orders(built, capsys)
 
 
 def test_a_second_build_writes_no_history(built):
-    build(built)
     history = [*LAYERS["staging"], *LAYERS["raw_vault"], *LAYERS["snapshots"]]
-    assert {built.table(name).version for name in history} == {1}
+    before = [built.table(name).version for name in history]
+    build(built)
+    assert [built.table(name).version for name in history] == before
+
+
+def test_a_needless_backfill_and_a_compaction_change_no_row(spark, built):
+    before = {name: built.read(name) for name in ("sat_order_details", "vault_load_log")}
+    march = ["2026-03-01", "2026-03-31"]
+    assert main(["backfill", built.root, "sat_order_details", *march], spark) == DONE
+    assert main(["compact", built.root], spark) == DONE
+    for name, stored in before.items():
+        assert_same(built.read(name), stored)
 
 
 def test_exported_files_can_be_streamed_into_another_warehouse(spark, built, warehouse, tmp_path):
