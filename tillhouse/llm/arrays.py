@@ -79,3 +79,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values *= 0x94D049BB133111EB
     values ^= values >> 31
     return values
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
