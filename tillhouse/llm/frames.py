@@ -35,7 +35,11 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence],
+    schema: str,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from bounded chunks of ``source``.
 
@@ -47,7 +51,7 @@ def with_computed(
     @F.arrow_udf(struct)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in chunks(lengths_of(batch), CHUNK_SIZE):
+            for part in chunks(lengths_of(batch), chunk_size):
                 results = zip(compute(batch[part]), fields, strict=True)
                 columns = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
