@@ -77,7 +77,7 @@ def test_odd_rows(spark):
         (5, "unweighted", "x", None),
     ]
     docs = constant_rows(spark, made, f"{DOCS}, copies string")
-    weights = constant_rows(spark, [("a", 1), (None, 3), ("absent", 9)], "source string, weight int")
+    weights = constant_rows(spark, [("a", 1), (None, 3), ("other", 9)], "source string, weight int")
     mix = plan_mix(measure(docs), weights, budget_share=5, max_epochs=2)
     assert Counter(rows(mix.take(docs))) == Counter(2 * [made[0], *made[3:7]])
     assert rows(mix.by_document(), "doc_id", "taken") == [

@@ -9,8 +9,15 @@ from tillhouse.llm.chat import format_chats
 from tillhouse.llm.embedding_dedup import cosine_components
 from tillhouse.llm.frames import read_table
 from tillhouse.llm.jaccard import jaccard_components
+from tillhouse.llm.main_text import extract_main_text, fit_extractor
+from tillhouse.llm.masked_lm import score_documents, train_masked_model
 from tillhouse.llm.mixing import Mix, cyclic_weights, measure, plan_mix
+from tillhouse.llm.ordinal import OrdinalModel
+from tillhouse.llm.piece_vocabulary import load_vocabulary
+from tillhouse.llm.pieces import encode
+from tillhouse.llm.quality import fit_quality, score_quality
 from tillhouse.llm.top_k import top_k_search
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
 QUERY_EVERY = 100
@@ -22,6 +29,19 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS), budget_share=1.5, max_epochs=2)
 
 
+def quality_model(spark: SparkSession, folder: str) -> OrdinalModel:
+    """Fitted on ``labels`` as three grades: 0 junk, 1 well-formed but toxic, 2 fit to train on."""
+    grade = F.col("quality") * (2 - F.coalesce("toxic", F.lit(0)))
+    ratings = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+    return fit_quality(read_table(spark, folder, "documents"), ratings)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> OrdinalModel:
+    """Fitted on the flags in ``labels``, which become three grades: 0 clean, 1 mild, 2 severe."""
+    ratings = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return fit_toxicity(read_table(spark, folder, "documents"), ratings)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles at a similarity of 0.75."""
     return jaccard_components(read_table(spark, folder, "documents")).drop("n_rows")
@@ -32,6 +52,35 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return standard_mix(read_table(spark, folder, "documents")).by_document()
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a network trained on all of them."""
+    docs = _texts(spark, folder)
+    return score_documents(docs, train_masked_model(docs)).drop("text")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode(_texts(spark, folder), load_vocabulary(), verify=True).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade, and whether it is more likely than not to be well-formed."""
+    scored = score_quality(_texts(spark, folder), quality_model(spark, folder)).drop("text")
+    return scored.withColumn("keep", F.col("good_probability") >= 0.5)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected severity, and whether it is more likely than not to be toxic."""
+    scored = score_toxicity(_texts(spark, folder), toxicity_model(spark, folder)).drop("text")
+    return scored.withColumn("toxic", F.col("toxic_probability") >= 0.5)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_extractor(pages)).drop("html")
+
+
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The conversations that no other continues, in ChatML, with the spans to train on."""
     return format_chats(read_table(spark, folder, "conversations"))
@@ -46,3 +95,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products, among all vectors, of each whose id is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings")
     return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
