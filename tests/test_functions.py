@@ -34,6 +34,14 @@ def test_integers_round_and_use_the_whole_range(spark):
     check(spark, casts.try_integer, expected)
 
 
+def test_any_exponent_is_read_without_stalling(spark):
+    vanishing = ["1e-10000", "-1E-99999999999999999999", "0e99999", "0.00e+7"]
+    one = [f"1{'0' * 20_000}e-20000", f"0.{'0' * 19_999}1e20000"]
+    expected = dict.fromkeys(vanishing, 0) | dict.fromkeys(one, 1) | {"1e10000": None}
+    for cast in (casts.try_amount, casts.try_integer):
+        check(spark, cast, expected)
+
+
 def test_wall_clock_times_drop_their_offset(spark):
     bad = ["1714521600", "04/30/2026", "2026", "2026-02-30", "2026-4-3", "2026-04-30T23:30"]
     bad += [" 2026-04-30", "2026-04-30\n", "2026-04-30Z", "2026-04-30T24:00:00"]
@@ -101,6 +109,29 @@ def test_only_top_level_keys_of_one_whole_object_are_read(spark):
     check(spark, lambda t: json_values.object_fields(t, ["k"])["k"], good | dict.fromkeys(bad))
 
 
+def test_numbers_keep_their_own_text(spark):
+    numbers = ["1.10", "1.1", "12345678.5", "-0", "1e400", "1E+2", '{"a":[1.10,"2.50"]}']
+    good = {f'{{"x": "\\" 1.50,", "k": {number} }}': number for number in numbers}
+    good['{"k": "1.50, 2.50]"}'] = "1.50, 2.50]"
+    good[json.dumps({"x": ['"', 0.5] * 50_000, "k": 2.5})] = "2.5"
+    bad = ['{"k": 01.5}', '{"k": 1.}', '{"k": 1.5.2}', '{1.5: 1, "k": 1}']
+    check(spark, lambda t: json_values.object_fields(t, ["k"])["k"], good | dict.fromkeys(bad))
+
+
+def test_numbers_are_rounded_from_all_their_digits(spark):
+    def staged(cast):
+        return lambda text: cast(json_values.object_fields(text, ["k"])["k"])
+
+    check(spark, staged(casts.try_amount), {'{"k": 1.00499999999999999}': Decimal("1.00")})
+    check(spark, staged(casts.try_integer), {'{"k": 12.4999999999999999}': 12})
+
+
+def test_every_record_keeps_its_value_and_its_type(spark):
+    elements = ['{"a":1,"a":2}', '"7"', r'"{\"order_id\":\"ghost\"}"', "1e400", '""', "true"]
+    elements += ['{"n":[0.10,-0]}', r'"\ud800\\u"', r'{"é":"\ud800\\u\b"}', '"null"']
+    check(spark, json_values.split_records, {f"[{', '.join(elements)}]": elements})
+
+
 def test_records_are_the_elements_of_one_array_or_one_object(spark):
     good = {
         '[{"a": 1}, null, "x", 0, []]': ['{"a":1}', "null", '"x"', "0", "[]"],

@@ -84,3 +84,17 @@ def test_a_repeated_key_counts_once_with_its_last_value(spark):
         ("amount", "number", 2, True),
         ("tags", "array", 1, False),
     ]
+
+
+def test_members_are_typed_whatever_is_inside_them(spark):
+    # The malformed document is made up for the test.
+    document = '{"a": "{", "b": {"x": 1, "x": 2}, "c": null, "d": false, "e": -1e400, "": ""}'
+    types = documents.key_types(landed(spark, load("05-01", document)), ORDERS)
+    assert dict(rows(types, "json_key", "json_type")) == {
+        "": "string",
+        "a": "string",
+        "b": "object",
+        "c": "null",
+        "d": "boolean",
+        "e": "number",
+    }

@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, TimestampNTZType, TimestampType
 
-# The exponent is limited because rounding a value such as 1e-99999999 would stall a task.
-NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})?\z"
+NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+# A number this many powers of ten from 1 rounds to zero, or is too large, in every staged type.
+OUT_OF_RANGE = 25
 
 # ISO 8601: a date alone, or a date and time with an optional fraction and offset.
 OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
@@ -25,12 +26,12 @@ def as_text(text: Column) -> Column:
 
 def try_amount(text: Column) -> Column:
     """A decimal(10,2), rounded half away from zero."""
-    return F.when(text.rlike(NUMBER), text.try_cast(DecimalType(10, 2)))
+    return _number(text).try_cast(DecimalType(10, 2))
 
 
 def try_integer(text: Column) -> Column:
     """A bigint, rounded half away from zero, so ``12.5`` is 13."""
-    return F.when(text.rlike(NUMBER), text.try_cast(DecimalType(19, 0)).try_cast(LongType()))
+    return _number(text).try_cast(DecimalType(19, 0)).try_cast(LongType())
 
 
 def try_wall_clock(text: Column) -> Column:
@@ -47,3 +48,17 @@ def try_instant(text: Column) -> Column:
         .otherwise(F.concat(text, F.lit("Z")))
     )
     return F.when(text.rlike(ISO_TIME), zoned.try_cast(TimestampType()))
+
+
+def _number(text: Column) -> Column:
+    """``text`` if it is a number. Extremes are settled here: casting 1e-99999999 stalls a task."""
+    whole_digits = F.length(F.regexp_extract(text, r"\A[+-]?0*+(\d*)", 1))
+    leading_zeros = F.length(F.regexp_extract(text, r"\A[+-]?0*+\.(0*)", 1))
+    exponent = F.regexp_extract(text, "[eE](.+)", 1).try_cast("double")
+    magnitude = exponent + whole_digits - leading_zeros
+    return (
+        F.when(~text.rlike(NUMBER), None)
+        .when(~text.contains("e") & ~text.contains("E"), text)
+        .when(text.rlike(r"\A[+-]?[0.]++[eE]") | (magnitude < -OUT_OF_RANGE), "0")
+        .when(magnitude < OUT_OF_RANGE, text)
+    )

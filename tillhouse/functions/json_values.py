@@ -2,7 +2,8 @@
 
 Spark's JSON functions stop after the first value and ignore what follows. A loader built on them
 would silently keep one record of a newline-delimited file, so every function here first makes
-sure that the text is exactly one value.
+sure that the text is exactly one value. They also pass every fraction through a double, so such
+numbers are wrapped in strings before the parse and unwrapped after it.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# JSON's names for the types that Spark finds in a variant. All others are numbers.
-JSON_TYPES = {
-    "STRING": "string",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
+# JSON's types by the first character of a value whose strings have been emptied and decoded.
+JSON_TYPES = {"": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
+# Two of the code points that Unicode reserves for a program's internal use.
+_MARK = "﷐﷯"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE\d])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Each match starts where the last one ended and steps over whole strings.
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
 
 
 def is_single_value(text: Column) -> Column:
@@ -44,13 +48,18 @@ def _whole_document(text: Column) -> Column:
 
 
 def object_fields(text: Column, keys: Iterable[str]) -> Column:
-    """A struct with the text of each top-level key, from one pass over the document.
+    """A struct with the text of each top-level key, from one parse of the document.
 
-    Strings are decoded and other values come as JSON text, fractions with double precision.
+    Strings are decoded. Other values come as JSON text, with every number as it was written.
     A missing key, JSON null and a document that is no object all give null.
     """
     schema = StructType([StructField(key, StringType()) for key in keys])
-    return F.from_json(_whole_document(text), schema, STRICT)
+    parsed = F.from_json(_wrap_fractions(_whole_document(text)), schema, STRICT)
+
+    def unwrapped(fields: Column) -> Column:
+        return F.struct(*(_unwrap_fractions(fields[key]).alias(key) for key in schema.names))
+
+    return F.transform(F.array(parsed), unwrapped)[0]
 
 
 def object_keys(text: Column) -> Column:
@@ -59,34 +68,48 @@ def object_keys(text: Column) -> Column:
 
 
 def object_members(text: Column) -> Column:
-    """A JSON object as a map from key to variant, or null for any other text."""
-    return F.from_json(_whole_document(text), "map<string,variant>", STRICT)
+    """A JSON object as a map from key to what ``json_type`` needs, or null for any other text."""
+    return F.from_json(_empty_strings(_whole_document(text)), "map<string,string>", STRICT)
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'object' or 'array' for a variant."""
+def json_type(member: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'object' or 'array'."""
     names = F.create_map(*(F.lit(part) for pair in JSON_TYPES.items() for part in pair))
-    outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, outer_type), F.lit("number"))
+    otherwise = F.when(member.isNull(), "null").otherwise("number")
+    return F.coalesce(F.try_element_at(names, F.substring(member, 1, 1)), otherwise)
 
 
 def split_records(text: Column) -> Column:
     """The records in ``text``, each as JSON text: an array's elements, or the one object.
 
-    Any other text, such as a bare value, a truncated array or two values in a row, gives null.
+    Numbers, Unicode escapes and repeated keys stay as written. Any other text, such as a bare
+    value, a truncated array or two values in a row, gives null.
     """
-    as_array = (
-        F.when(~is_single_value(text), None)
-        .when(text.rlike(r"\A\s*\["), text)
-        .when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]")))
+    array = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    # The parser would decode these escapes, and half a surrogate pair does not survive that.
+    escape, stand_in = F.lit(r"\u"), F.lit(rf"\b{_MARK}")
+    guarded = F.replace(_wrap_fractions(array), escape, stand_in)
+
+    def written(element: Column, emptied: Column) -> Column:
+        quoted = F.when(emptied == "", F.to_json(element.cast("variant"))).otherwise(element)
+        return F.coalesce(_unwrap_fractions(F.replace(quoted, stand_in, escape)), F.lit("null"))
+
+    parses = (F.from_json(each, "array<string>") for each in (guarded, _empty_strings(array)))
+    return F.when(text.rlike(r"\A\s*[\[{]") & is_single_value(text), F.zip_with(*parses, written))
+
+
+def _wrap_fractions(text: Column) -> Column:
+    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_MARK}$2"')
+
+
+def _unwrap_fractions(value: Column) -> Column:
+    return (
+        F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+        .when(value.contains(_MARK), F.regexp_replace(value, f'"{_MARK}({_NUMBER})"', "$1"))
+        .otherwise(value)
     )
-    # Variants keep every digit of a number but refuse an object that repeats a key. The plain
-    # parser takes over for those; it strips the quotes of bare strings, which are put back.
-    exact = F.transform(F.from_json(as_array, "array<variant>", STRICT), lambda v: F.to_json(v))
-    plain = F.transform(F.from_json(as_array, "array<string>", STRICT), _quote_unless_json)
-    return F.coalesce(exact, plain)
 
 
-def _quote_unless_json(element: Column) -> Column:
-    quoted = F.to_json(element.cast("variant"))
-    return F.coalesce(F.when(is_single_value(element), element), quoted, F.lit("null"))
+def _empty_strings(text: Column) -> Column:
+    """Keys stay. Once parsed, only a string value is then empty text."""
+    return F.regexp_replace(text, _UP_TO_STRING_VALUE, '$1""')
