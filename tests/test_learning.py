@@ -21,8 +21,10 @@ from tests.helpers import (
 )
 from tillhouse.cli import QUERIES
 from tillhouse.learning import classifier
+from tillhouse.models.feeds import ORDERS
 from tillhouse.queries import predictions
 from tillhouse.queries.definitions import sql_definition
+from tillhouse.queries.relations import open_source
 
 # The SQL definition of the facts in each result: all its columns but the last.
 FACTS = {
@@ -102,6 +104,38 @@ def test_segments_are_tight_and_stable(held_out):
     assert (distances.idxmin(axis=1) == buyers.segment).mean() >= 0.95
 
 
+@pytest.mark.parametrize(
+    "cents",
+    [[*range(10_000, 10_150), *range(500_000, 500_050)], [100] * 3, [100, 100, 200], [1, 2, 3]],
+    ids=["two tight groups", "one point", "two points", "three points"],
+)
+def test_every_buyer_gets_one_of_as_many_segments_as_possible(spark, tmp_path, cents):
+    sent = [order(f"o{n}", f"c{n}", each / 100, "placed", "05-01") for n, each in enumerate(cents)]
+    source = write_extract(tmp_path, orders=load("05-01", *sent))
+    labels = [label for (label,) in rows(QUERIES["customer_segments"](spark, source), "segment")]
+    assert len(labels) == len(cents)
+    assert set(labels) == set(range(min(len(set(cents)), 4)))
+
+
+def test_a_forecast_learns_from_old_history_but_not_from_stray_dates(spark, tmp_path):
+    days = (f"{at('01-05') + timedelta(days=number):%m-%d}" for number in range(28))
+    sent = [row for day in days for row in load(day, *[order(day, "c", 10, "placed", day)] * 5)]
+    strays = ({"amount": 9000, "order_time": f"{year}-01-01"} for year in range(1970, 2000))
+    source = write_extract(tmp_path, orders=sent + load("01-05", *strays))
+    forecast = predictions.forecast_daily_revenue(spark, source)
+    assert rows(forecast, "forecast_revenue") == [(50,)] * 14
+
+
+def test_later_outcomes_change_no_chance_of_cancellation(spark, awkward, on_awkward, tmp_path):
+    predicted = on_awkward["predict_cancellation"].result()
+    every_order = rows(open_source(spark, awkward).staged(ORDERS), "order_id")
+    cancelled = [order(key, "c", 1, "cancelled", "06-30") for (key,) in set(every_order)]
+    landing = awkward_landing(seed=1)["orders"] + load("07-30", *cancelled)
+    again = predictions.predict_cancellation(spark, write_extract(tmp_path, orders=landing))
+    assert set(rows(again, "cancelled")) == {(True,)}
+    assert_same(*(each.select(["order_id", "probability"]) for each in (again, predicted)))
+
+
 @pytest.mark.parametrize("name", FACTS)
 def test_odd_rows_get_the_right_facts_and_a_usable_estimate(on_awkward, awkward, name):
     result = on_awkward[name].result()

@@ -16,11 +16,14 @@ from tillhouse.session import materialize
 SETTLING_DAYS = 7
 
 
-def predict(versions: DataFrame, as_of: date, model_path: str) -> DataFrame:
+def predict(
+    versions: DataFrame, as_of: date, model_path: str, settling_days: int = SETTLING_DAYS
+) -> DataFrame:
     """Score the orders first loaded as placed from ``as_of`` on, by their first version alone.
 
-    The model learns from the order satellite as it was before ``as_of``. ``cancelled`` is what has
-    happened since, and plays no part in the score.
+    The model learns from the order satellite as it was before ``as_of``, on the orders that were
+    ``settling_days`` old by then. ``cancelled`` is what has happened since, and plays no part in
+    the score.
     """
     first = F.min_by(F.struct("order_status", "order_amount", "payment_method"), "loaded_at")
     cancelled_at = F.min(F.when(F.col("order_status") == CANCELLED, F.col("loaded_at")))
@@ -37,7 +40,7 @@ def predict(versions: DataFrame, as_of: date, model_path: str) -> DataFrame:
         "placed-orders",
     )
 
-    settled = placed.where(F.col("placed_at") < wall_clock(as_of - timedelta(days=SETTLING_DAYS)))
+    settled = placed.where(F.col("placed_at") < wall_clock(as_of - timedelta(days=settling_days)))
     known_outcome = (F.col("cancelled_at") < wall_clock(as_of)).eqNullSafe(True)
     examples = settled.withColumn("cancelled", known_outcome)
     classifier.fit_unless_saved(examples, _features(), "cancelled", model_path)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total_or_zero
+from tillhouse.operators.keys import union_all
 
-# Days of history to learn from, and the age from which a day counts as complete.
-HISTORY_DAYS = 112
+# The age from which a day counts as complete.
 COMPLETE_AFTER_DAYS = 21
 
 # A day with less than this share of its rows in is too uncertain to base a forecast on.
@@ -34,8 +34,8 @@ def revenue_arrivals(orders: DataFrame) -> DataFrame:
 
 def nowcast_orders(arrivals: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     """For the ``days`` before ``as_of``, the ``order_arrivals`` so far and the total to expect."""
-    recent = _completed_days(arrivals, F.col("orders"), as_of).where(F.col("age").between(1, days))
-    return recent.select(
+    recent = _completed_days(arrivals, "orders", "orders", as_of, range(1, days + 1))
+    return recent.where(F.col("age").between(1, days)).select(
         "report_date",
         F.col("known").alias("known_orders"),
         F.col("completed").alias("estimated_orders"),
@@ -55,23 +55,24 @@ def with_final_orders(nowcast: DataFrame, arrivals: DataFrame) -> DataFrame:
 def forecast_revenue(arrivals: DataFrame, as_of: date, days: int = 14) -> DataFrame:
     """From ``revenue_arrivals``, the revenue to expect on each of the ``days`` from ``as_of``.
 
-    A forecast is the weekday's usual revenue times a linear trend. Both come from medians, so a
-    sale or an outage in the history does not bend them.
+    A forecast is the weekday's usual revenue times a linear trend. Both come from medians over all
+    history, so a sale or an outage does not bend them. A day weighs as much as its week has rows,
+    which leaves stray dates almost no say.
     """
-    series = _completed_days(arrivals, F.col("revenue"), as_of, days_ahead=days)
+    series = _completed_days(arrivals, "revenue", "rows", as_of, range(1 - days, 1))
     age, all_days = F.col("age"), Window.partitionBy()
     first_trading_age = F.max(F.when(F.col("known") != 0, age)).over(all_days)
     is_usable = age.between(1, first_trading_age) & (F.col("share") >= LEAST_USABLE_SHARE)
     seasonal = (
         series.withColumn("revenue", F.when(is_usable, F.col("completed")))
-        .withColumn("usual", F.median("revenue").over(Window.partitionBy(F.pmod(age, F.lit(7)))))
+        .withColumn("usual", _median("revenue").over(Window.partitionBy(F.pmod(age, F.lit(7)))))
         .withColumn("level", F.try_divide("revenue", "usual"))
         .withColumn("level_age", F.when(F.col("level").isNotNull(), age))
-        .withColumn("is_recent", age <= F.median("level_age").over(all_days))
+        .withColumn("is_recent", age <= _median("level_age").over(all_days))
     )
 
     def middle(column: str, recent: bool) -> Column:
-        return F.median(F.when(F.col("is_recent") == recent, F.col(column))).over(all_days)
+        return _median(F.when(F.col("is_recent") == recent, F.col(column))).over(all_days)
 
     level, level_age = middle("level", True), middle("level_age", True)
     growth = (level - middle("level", False)) / (middle("level_age", False) - level_age)
@@ -100,32 +101,44 @@ def _by_dates(rows: DataFrame) -> GroupedData:
     return rows.groupBy(F.col("order_date").alias("report_date"), load_date)
 
 
+def _median(value: Column | str) -> Column:
+    return F.percentile(value, 0.5, F.col("weight"))
+
+
 def _completed_days(
-    arrivals: DataFrame, value: Column, as_of: date, days_ahead: int = 0
+    arrivals: DataFrame, value: str, count: str, as_of: date, wanted_ages: range
 ) -> DataFrame:
     """One row per ``age`` in days, with that day's ``known`` and ``completed`` sum of ``value``.
 
-    ``share`` is how much of a complete day had arrived at the same age. Only what was loaded before
-    ``as_of`` counts, and stray dates fall outside the ``HISTORY_DAYS + days_ahead`` rows.
+    The rows are the ``wanted_ages`` and all days of the weeks that have arrivals; ``weight`` is the
+    week's sum of ``count``. Only what was loaded before ``as_of`` is read.
+
+    ``share`` is how much of a complete day had arrived at the same age. Days before the first load
+    do not shape it: their rows were migrated, and say nothing about the usual delay.
     """
     age = F.datediff(F.lit(as_of), "report_date")
     age_on_arrival = F.greatest(F.datediff("load_date", "report_date") + 1, F.lit(1))
-    nothing = F.when(F.lit(False), value)
-
-    def cell(at_age: Column, known: Column, arrived: Column) -> Column:
-        return F.struct(at_age.alias("age"), known.alias("known"), arrived.alias("arrived"))
-
-    cells = F.array(
-        cell(age, value, nothing),
-        cell(age_on_arrival, nothing, F.when(age > COMPLETE_AFTER_DAYS, value)),
+    loaded = arrivals.where(F.col("load_date") < as_of)
+    was_watched = F.col("report_date") >= loaded.agg(F.min("load_date")).scalar()
+    past = loaded.where(age >= 1)
+
+    week_start = age - F.pmod(age - 1, F.lit(7))
+    wanted = arrivals.sparkSession.range(wanted_ages.start, wanted_ages.stop, numPartitions=1)
+    cells = (
+        past.select(age.alias("age"), F.col(value).alias("known"), F.col(count).alias("count")),
+        past.where(was_watched & (age > COMPLETE_AFTER_DAYS)).select(
+            age_on_arrival.alias("age"), F.col(value).alias("arrived")
+        ),
+        past.select(F.explode(F.sequence(week_start, week_start + 6)).alias("age")),
+        wanted.selectExpr("int(id) AS age"),
     )
-    calendar = arrivals.sparkSession.range(1 - days_ahead, HISTORY_DAYS + 1, numPartitions=1)
+    week = Window.partitionBy(F.floor((F.col("age") - 1) / 7))
     by_age = (
-        arrivals.where((F.col("load_date") < as_of) & age.between(1, HISTORY_DAYS))
-        .select(F.inline(cells))
-        .unionByName(calendar.selectExpr("int(id) AS age"), allowMissingColumns=True)
+        union_all(cells, fill_missing=True)
         .groupBy("age")
-        .agg(F.coalesce(F.sum("known"), F.lit(0)).alias("known"), F.sum("arrived").alias("arrived"))
+        .agg(*(F.sum(name).alias(name) for name in ("known", "count", "arrived")))
+        .fillna(0, ["known", "count"])
+        .withColumn("weight", F.sum("count").over(week))
     )
     arrived = F.sum(F.col("arrived").cast("double"))
     share = F.try_divide(arrived.over(Window.orderBy("age")), arrived.over(Window.partitionBy()))

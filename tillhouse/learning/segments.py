@@ -13,9 +13,6 @@ from tillhouse.session import constant_rows, materialize, run_together
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
-# Buyers closer than this many standard deviations are fitted as one weighted point.
-CELL_WIDTH = 0.05
-
 # k-means can settle in a poor optimum, such as one centre on an outlier, so the best fit is kept.
 SEEDS = (1, 2, 3, 4)
 
@@ -23,8 +20,8 @@ SEEDS = (1, 2, 3, 4)
 def fit_segments(buyers: DataFrame, segments: int = 4) -> DataFrame:
     """One row per ``segment``: its ``centre``, and the ``mean`` and ``scale`` of the log measures.
 
-    The buyers are reduced to a fine grid first. The many passes of k-means then run on a table
-    whose size depends on the spread of the buyers, not on their number.
+    Buyers with equal measures are fitted as one weighted point. If there are fewer such points than
+    ``segments``, each is a segment of its own.
     """
     logs = [F.log1p(name) for name in MEASURES]
     count, mean, scale = buyers.agg(
@@ -56,14 +53,14 @@ def _point(mean: list[float], scale: list[float]) -> list[Column]:
 
 
 def _centres(buyers: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
-    cell = F.array(*(F.floor(value / CELL_WIDTH) for value in point)).alias("cell")
-    cells = buyers.groupBy(cell).agg(
-        F.array(*map(F.avg, point)).alias("point"), F.count("*").alias("buyers")
-    )
-    grid = materialize(cells, "buyer-grid").withColumn("features", array_to_vector("point"))
+    points = materialize(buyers.groupBy(F.array(*point).alias("point")).count(), "buyer-points")
+    if len(few := points.limit(segments + 1).collect()) <= segments:
+        return sorted(row.point for row in few)
+    weighted = points.withColumn("features", array_to_vector("point"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=50, tol=0.005).fit(grid)
+        search = KMeans(k=segments, seed=seed, initSteps=4, maxIter=50, tol=0.005)
+        return search.setWeightCol("count").fit(weighted)
 
     fits = run_together(buyers.sparkSession, {f"seed {seed}": partial(fit, seed) for seed in SEEDS})
     best = min(fits.values(), key=lambda model: model.summary.trainingCost)

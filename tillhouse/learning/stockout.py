@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,15 @@ HORIZON_DAYS = 28
 TRAINING_AGES = (28, 42, 56, 70, 84)
 
 
-def predict(history: DataFrame, as_of: date, model_path: str) -> DataFrame:
+def predict(
+    history: DataFrame, as_of: date, model_path: str, training_ages: Sequence[int] = TRAINING_AGES
+) -> DataFrame:
     """Each stocked product's chance of running out in the ``HORIZON_DAYS`` from ``as_of``.
 
     Only versions from before ``as_of`` are read.
     """
     known = history.where(F.col("valid_from") < wall_clock(as_of))
-    dates = [as_of - timedelta(days=age) for age in (0, *TRAINING_AGES)]
+    dates = [as_of - timedelta(days=age) for age in (0, *training_ages)]
     profiles = materialize(_profiles(known, dates), "product-profiles")
     examples = profiles.where(F.col("as_of") < as_of)
     classifier.fit_unless_saved(examples, _features(), "ran_out", model_path)
