@@ -128,6 +128,13 @@ def test_near_pairs_equal_a_comparison_of_everything(spark, monkeypatch):
     assert rows(found) == [pair for pair in distances if pair[2] <= 1]
 
 
+def test_a_long_run_of_one_character_is_matched_like_any_text(spark, settings):
+    settings(AS_ON_A_CLUSTER)
+    run = "a" * 10_000
+    found = near_match.one_edit_apart(frame(spark, text=[run, f"{run}a", f"b{run}b"]))
+    assert rows(found) == [(run, f"{run}a")]
+
+
 def test_rules_count_null_rows_and_offending_values(spark):
     table = frame(spark, code=["a", "a", "a", "B", "B", "c", "", None, None])
     tables = {"full": table, "empty": table.limit(0)}

@@ -17,19 +17,26 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
 
     Two such texts become equal when one loses a character, or both lose the one at the same
     position (Bocek, Hunt and Stiller, 2007). Joining on these deletions finds every pair and
-    compares next to no others.
+    compares next to no others. A deletion carries its text's id and not the text, and a run of
+    equal characters meets itself nowhere, so the joins are linear in the length of a text.
     """
     text, position = F.col("text"), F.col("position")
+    named = texts.select(F.unhex(F.md5(text)).alias("id"), text)
     without = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-    # Position 0 deletes nothing, and stands for the text itself.
-    variants = texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        F.xxhash64(without).alias("variant"), "position", "text"
-    )
-    matches = variants.toDF("variant", "at_a", "text_a").join(
-        variants.toDF("variant", "at_b", "text_b"), "variant"
+    deletions = (
+        named.where(text != "")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
+        .select(F.xxhash64(without).alias("variant"), "position", F.col("id").alias("a"))
     )
+    replaced = deletions.join(deletions.toDF("variant", "position", "b"), ["variant", "position"])
+    whole = named.select(F.xxhash64(text).alias("variant"), F.col("id").alias("b"))
+    inserted = deletions.drop("position").distinct().join(whole, "variant")
     return (
-        matches.where("(at_a = 0 AND at_b > 0) OR (at_a = at_b AND text_a < text_b)")
+        replaced.where("a < b")
+        .select("a", "b")
+        .union(inserted.select("a", "b"))
+        .join(named.toDF("a", "text_a"), "a")
+        .join(named.toDF("b", "text_b"), "b")
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
         .selectExpr("least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b")
         .distinct()
