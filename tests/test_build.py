@@ -10,8 +10,8 @@ from tillhouse.functions.hashing import with_hex_hashes
 from tillhouse.models.marts import daily_revenue
 from tillhouse.models.rules import RULES
 from tillhouse.operators.increments import Lookback
-from tillhouse.plans.build import LAYERS, MartRefresh, build, run_daily
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.build import MartRefresh, build, run_daily
+from tillhouse.plans.warehouse import LAYERS, Warehouse
 from tillhouse.queries.definitions import sql_definition
 
 
@@ -137,6 +137,6 @@ def test_a_stopped_daily_run_can_be_repeated(spark, warehouse, tmp_path, stopped
     exact = MartRefresh(Lookback(whole_days=False))
     with stopped_before("dim_customer"):
         run_daily(warehouse, root, at("05-05"), exact)
-    assert run_daily(warehouse, root, at("05-05"), exact).failed_rules() == []
+    assert run_daily(warehouse, root, at("05-05"), exact).problems() == []
     mart = warehouse.read("mart_daily_revenue")
     assert rows(mart, "total_orders", "daily_revenue") == [(1, 1), (2, 15)]

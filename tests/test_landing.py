@@ -14,6 +14,7 @@ from tillhouse.models.staging import stage, staged_loads
 from tillhouse.plans.export import export_feeds, exported_days
 from tillhouse.plans.landing import import_landing, land_files
 from tillhouse.queries.relations import open_source
+from tillhouse.session import materialize
 from tillhouse.sources.batch_files import WHOLE_FILES, BatchStore
 
 DAY = "orders/2026/04/30"
@@ -75,6 +76,29 @@ def test_each_file_lands_once_and_a_failed_file_can_be_repaired(warehouse, root)
     assert records(warehouse, "05-05") == [(f"{DAY}/cut.json", "3", '{"order_id":3}')]
 
 
+def test_files_with_hidden_names_land_and_nothing_stays_pending(spark, warehouse, tmp_path):
+    names = [f"{DAY}/.b.json", f"{DAY}/_a.json", f"{DAY}/_deep/c.json", "orders/undated.json"]
+    root = write_files(tmp_path / "in", dict.fromkeys(names, "{}"))
+    land_files(warehouse, root, at("05-03"))
+    assert records(warehouse, "05-03") == [(name, None, "{}") for name in names]
+    arrivals = audits.file_arrivals(BatchStore(spark, root), warehouse.landed, [ORDERS])
+    assert rows(arrivals, "files", "pending_files") == [(2, 0)]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 5, 64])
+def test_only_listed_files_are_opened_and_tasks_share_their_lines(
+    spark, tmp_path, monkeypatch, capsys, split_bytes
+):
+    monkeypatch.setattr("tillhouse.sources.batch_files.BYTES_PER_SPLIT", split_bytes)
+    lines = ["é" * length for length in range(12)]
+    texts = {f"{DAY}/large.json": "\ufeff" + "\r\n".join(lines), f"{DAY}/loaded.json": "{}"}
+    store = BatchStore(spark, write_files(tmp_path, texts))
+    read = store.read(materialize(store.list_files(["orders"]).where("size > 2"), "pending"))
+    assert rows(read, "text") == [(line,) for line in lines]
+    read.explain()
+    assert "text#" not in capsys.readouterr().out.rsplit("Exchange", 1)[1]
+
+
 @pytest.mark.parametrize("table", ["rejected_lines", "orders_raw", "file_log"])
 def test_a_stop_at_any_point_loses_and_doubles_nothing(warehouse, root, stopped_before, table):
     with stopped_before(table):

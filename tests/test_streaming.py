@@ -48,13 +48,15 @@ def test_files_land_once_at_their_own_time(warehouse, tmp_path, stopped_before):
     with stopped_before("orders_raw"):
         # The cut line is made up for the test.
         arrive("orders/2026/05/01/a.json", "[1, 2]\n[3", "05-01 08:00")
-    arrive("orders/2026/01/01/much-older.json", "{}", "01-01")
+    arrive("orders/2026/01/01/_much-older.json", "{}", "01-01")
     arrive("orders/2026/05/01/a.json", "[4]", "06-01")
+    arrive("orders/2026/05/01/.b.json", "[5]", "06-02")
 
     assert rows(warehouse.landed(ORDERS), "load_ts", "raw_data") == [
         (at("01-01"), "{}"),
         (at("05-01 08:00"), "1"),
         (at("05-01 08:00"), "2"),
+        (at("06-02"), "5"),
     ]
     assert rows(warehouse.read("rejected_lines"), "line_text") == [("[3",)]
 
@@ -94,9 +96,12 @@ def test_a_day_is_closed_once_with_its_final_figures(spark, warehouse, awkward,
     deliver(warehouse, ORDERS, load("01-01", far_future))
     run_with_a_stop(revenue.start_closed_days, ORDERS, "closed_days")
 
-    days = rows(marts.daily_revenue(open_source(spark, awkward).staged(ORDERS).where(ON_TIME)))
-    watermark = days[-1][-1] - timedelta(hours=72)
-    assert rows(warehouse.read("closed_days")) == [d for d in days if d[0] < watermark.date()]
+    staged = open_source(spark, awkward).staged(ORDERS)
+    days = rows(marts.daily_revenue(staged.where(ON_TIME)))
+    first_open_day = (max(rows(staged, "loaded_at"))[0] - timedelta(hours=48)).date()
+    assert rows(warehouse.read("closed_days")) == [d for d in days if d[0] < first_open_day]
+    late = staged.drop(*HASHES[ORDERS]).where(f"({ON_TIME}) IS NOT TRUE")
+    assert_same(warehouse.read("uncounted_orders"), late)
 
 
 def placed(order_id, customer_id="c", status="placed"):
@@ -109,6 +114,37 @@ def run_batches(warehouse, start, *batches):
         start(warehouse).awaitTermination()
 
 
+def test_an_order_dated_ahead_counts_on_its_own_day(warehouse):
+    run_batches(
+        warehouse,
+        revenue.start_closed_days,
+        load("05-01", order("ahead", "c", 100, "placed", "05-03 12:00")),
+        load("05-03", order("usual", "c", 1, "placed", "05-03")) + load("05-06", placed("late")),
+        load("05-04", order("out of turn", "c", 7, "placed", "05-03")),
+    )
+    closed = rows(warehouse.read("closed_days"), "report_date", "total_orders", "daily_revenue")
+    assert closed == [(at("05-03").date(), 2, 101)]
+    assert rows(warehouse.read("uncounted_orders"), "order_id") == [("late",), ("out of turn",)]
+
+
+def test_a_stream_repairs_the_keys_of_a_backdated_load(warehouse):
+    shipped = load("05-05", placed("a", status="shipped"))
+    run_batches(warehouse, history.start_order_vault, shipped, load("05-01", placed("a")))
+    assert rows(warehouse.read("hub_order"), "loaded_at") == [(at("05-01"),)]
+    assert rows(warehouse.read("sat_order_details"), "order_status") == [("placed",), ("shipped",)]
+
+
+def test_a_running_stream_removes_its_own_old_copies(warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.runner.KEPT_VERSIONS", 1)
+    job = orders.start_stall_alerts(warehouse, every="0 seconds")
+    for day in ("05-01", "05-02", "05-03"):
+        deliver(warehouse, ORDERS, load(day, placed(day)))
+        job.processAllAvailable()
+    job.stop()
+    table = warehouse.open_rows_table("stalled_orders")
+    assert (table.open_rows().count(), table.unused_folders()) == (3, [])
+
+
 def test_redeliveries_are_dropped_until_a_long_silence(warehouse):
     run_batches(
         warehouse,

@@ -95,6 +95,29 @@ def test_compaction_keeps_rows_and_properties_and_rewrites_nothing_twice(spark,
     assert writes == {"commit=00000003", "commit=00000006"}
 
 
+def test_a_run_expires_only_what_it_wrote_itself(spark, tmp_path, stopped_before):
+    Table(spark, str(tmp_path / "numbers")).replace(spark.range(1))
+    table = Table(spark, str(tmp_path / "numbers"))
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    with stopped_before("numbers"):
+        table.replace(spark.range(5))
+
+    table.expire(keep_versions=2)
+    assert ids(table.read(version=3)) == [0, 1, 2]
+    table.expire()
+    assert [Path(folder).name for folder in table.unused_folders()] == ["commit=00000001"]
+    assert ids(table.read()) == [0, 1, 2, 3]
+
+
+def test_a_lost_file_is_noticed(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(4, numPartitions=2))
+    assert table.is_intact()
+    next(tmp_path.glob("*/part-*")).unlink()
+    assert not table.is_intact()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     copy = materialize(spark.range(3), "numbers")
     assert ids(copy) == [0, 1, 2]

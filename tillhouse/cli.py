@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.audits.landing import file_arrivals
 from tillhouse.models.feeds import CUSTOMERS, FEED_BY_NAME, FEEDS, ORDERS, Feed
+from tillhouse.models.rules import RULES
 from tillhouse.models.vault import SAT_CUSTOMER, SAT_ORDER
-from tillhouse.operators.increments import LOOKBACK_HOURS, Lookback
-from tillhouse.plans.build import LAYERS, BuildReport, MartRefresh, build, run_daily
+from tillhouse.operators.increments import Lookback
+from tillhouse.plans.build import BuildFailed, BuildReport, MartRefresh, build, run_daily
 from tillhouse.plans.export import export_feeds
+from tillhouse.plans.inspection import check_warehouse, describe_warehouse
 from tillhouse.plans.inventory import land_and_snapshot
 from tillhouse.plans.landing import import_landing, land_files
+from tillhouse.plans.maintenance import tidy, unused_folders
 from tillhouse.plans.optional import OPTIONAL_TABLES
+from tillhouse.plans.retraction import StreamsInTheWay, retract
 from tillhouse.plans.vault import backfill_satellite
-from tillhouse.plans.warehouse import Warehouse, landing_extract
+from tillhouse.plans.warehouse import LAYER_OF, LAYERS, RELATIONS, Warehouse, landing_extract
 from tillhouse.queries import (
     audits,
     customers,
@@ -42,6 +46,7 @@ from tillhouse.streaming import orders as order_streams
 
 # Exit codes. 2 is what argparse gives for a wrong command line.
 DONE, STEP_FAILED, CHECK_FAILED = 0, 1, 3
+EXPECTED_ERRORS = (StepsFailed, MissingTable, StreamsInTheWay, FileNotFoundError, AnalysisException)
 
 STREAMS = {
     "order-vault": history.start_order_vault,
@@ -70,7 +75,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     warehouse = Warehouse(spark or build_session(settings=settings), options.warehouse)
     try:
         return options.run(warehouse, options) or DONE
-    except (StepsFailed, MissingTable, FileNotFoundError, AnalysisException) as error:
+    except EXPECTED_ERRORS as error:
+        if isinstance(error, BuildFailed):
+            _report(error.report)
         print(error, file=sys.stderr)
         return STEP_FAILED
 
@@ -101,9 +108,32 @@ def _snapshot(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Build all layers, or the chosen ones, and run their rules."""
-    layers = options.layer or list(LAYERS)
-    return _report(build(warehouse, None, layers, _refresh(options), options.run_id))
+    """Bring all layers, or the chosen ones, up to date and run their rules."""
+    relations = [name for layer in options.layer or LAYERS for name in LAYERS[layer]]
+    return _report(build(warehouse, None, relations, _refresh(options), options.run_id))
+
+
+def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Make only the named relations anew, from their inputs as they stand."""
+    return _report(build(warehouse, relations=options.relation, rebuild=True))
+
+
+def _retract(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Back deliveries out of the landing tables and of all that is built on them."""
+    return _report(retract(warehouse, warehouse.spark.read.parquet(options.deliveries)))
+
+
+def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Run and store all column tests on the warehouse as it stands."""
+    results = check_warehouse(warehouse)
+    results.orderBy(*results.columns).show(len(RULES), truncate=False)
+    return DONE if results.where("status != 'pass'").isEmpty() else CHECK_FAILED
+
+
+def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Store and show every column's type, size, nulls, distinct values and tests."""
+    catalog = describe_warehouse(warehouse)
+    catalog.orderBy("relation", "column_name").show(catalog.count(), truncate=False)
 
 
 def _daily(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -128,8 +158,14 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Merge the small writes of frequent runs. No other job may be running."""
-    warehouse.compact()
+    """Merge the small files of frequent runs. No other job may be running."""
+    tidy(warehouse).show(len(LAYER_OF), truncate=False)
+
+
+def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the folders of superseded versions and stopped writes, for a retention job."""
+    for folder in unused_folders(warehouse, options.keep_versions):
+        print(folder)
 
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -177,18 +213,23 @@ def _feeds(options: argparse.Namespace) -> Sequence[Feed]:
 
 
 def _refresh(options: argparse.Namespace) -> MartRefresh:
-    if options.full_rebuild:
-        return MartRefresh(None, None)
+    if options.lookback_hours is None:
+        if options.exact_cutoff or options.incremental_inventory:
+            raise SystemExit("--exact-cutoff and --incremental-inventory need --lookback-hours.")
+        return MartRefresh()
     lookback = Lookback(options.lookback_hours, whole_days=not options.exact_cutoff)
     return MartRefresh(lookback, lookback if options.incremental_inventory else None)
 
 
 def _report(report: BuildReport) -> int:
-    failed = report.failed_rules()
-    for rule in failed:
-        print(f"FAIL {rule.relation}.{rule.column_name} {rule.check_name}: {rule.failures}")
-    print(f"Built {len(report.relations)} relations; {len(failed)} rules failed.")
-    return CHECK_FAILED if failed else DONE
+    for relation, loaded_at, rows in report.out_of_turn_loads().toLocalIterator():
+        print(f"REPAIRED {relation}: {rows} rows came out of turn under {loaded_at}")
+    problems = report.problems()
+    for entry in problems:
+        print(f"{entry.status.upper()} {entry.relation} {entry.step}: {entry.message}")
+    built = report.entries.where("status = 'success'").count()
+    print(f"Built {built} relations, with {len(problems)} errors and failed rules.")
+    return CHECK_FAILED if problems else DONE
 
 
 ARGUMENTS = {
@@ -197,6 +238,8 @@ ARGUMENTS = {
     "extract": {"help": "folder with <dataset>_raw.parquet"},
     "job": {"choices": STREAMS},
     "table": {"choices": OPTIONAL_TABLES, "nargs": "+"},
+    "relation": {"choices": RELATIONS, "nargs": "+"},
+    "deliveries": {"help": "Parquet with dataset, file_name and load_ts"},
     "satellite": {"choices": SATELLITES},
     "load_dates": {"type": date.fromisoformat, "nargs": 2, "help": "the first and the last"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
@@ -209,16 +252,16 @@ ARGUMENTS = {
     "--whole-files": {"action": "store_true", "help": "read each file as one JSON document"},
     "--layer": {"choices": LAYERS, "action": "append", "help": "default: all"},
     "--run-id": {"help": "give a repeated run the same id, and finished marts are left alone"},
-    "--lookback-hours": {"type": int, "default": LOOKBACK_HOURS, "help": "default: %(default)s"},
+    "--lookback-hours": {"type": int, "help": "refresh the marts by a look-back, such as 48"},
     "--exact-cutoff": {"action": "store_true", "help": "do not widen the look-back to midnight"},
     "--incremental-inventory": {"action": "store_true", "help": "look back on inventory too"},
-    "--full-rebuild": {"action": "store_true", "help": "rebuild the marts from all rows"},
+    "--keep-versions": {"type": int, "default": 1, "help": "default: %(default)s"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--as-of": {"type": date.fromisoformat, "help": "the date of a score or prediction"},
     "--output": {"help": "write the result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "rows to show without --output"},
 }
-REFRESH = ("--lookback-hours", "--exact-cutoff", "--incremental-inventory", "--full-rebuild")
+REFRESH = ("--lookback-hours", "--exact-cutoff", "--incremental-inventory")
 
 COMMANDS = {
     "arrivals": (_arrivals, "files", "--dataset", "--date"),
@@ -227,9 +270,14 @@ COMMANDS = {
     "snapshot": (_snapshot, "files", "--run-time"),
     "build": (_build, "--layer", "--run-id", *REFRESH),
     "daily": (_daily, "files", "--run-time", "--days", *REFRESH),
+    "rebuild": (_rebuild, "relation"),
+    "retract": (_retract, "deliveries"),
+    "check": (_check,),
+    "catalog": (_catalog,),
     "maintain": (_maintain, "table"),
     "backfill": (_backfill, "satellite", "load_dates"),
     "compact": (_compact,),
+    "unused": (_unused, "--keep-versions"),
     "export": (_export, "files", "--dataset"),
     "watch": (_watch, "files", "--every"),
     "stream": (_stream, "job", "--every"),

@@ -10,7 +10,7 @@ on. It also gives each day's latest event time, the mark from which the next cut
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,8 @@ from tillhouse.functions.amounts import rounded_ratio, total, total_or_zero, tot
 from tillhouse.functions.times import utc_wall_clock
 from tillhouse.models.inventory import stock_value
 from tillhouse.models.orders import is_delivered
-from tillhouse.operators.keys import union_all
+from tillhouse.operators.daily import is_one_of, months_of
+from tillhouse.operators.keys import possibly_among, union_all
 
 
 def daily_revenue(orders: DataFrame, since: Column | None = None) -> DataFrame:
@@ -155,14 +156,47 @@ def _customer_days(orders: DataFrame, since: Column | None, *measures: Column) -
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored mart: its table, its aggregation, its ``mark`` column and what it ``reads``."""
+    """A stored mart: its table, its aggregation, its ``mark`` column and what it ``reads``.
+
+    In one that ``follows_customers``, a day's figure depends on when each buyer ordered before.
+    """
 
     name: str
     aggregate: Callable[[DataFrame, Column | None], DataFrame]
     mark: str
     reads: tuple[str, ...]
+    follows_customers: bool = False
+
+    def affected_dates(self, orders: DataFrame, changed: DataFrame) -> DataFrame:
+        """Each ``order_date`` whose figures the ``changed`` rows, new or gone, can alter."""
+        if not self.follows_customers:
+            return changed.select("order_date").distinct()
+        day, histories = ["customer_id", "order_date"], possibly_among(orders, changed, _CUSTOMER)
+        marked = union_all(
+            rows.select(*day, F.lit(rows is changed).alias("changed"))
+            for rows in (histories, changed)
+        )
+        in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("order_date"))
+        return (
+            marked.groupBy(*day)
+            .agg(F.max("changed").alias("changed"))
+            .withColumn("follows_a_change", F.lag("changed").over(in_order))
+            .where("changed OR follows_a_change")
+            .select("order_date")
+            .distinct()
+        )
+
+    def on_dates(self, orders: DataFrame, dates: Collection[str | None]) -> DataFrame:
+        """What a full build gives for ``dates``, from only the orders that bear on them."""
+        rows = orders.where(is_one_of("order_date", dates))
+        if "order_month" in orders.columns:
+            rows = rows.where(is_one_of("order_month", months_of(dates)))
+        if self.follows_customers:
+            rows = possibly_among(orders, rows, _CUSTOMER)
+        return self.aggregate(rows, None).where(is_one_of("report_date", dates))
 
 
+_CUSTOMER = ["customer_id"]
 _WHEN = ("order_timestamp", "order_date")
 
 DAILY_REVENUE = Mart(
@@ -182,12 +216,14 @@ REPEAT_SHARE = Mart(
     repeat_purchase_share,
     mark="last_processed_at",
     reads=(*_WHEN, "customer_id", "order_id", "order_amount", "order_hashdiff", "loaded_at"),
+    follows_customers=True,
 )
 REPURCHASE_CYCLE = Mart(
     "kpi_repurchase_cycle",
     repurchase_cycle,
     mark="last_processed_at",
     reads=(*_WHEN, "customer_id"),
+    follows_customers=True,
 )
 INVENTORY_MART = Mart(
     "mart_inventory_turnover",

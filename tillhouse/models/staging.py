@@ -51,8 +51,8 @@ def stage(landed: DataFrame, feed: Feed, *kept: str) -> DataFrame:
 
 
 def load_times(landed: DataFrame) -> DataFrame:
-    """The ``loaded_at`` of every row, without parsing a document."""
-    return landed.selectExpr("load_ts AS loaded_at")
+    """The ``source_file_name`` and ``loaded_at`` of every row, without parsing a document."""
+    return landed.selectExpr("file_name AS source_file_name", "load_ts AS loaded_at")
 
 
 def staged_loads(landed: DataFrame, feed: Feed) -> Loads:
@@ -60,9 +60,14 @@ def staged_loads(landed: DataFrame, feed: Feed) -> Loads:
     return Loads(stage(landed, feed), load_times(landed))
 
 
+def as_view(staged: DataFrame, feed: Feed) -> DataFrame:
+    """The columns that readers see. Only vault feeds show their file name."""
+    return staged.drop("source_file_name" if feed is INVENTORY else "order_month")
+
+
 def publish_view(staged: DataFrame, feed: Feed) -> DataFrame:
-    """Register staged rows as the view ``stg_<feed>``. Only vault feeds show their file name."""
-    view = staged.drop("source_file_name") if feed is INVENTORY else staged
+    """Register staged rows as the view ``stg_<feed>``."""
+    view = as_view(staged, feed)
     view.createOrReplaceTempView(feed.staging_table)
     return view
 

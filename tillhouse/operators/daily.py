@@ -6,7 +6,8 @@ over it needs no key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,16 +19,27 @@ def each_day(first: Column, last: Column) -> Column:
     return F.explode(F.transform(days, lambda day: F.date_from_unix_date(day)))
 
 
+def is_one_of(column: str, dates: Collection[str | None]) -> Column:
+    """Membership that is never null, and in which None stands for the null date."""
+    value = F.col(column)
+    is_listed = value.isNotNull() & value.isin([day for day in dates if day])
+    return is_listed | value.isNull() if None in dates else is_listed
+
+
+def months_of(dates: Collection[str | None]) -> set[str | None]:
+    return {day and f"{day[:-2]}01" for day in dates}
+
+
 def days_in_order(day: str, *within: Column | str) -> WindowSpec:
     """A window over a daily series whose ``rangeBetween`` counts calendar days."""
     return Window.partitionBy(*within).orderBy(F.unix_date(F.col(day)))
 
 
-def load_calendar(load_times: DataFrame) -> DataFrame:
-    """Every ``report_date`` from the first to the last date of ``loaded_at``."""
-    span = load_times.agg(
-        F.to_date(F.min("loaded_at")).alias("first"), F.to_date(F.max("loaded_at")).alias("last")
-    )
+def load_calendar(load_times: DataFrame, including: date | None = None) -> DataFrame:
+    """Every ``report_date`` from the first to the last date of ``loaded_at`` and ``including``."""
+    first, last = (F.to_date(end("loaded_at")) for end in (F.min, F.max))
+    day = F.lit(including).cast("date")
+    span = load_times.agg(F.least(first, day).alias("first"), F.greatest(last, day).alias("last"))
     return span.select(each_day(F.col("first"), F.col("last")).alias("report_date"))
 
 

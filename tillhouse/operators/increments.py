@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 from typing import NotRequired, TypedDict
 
@@ -12,16 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from tillhouse.functions.times import hours, utc_instant, utc_wall_clock, wall_clock
+from tillhouse.operators.keys import possibly_among, union_all, without_keys
+from tillhouse.session import materialize
 from tillhouse.sources.tables import Table
 
 LOOKBACK_HOURS = 48
 
+# One file in one load.
+DELIVERY = ["source_file_name", "loaded_at"]
+
+
+class LostRows(RuntimeError):
+    """A source has fewer rows than have been processed, and no retraction explains it."""
+
 
 class Progress(TypedDict):
     """How much of its source a table has absorbed. It is stored with the table's rows."""
 
     loaded_through: str | None
     rows: int
+    retractions: NotRequired[int]
     source_versions: NotRequired[dict[str, int]]
 
 
@@ -29,40 +39,89 @@ class Progress(TypedDict):
 class Increment:
     """The rows that a run must process, and the progress to store with its result.
 
-    ``overlaps`` says that the rows may include some that an earlier run has processed.
+    Normally these are new loads, which follow all earlier ones. If rows came out of turn or were
+    retracted, the increment ``overlaps`` what has been processed and ``rows`` is the whole source.
+    Where it is known, ``added`` and ``removed`` then say what is different.
     """
 
     rows: DataFrame
     progress: Progress
     overlaps: bool
+    added: DataFrame | None = None
+    removed: DataFrame | None = None
+    follows: str | None = None
+
+    def changed(self) -> DataFrame | None:
+        """The rows that are new or gone; None if that is not known."""
+        if not self.overlaps:
+            return self.rows
+        return self.added if self.removed is None else self.added.unionByName(self.removed)
+
+    def out_of_turn(self) -> DataFrame | None:
+        """The loads that gained ``rows`` although they or a later one had been processed."""
+        if self.added is None or self.follows is None:
+            return None
+        late = self.added.where(F.col("loaded_at") <= wall_clock(self.follows))
+        return late.groupBy("loaded_at").agg(F.count("*").alias("rows"))
+
+    def repair(self, table: Table, key: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``derive`` gives for the whole source, computed for the changed keys alone."""
+        changed = self.changed()
+        if changed is None:
+            return derive(self.rows)
+        return derive_again(table.read(), self.rows, changed, key, derive)
+
+
+def derive_again(
+    stored: DataFrame,
+    source: DataFrame,
+    changed: DataFrame,
+    key: str,
+    derive: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``stored``, with the keys of the ``changed`` rows derived anew from all their source rows.
+
+    A row in the middle of a history can turn later rows into versions, or out of them.
+    """
+    keys = materialize(changed.select(key).distinct(), "changed-keys")
+    derived = derive(possibly_among(source, keys, [key])).join(keys, key, "left_semi")
+    return without_keys(stored, keys, [key]).unionByName(derived)
 
 
 class Loads:
     """A growing set of rows, each stamped with ``loaded_at``.
 
     ``load_times`` has the same stamps and can be given where it is cheaper to scan than ``rows``.
+    ``retractions`` counts how often rows have been taken out on purpose.
     """
 
-    def __init__(self, rows: DataFrame, load_times: DataFrame | None = None):
+    def __init__(self, rows: DataFrame, load_times: DataFrame | None = None, retractions: int = 0):
         self.rows = rows
         self.load_times = rows if load_times is None else load_times
+        self.retractions = retractions
         self._counts: dict[str | None, Row] = {}
         self._counting = Lock()
 
     def before(self, time: Column) -> Loads:
         """The loads as they were just before ``time``."""
         earlier = F.col("loaded_at") < time
-        return Loads(self.rows.where(earlier), self.load_times.where(earlier))
+        return Loads(self.rows.where(earlier), self.load_times.where(earlier), self.retractions)
 
     def latest_time(self) -> Column:
         """The greatest ``loaded_at``, as a scalar subquery."""
         return self.load_times.agg(F.max("loaded_at")).scalar()
 
+    def pending_for(self, table: Table, rebuild: bool = False) -> Increment | None:
+        """What ``table`` has not absorbed yet. For a ``rebuild`` that is everything."""
+        if rebuild:
+            return replace(self.since(None), overlaps=True)
+        return self.since(table.properties.get("progress"))
+
     def since(self, done: Progress | None) -> Increment | None:
-        """What has been added since ``done``, or None if nothing has.
+        """What has changed since ``done``, or None if nothing has.
 
         Normally that is the loads with a later stamp, and the filter reaches the scan. If rows have
-        appeared under an old stamp, the increment is everything, so that none is skipped.
+        come or gone under an old stamp, the increment is everything, so that none is missed.
         """
         mark = done and done["loaded_through"]
         is_new = F.col("loaded_at") > wall_clock(mark) if mark else F.lit(True)
@@ -72,11 +131,14 @@ class Loads:
                 counts = F.max("loaded_at").cast("string"), F.count("*"), F.count_if(is_new)
                 self._counts[mark] = self.load_times.agg(*counts).first()
         latest, rows, new_rows = self._counts[mark]
-        progress = Progress(loaded_through=latest, rows=rows)
-        if done and rows - new_rows != done["rows"]:
-            return Increment(self.rows, progress, overlaps=True)
-        if done and not new_rows:
-            return None
+        progress = Progress(loaded_through=latest, rows=rows, retractions=self.retractions)
+        if done:
+            if done.get("retractions", 0) != self.retractions or rows - new_rows > done["rows"]:
+                return Increment(self.rows, progress, overlaps=True, follows=mark)
+            if rows - new_rows < done["rows"]:
+                raise LostRows(f"{done['rows']} rows were loaded by {mark}, and some are gone.")
+            if not new_rows:
+                return None
         return Increment(self.rows.where(is_new), progress, overlaps=False)
 
 
@@ -85,28 +147,60 @@ class TableLoads(Loads):
 
     def __init__(self, table: Table, as_loads: Callable[[DataFrame], Loads] = Loads):
         self._table, self._version, self._as_loads = table, table.version, as_loads
+        self._appended: dict[int, Loads | None] = {}
         everything = as_loads(table.read(self._version))
-        super().__init__(everything.rows, everything.load_times)
+        retractions = table.properties_at(self._version).get("retractions", 0)
+        super().__init__(everything.rows, everything.load_times, retractions)
 
     def since(self, done: Progress | None) -> Increment | None:
         seen = (done or {}).get("source_versions", {}).get(self._table.path)
         if seen == self._version:
             return None
-        increment = (seen and self._appended_in_order(done, seen)) or super().since(done)
+        if seen and (appended := self._appended_after(seen)):
+            increment = self._continued(done, appended)
+        elif (increment := super().since(done)) and increment.overlaps:
+            if seen and self._table.is_intact(seen):
+                increment = replace(increment, **self._differences_from(seen))
         if increment:
             increment.progress["source_versions"] = {self._table.path: self._version}
         return increment
 
-    def _appended_in_order(self, done: Progress, seen: int) -> Increment | None:
-        appended = self._table.read_appended(seen, self._version)
-        if appended is None:
-            return None
-        loads = self._as_loads(appended)
-        new = loads.since(Progress(loaded_through=done["loaded_through"], rows=0))
+    def _appended_after(self, seen: int) -> Loads | None:
+        with self._counting:
+            if seen not in self._appended:
+                rows = self._table.read_appended(seen, self._version)
+                self._appended[seen] = None if rows is None else self._as_loads(rows)
+        return self._appended[seen]
+
+    def _continued(self, done: Progress, appended: Loads) -> Increment:
+        mark = done["loaded_through"]
+        new = appended.since(Progress(loaded_through=mark, rows=0))
         if new is None:
-            return Increment(loads.rows, done.copy(), overlaps=False)
-        new.progress["rows"] += done["rows"]
-        return None if new.overlaps else new
+            return Increment(appended.rows, done.copy(), overlaps=False)
+        progress = Progress(
+            loaded_through=max(mark or "", new.progress["loaded_through"]),
+            rows=done["rows"] + new.progress["rows"],
+            retractions=self.retractions,
+        )
+        if new.overlaps:
+            return replace(new, rows=self.rows, progress=progress, added=appended.rows)
+        return replace(new, progress=progress)
+
+    def _differences_from(self, seen: int) -> dict[str, DataFrame]:
+        """The rows, then and now, of each delivery whose number of rows has changed."""
+        before = self._as_loads(self._table.read(seen))
+        signed = union_all(
+            loads.load_times.select(*DELIVERY, F.lit(sign).alias("sign"))
+            for loads, sign in ((before, -1), (self, 1))
+        )
+        differing = signed.groupBy(*DELIVERY).agg(F.sum("sign").alias("gain")).where("gain != 0")
+        deliveries = materialize(differing, "deliveries")
+        return {
+            name: possibly_among(rows, deliveries, DELIVERY)
+            .join(deliveries, DELIVERY, "left_semi")
+            .select(*rows.columns)
+            for name, rows in (("removed", before.rows), ("added", self.rows))
+        }
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bounds the broadcast filter. It passes 1% of other keys for a batch of 20 million, and more of
+# them for a larger one.
+BLOOM_WORDS = 2**22
+BLOOM_BITS_PER_KEY = 4
+
 
 def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all parts, matched by column name. ``fill_missing`` adds columns as nulls."""
@@ -29,13 +34,28 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
+def possibly_among(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``batch``, and a few others, without a shuffle of ``rows``.
+
+    This is how a large stored table is cut down before it meets a small batch. Null is a key.
+    """
+    return _bloom_join(rows, batch, key, "left_semi")
+
+
+def without_keys(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``batch``. Only those that possibly are get shuffled."""
+    keys = batch.select(*key).distinct()
+    cleared = possibly_among(rows, batch, key).join(keys, list(key), "left_anti")
+    return _bloom_join(rows, batch, key, "left_anti").unionByName(cleared)
+
+
 def new_keys(
     rows: DataFrame, stored: DataFrame | None, key: Sequence[str], repeated: bool = False
 ) -> DataFrame:
     """The rows whose key is not stored yet. Say ``repeated`` if a stored key can have many rows."""
     if stored is None:
         return rows
-    keys = stored.select(*key)
+    keys = possibly_among(stored.select(*key), rows, key)
     return rows.join(keys.distinct() if repeated else keys, list(key), "left_anti")
 
 
@@ -82,3 +102,13 @@ def classify_changes(
         F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in ("old", "new")
     ]
     return both.select(key, change_type.alias("change_type"), *values)
+
+
+def _bloom_join(rows: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join to a blocked Bloom filter of the batch's keys: a table of the 64-bit words in use."""
+    digest = f"xxhash64({', '.join(key)})"
+    word = f"pmod({digest}, {BLOOM_WORDS})"
+    places = (f"int(shiftright({digest}, {58 - 6 * n}) & 63)" for n in range(BLOOM_BITS_PER_KEY))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    words = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), how)

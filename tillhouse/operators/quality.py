@@ -32,6 +32,14 @@ class Rule:
         if self.check not in CHECKS:
             raise ValueError(f"Unknown check {self.check!r} on {self.relation}.{self.column}.")
 
+    def complaint(self, failures: int | None) -> str:
+        """What that many failures mean."""
+        return {
+            NOT_NULL: f"{failures} rows have no {self.column}.",
+            UNIQUE: f"{failures} values of {self.column} occur more than once.",
+            ACCEPTED_VALUES: f"{failures} values of {self.column} are not among {self.accepted}.",
+        }[self.check]
+
     def concerns(self) -> Column:
         """Whether a row can take part in a failure."""
         value = F.col(self.column)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import keep_changes, timeline
-from tillhouse.operators.keys import first_per_key, latest_per_key, new_keys
+from tillhouse.operators.keys import first_per_key, latest_per_key, new_keys, possibly_among
 
 LOADED_AT = "loaded_at"
 RECORD_SOURCE = "source_file_name"
@@ -76,7 +76,8 @@ class Satellite:
         """The versions that are newer than their key's latest stored one."""
         if stored is None:
             return self.versions(staged).select(*self.columns)
-        latest = latest_per_key(stored, [self.hash_key], [LOADED_AT]).select(
+        concerned = possibly_among(stored, staged, [self.hash_key])
+        latest = latest_per_key(concerned, [self.hash_key], [LOADED_AT]).select(
             self.hash_key, F.col(LOADED_AT).alias("_since"), F.col(self.hashdiff).alias("_stored")
         )
         before = F.lag(self.hashdiff).over(timeline(self.hash_key, LOADED_AT))
@@ -98,19 +99,6 @@ class Satellite:
         """Stored versions with their business key. A hub row without a version gives nothing."""
         return satellite.join(hub.select(self.hash_key, self.hub.business_key), self.hash_key)
 
-    def repaired(self, stored: DataFrame, staged: DataFrame, left_out: DataFrame) -> DataFrame:
-        """The satellite as if the ``left_out`` rows of ``staged`` had been loaded in their turn.
-
-        A row in the middle of a history can turn later rows into versions, or out of them, so the
-        affected keys are versioned again from all their staged rows. Other keys are left alone.
-        """
-        affected = left_out.select(self.hash_key).distinct()
-        rows = self._one_per_load(staged).join(affected, self.hash_key, "left_semi")
-        versions = keep_changes(rows, self.hash_key, LOADED_AT, [self.hashdiff])
-        return stored.join(affected, self.hash_key, "left_anti").unionByName(
-            versions.select(*self.columns)
-        )
-
     def _one_per_load(self, staged: DataFrame) -> DataFrame:
         keyed = staged.dropna(subset=self.hub.business_key)
         return latest_per_key(keyed, [self.hash_key, LOADED_AT], self.precedence)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.feeds import FEEDS, Feed, per_feed
 from tillhouse.operators.increments import Loads
-from tillhouse.session import run_together
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_files import BatchStore, folder_date
 from tillhouse.sources.json_export import RECORDS_PER_FILE, batch_files, write_files
 
@@ -38,11 +38,12 @@ def export_feeds(
 def exported_days(spark: SparkSession, root: str) -> DataFrame:
     """Read an export back, and summarize it per dataset and folder date."""
     store = BatchStore(spark, root)
+    files = materialize(store.list_files([feed.name for feed in FEEDS]), "exported-files")
 
     def summarize(feed: Feed) -> DataFrame:
         event = feed.event_field
         schema = f"array<struct<{feed.business_key} string, {event.key} string>>"
-        records = store.read([feed.name]).select(
+        records = store.read(files.where(F.col("dataset") == feed.name)).select(
             folder_date(F.col("file_name")).alias("batch_date"),
             F.from_json("text", schema, {"mode": "FAILFAST"}).alias("records"),
         )

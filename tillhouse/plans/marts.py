@@ -1,15 +1,40 @@
-"""Refresh a stored mart under late data: aggregate a look-back again and upsert its days."""
+"""Keep a stored mart current under late data: exactly, or by a look-back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from tillhouse.models.marts import Mart
-from tillhouse.operators.increments import Lookback
+from tillhouse.operators.daily import is_one_of
+from tillhouse.operators.increments import Loads, Lookback
 from tillhouse.operators.keys import upsert_in_one_pass
 from tillhouse.plans.warehouse import Warehouse
 
 
+def update_order_mart(
+    warehouse: Warehouse, mart: Mart, orders: Loads, rebuild: bool = False
+) -> None:
+    """Make an order mart equal a full build, by redoing only the dates that new rows can affect.
+
+    It does not matter how late or how far ahead those rows are dated. A date left empty goes.
+    """
+    table = warehouse.table(mart.name)
+    rebuild = rebuild or not table.properties.get("progress")
+    increment = orders.pending_for(table, rebuild)
+    if not increment:
+        return
+    changed = increment.changed()
+    if changed is None:
+        days = mart.aggregate(orders.rows, None)
+    else:
+        affected = mart.affected_dates(orders.rows, changed).selectExpr("string(order_date)")
+        # At most one row per calendar day.
+        dates = [day for (day,) in affected.collect()]
+        untouched = table.read().where(~is_one_of("report_date", dates))
+        days = untouched.unionByName(mart.on_dates(orders.rows, dates))
+    table.replace(days, progress=increment.progress)
+
+
 def refresh_mart(
     warehouse: Warehouse,
     mart: Mart,
@@ -30,4 +55,4 @@ def refresh_mart(
     stored = table.read_if_exists() if lookback else None
     cutoff = lookback.cutoff(stored, mart.mark) if lookback else None
     days = upsert_in_one_pass(stored, mart.aggregate(source, cutoff), "report_date")
-    table.replace(days, run_id=run_id)
+    table.replace(days, run_id=run_id, progress=None)

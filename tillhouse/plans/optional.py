@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import functions as F
+
 from tillhouse.analytics.identity import email_clusters
+from tillhouse.functions.times import wall_clock
 from tillhouse.models import vault
-from tillhouse.models.feeds import CUSTOMERS, ORDERS
+from tillhouse.models.bitemporal import bitemporal_history
+from tillhouse.models.feeds import CUSTOMERS, INVENTORY, ORDERS
 from tillhouse.plans import orders
 from tillhouse.plans.staging import gate_orders
 from tillhouse.plans.vault import load_multi_source_hub, stored_versions
@@ -41,9 +45,26 @@ def _order_facts(warehouse: Warehouse) -> None:
 
 
 def _points_in_time(warehouse: Warehouse) -> None:
+    """Loads in turn cannot alter a close that has passed, so only the later ones are written."""
+    table, satellite = warehouse.open_rows_table("pit_order"), warehouse.table(vault.SAT_ORDER.name)
+    version, done = satellite.version, table.properties
+    if done.get("satellite_version") == version:
+        return
+    last_load = satellite.properties["progress"]["loaded_through"]
     versions = stored_versions(warehouse, vault.SAT_ORDER)
-    last_load = warehouse.staged_loads(ORDERS).latest_time()
-    warehouse.publish("pit_order", vault.order_points_in_time(versions, last_load))
+    points = vault.order_points_in_time(versions, F.lit(last_load).cast("timestamp_ntz"))
+    is_open = F.col("snapshot_at") > F.lit(last_load).cast("timestamp_ntz")
+    progress = {"satellite_version": version, "closed_through": last_load}
+    if done.get("closed_through") and satellite.read_appended(done["satellite_version"], version):
+        later = points.where(F.col("snapshot_at") > wall_clock(done["closed_through"]))
+        table.advance(later, is_open, **progress)
+    else:
+        table.replace(points.withColumn("is_open", is_open), **progress)
+
+
+def _bitemporal_inventory(warehouse: Warehouse) -> None:
+    history = bitemporal_history(warehouse.read(INVENTORY.staging_table))
+    warehouse.publish("inventory_bitemporal_history", history)
 
 
 def _link_effectivity(warehouse: Warehouse) -> None:
@@ -63,6 +84,7 @@ OPTIONAL_TABLES: dict[str, Callable[[Warehouse], None]] = {
     "daily_buyer_sketches": _buyer_sketches,
     "fact_orders": _order_facts,
     "pit_order": _points_in_time,
+    "inventory_bitemporal_history": _bitemporal_inventory,
     "link_effectivity": _link_effectivity,
     "customer_clusters": _customer_clusters,
 }

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sketches import daily_buyer_sketches
 from tillhouse.functions.times import month_of
 from tillhouse.models.marts import revenue_by_order_date
 from tillhouse.models.orders import latest_states
+from tillhouse.operators.daily import is_one_of, months_of
 from tillhouse.operators.increments import Loads
 from tillhouse.operators.keys import upsert
 from tillhouse.plans.warehouse import Warehouse
@@ -23,21 +21,21 @@ def upsert_current_orders(warehouse: Warehouse, loads: Loads) -> None:
     The dates that orders enter, change on or leave are stored with the write as ``touched_dates``.
     """
     table = warehouse.table("current_orders")
-    increment = loads.since(table.properties.get("progress"))
+    increment = loads.pending_for(table)
     if not increment:
         return
     states = latest_states(increment.rows).withColumn("order_month", month_of("order_date"))
     stored = table.read_if_exists()
-    if stored is None:
-        table.replace(states, progress=increment.progress)
+    if stored is None or increment.overlaps:
+        table.replace(states, progress=increment.progress, touched_dates=None)
         return
     updates = materialize(states, "order-updates")
     replaced = stored.join(updates, "order_id", "left_semi")
     touched = replaced.unionByName(updates).select(F.col("order_date").cast("string"))
     # At most one row per calendar day.
     dates = [day for (day,) in touched.distinct().collect()]
-    months = _months_of(dates)
-    rows = upsert(stored.where(_is_one_of("order_month", months)), updates, "order_id")
+    months = months_of(dates)
+    rows = upsert(stored.where(is_one_of("order_month", months)), updates, "order_id")
     table.replace_partitions(rows, months, progress=increment.progress, touched_dates=dates)
 
 
@@ -51,35 +49,24 @@ def refresh_touched_days(warehouse: Warehouse) -> None:
     seen, version = mart.properties.get("orders_version"), orders.version
     if seen == version:
         return
-    if seen is None:
+    touched = [
+        orders.properties_at(newer).get("touched_dates") if orders.has_version(newer) else None
+        for newer in range((seen or 0) + 1, version + 1)
+    ]
+    if seen is None or None in touched:
         mart.replace(revenue_by_order_date(orders.read(version)), orders_version=version)
         return
-    dates = {
-        day
-        for newer in range(seen + 1, version + 1)
-        for day in orders.properties_at(newer).get("touched_dates", ())
-    }
-    is_touched = _is_one_of("order_month", _months_of(dates)) & _is_one_of("order_date", dates)
+    dates = set().union(*touched)
+    is_touched = is_one_of("order_month", months_of(dates)) & is_one_of("order_date", dates)
     refreshed = revenue_by_order_date(orders.read(version).where(is_touched))
-    untouched = mart.read().where(~_is_one_of("report_date", dates))
+    untouched = mart.read().where(~is_one_of("report_date", dates))
     mart.replace(untouched.unionByName(refreshed), orders_version=version)
 
 
 def update_buyer_sketches(warehouse: Warehouse, loads: Loads) -> None:
     """Merge new loads, however late their rows, into ``daily_buyer_sketches``."""
     table = warehouse.table("daily_buyer_sketches")
-    increment = loads.since(table.properties.get("progress"))
+    increment = loads.pending_for(table)
     if increment:
         stored = None if increment.overlaps else table.read_if_exists()
         table.replace(daily_buyer_sketches(increment.rows, stored), progress=increment.progress)
-
-
-def _months_of(dates: Collection[str | None]) -> set[str | None]:
-    return {day and f"{day[:-2]}01" for day in dates}
-
-
-def _is_one_of(column: str, dates: Collection[str | None]) -> Column:
-    """Membership that is never null, and in which None stands for the null date."""
-    value = F.col(column)
-    is_listed = value.isNotNull() & value.isin([day for day in dates if day])
-    return is_listed | value.isNull() if None in dates else is_listed

@@ -1,4 +1,4 @@
-"""Load the raw vault, which only ever grows, and rebuild the customer dimension from it."""
+"""Load and repair the raw vault, and rebuild the customer dimension from it."""
 
 from __future__ import annotations
 
@@ -15,26 +15,37 @@ from tillhouse.models.vault import (
     SAT_CUSTOMER,
     customer_mentions,
 )
-from tillhouse.operators.increments import Loads
+from tillhouse.operators.increments import Increment, Loads, derive_again
 from tillhouse.operators.keys import union_all
 from tillhouse.operators.vault import LOADED_AT, Satellite, VaultTable
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_together
 
 
-def load_vault_table(warehouse: Warehouse, model: VaultTable, loads: Loads) -> None:
-    """Append what the table lacks of ``loads``. Loads that it has absorbed are not read again."""
+def load_vault_table(
+    warehouse: Warehouse, model: VaultTable, loads: Loads, rebuild: bool = False
+) -> Increment | None:
+    """Append what the table lacks of ``loads``, and return the increment that was processed.
+
+    Loads that it has absorbed are not read again. Where rows came out of turn or were retracted,
+    their keys are repaired, in the same write that records the progress.
+    """
     table = warehouse.table(model.name)
-    increment = loads.since(table.properties.get("progress"))
-    if increment:
+    increment = loads.pending_for(table, rebuild)
+    if increment and increment.overlaps:
+        rows = increment.repair(table, model.hash_key, model.new_rows)
+        table.replace(rows, progress=increment.progress)
+    elif increment:
         rows = model.new_rows(increment.rows, table.read_if_exists())
         table.append(rows, progress=increment.progress)
+    return increment
 
 
 def load_multi_source_hub(warehouse: Warehouse, customers: Loads, orders: Loads) -> None:
     """Register every customer that either feed names."""
     times = union_all(feed.load_times.select(LOADED_AT) for feed in (customers, orders))
-    mentions = Loads(customer_mentions(customers.rows, orders.rows), times)
+    retractions = customers.retractions + orders.retractions
+    mentions = Loads(customer_mentions(customers.rows, orders.rows), times, retractions)
     load_vault_table(warehouse, HUB_CUSTOMER_MULTI_SOURCE, mentions)
 
 
@@ -50,7 +61,7 @@ def load_raw_vault(warehouse: Warehouse, customers: Loads, orders: Loads) -> Non
         for model in models
     }
     run_together(warehouse.spark, steps)
-    _log_run(warehouse, list(steps))
+    log_vault_run(warehouse)
 
 
 def backfill_satellite(
@@ -63,7 +74,7 @@ def backfill_satellite(
     """
     table = warehouse.table(satellite.name)
     before = table.read()
-    table.replace(satellite.repaired(before, staged, left_out))
+    table.replace(derive_again(before, staged, left_out, satellite.hash_key, satellite.new_rows))
 
     version = [satellite.hash_key, LOADED_AT, satellite.hashdiff]
     both = before.select(*version, F.lit(True).alias("was")).join(
@@ -88,9 +99,10 @@ def rebuild_customer_dimension(warehouse: Warehouse) -> DataFrame:
     return warehouse.publish("dim_customer", dimension)
 
 
-def _log_run(warehouse: Warehouse, names: list[str]) -> None:
+def log_vault_run(warehouse: Warehouse) -> None:
     """Count the tables, and credit this run with whatever no earlier entry accounts for."""
     log = warehouse.table("vault_load_log")
+    names = [model.name for models in RAW_VAULT.values() for model in models]
     counts = union_all(
         warehouse.read(name).agg(F.lit(name).alias("relation"), F.count("*").alias("rows_stored"))
         for name in names

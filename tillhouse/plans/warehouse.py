@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models.feeds import FEEDS, Feed
 from tillhouse.models.marts import MARTS
 from tillhouse.models.staging import staged_loads
+from tillhouse.models.vault import RAW_VAULT
 from tillhouse.operators.increments import Loads, TableLoads
-from tillhouse.session import work_folder
-from tillhouse.sources.tables import MissingTable, OpenRowsTable, Table
+from tillhouse.session import run_together, work_folder
+from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.tables import MissingTable, OpenRowsTable, Table, VersionsTable
 
 Landing = Callable[[Feed], DataFrame]
 
 LANDING_SCHEMA = "file_name string, raw_data string, load_ts timestamp_ntz"
+LANDING_TABLES = tuple(feed.landing_table for feed in FEEDS)
+
+# The streaming job that writes the landing tables. All others read them.
+FILE_WATCH = "file_watch"
 
 TABLES_BY_LAYER = {
-    "landing": (*(feed.landing_table for feed in FEEDS), "rejected_lines", "file_log"),
+    "landing": (*LANDING_TABLES, "rejected_lines", "file_log", "retracted_deliveries"),
     "staging": (
         *(feed.staging_table for feed in FEEDS),
         "published_orders",
@@ -36,7 +42,7 @@ TABLES_BY_LAYER = {
         "sat_customer_details",
         "sat_order_details",
     ),
-    "snapshots": ("inventory_snapshot",),
+    "snapshots": ("inventory_snapshot", "inventory_bitemporal_history"),
     "business_vault": (
         "dim_customer",
         *(mart.name for mart in MARTS),
@@ -52,16 +58,27 @@ TABLES_BY_LAYER = {
         "live_dim_customer",
         "live_daily_revenue",
         "counted_orders",
+        "open_days",
         "closed_days",
+        "uncounted_orders",
         "seen_customers",
         "order_customer_matches",
         "stalled_orders",
     ),
     "models": ("segment_centres",),
-    "audit": ("quality_results", "vault_load_log"),
+    "audit": ("quality_results", "vault_load_log", "build_log", "catalog"),
 }
 LAYER_OF = {name: layer for layer, names in TABLES_BY_LAYER.items() for name in names}
 
+# The relations that every build gives, by layer and in dependency order.
+LAYERS = {
+    "staging": tuple(feed.staging_table for feed in FEEDS),
+    "raw_vault": tuple(model.name for models in RAW_VAULT.values() for model in models),
+    "snapshots": ("inventory_snapshot",),
+    "business_vault": ("dim_customer", *(mart.name for mart in MARTS)),
+}
+RELATIONS = tuple(name for names in LAYERS.values() for name in names)
+
 # Parsing a document costs far more than reading it. Small row groups let many tasks share a file.
 LANDING_LAYOUT = {"schema": LANDING_SCHEMA, "write_options": {"parquet.block.size": str(4 * 2**20)}}
 FILE_COLUMNS = (
@@ -74,20 +91,28 @@ LAYOUTS: dict[str, dict[str, Any]] = {
     **{feed.landing_table: LANDING_LAYOUT for feed in FEEDS},
     "rejected_lines": {"schema": f"{FILE_COLUMNS}, line_text string"},
     "file_log": {"schema": f"{FILE_COLUMNS}, status string, records bigint, rejected_lines bigint"},
+    "retracted_deliveries": {"schema": "dataset string, file_name string, load_ts timestamp_ntz"},
     "stg_orders": {"partition_by": "order_month"},
     "current_orders": {"partition_by": "order_month"},
     "quality_results": {
         "schema": "relation string, column_name string, check_name string, failures bigint, "
         "status string"
     },
+    "build_log": {
+        "schema": "run_number int, relation string, step string, status string, row_count bigint, "
+        "failures bigint, message string"
+    },
 }
 TABLES_WITH_OPEN_ROWS = (
-    "inventory_snapshot",
-    "live_dim_customer",
+    "pit_order",
     "deduplicated_orders",
     "order_customer_matches",
     "stalled_orders",
 )
+TYPE_2_TABLES = {
+    "inventory_snapshot": {"key": "product_id", "is_open": "valid_to IS NULL"},
+    "live_dim_customer": {"key": "customer_id", "is_open": "is_current"},
+}
 
 
 class Warehouse:
@@ -96,6 +121,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, set[str]] = {name: set() for name in LAYER_OF}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -105,10 +131,15 @@ class Warehouse:
     def table(self, name: str) -> Table:
         if name in TABLES_WITH_OPEN_ROWS:
             return self.open_rows_table(name)
-        return Table(self.spark, self._path(name), **LAYOUTS.get(name, {}))
+        if name in TYPE_2_TABLES:
+            return self.versions_table(name)
+        return Table(**self._place(name), **LAYOUTS.get(name, {}))
 
     def open_rows_table(self, name: str) -> OpenRowsTable:
-        return OpenRowsTable(self.spark, self._path(name))
+        return OpenRowsTable(**self._place(name))
+
+    def versions_table(self, name: str) -> VersionsTable:
+        return VersionsTable(**self._place(name), **TYPE_2_TABLES[name])
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -127,12 +158,27 @@ class Warehouse:
         return stored
 
     def compact(self) -> None:
-        """Merge the small writes that frequent runs leave in each table.
+        """Merge the small files that frequent runs leave in each table.
 
-        Landing tables are left as they are, because streams would read rewritten files as new rows.
+        Landing tables that streams follow stay as they are: rewritten files would be new to those.
         """
-        for name in LAYER_OF.keys() - {feed.landing_table for feed in FEEDS}:
-            self.table(name).compact()
+        followed = LANDING_TABLES if self.streams_on_landing() else ()
+        tables = {name: self.table(name) for name in LAYER_OF if name not in followed}
+        run_together(self.spark, {name: t.compact for name, t in tables.items() if t.version})
+
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove what this run has written and its tables' latest versions no longer use."""
+        for name, written in self._written.items():
+            if written:
+                self.table(name).expire(keep_versions)
+
+    def checkpoint_folder(self, job: str = "") -> str:
+        return f"{self.root}/checkpoints/{job}"
+
+    def streams_on_landing(self) -> list[str]:
+        """The streaming jobs whose checkpoints name files of the landing tables."""
+        jobs = FileSystem(self.spark, self.root).names_in(self.checkpoint_folder())
+        return [job for job in jobs if job != FILE_WATCH]
 
     def model_folder(self, name: str, as_of: date) -> str:
         """Where the model that was fitted on the rows before ``as_of`` is saved."""
@@ -150,6 +196,21 @@ class Warehouse:
         """A feed's stored staging table."""
         return TableLoads(self.table(feed.staging_table), lambda r: Loads(r.drop("order_month")))
 
+    def all_loads(self, feed: Feed) -> Loads:
+        """Every landed row, staged. What the staging table already holds is not parsed again."""
+        landing, staging = self.table(feed.landing_table), self.table(feed.staging_table)
+        if not landing.version:
+            return TableLoads(staging)
+        landed = self.landed_loads(feed)
+        if not staging.is_intact():
+            return landed
+        if not (pending := landed.pending_for(staging)):
+            return TableLoads(staging)
+        if pending.overlaps:
+            return landed
+        rows = self.staged_loads(feed).rows.unionByName(pending.rows)
+        return Loads(rows, landed.load_times, landed.retractions)
+
     def open_inventory(self) -> DataFrame:
         """Each product's open version. The folders with closed versions are not touched."""
         versions = self.open_rows_table("inventory_snapshot").open_rows()
@@ -157,6 +218,9 @@ class Warehouse:
             raise MissingTable(f"{self._path('inventory_snapshot')} has not been built yet.")
         return versions
 
+    def _place(self, name: str) -> dict[str, Any]:
+        return {"spark": self.spark, "path": self._path(name), "written": self._written[name]}
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{LAYER_OF[name]}/{name}"
 

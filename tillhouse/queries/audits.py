@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audits import documents, landing, lateness, values, vault
 from tillhouse.functions.hashing import with_hex_hashes
 from tillhouse.models.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDERS, per_feed
+from tillhouse.models.rules import RULES
 from tillhouse.models.vault import HUB_CUSTOMER, LINK_ORDER_CUSTOMER
+from tillhouse.operators.daily import load_calendar
 from tillhouse.operators.keys import union_all
-from tillhouse.plans.build import build, run_rules
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.operators.quality import check_rules
+from tillhouse.plans.build import build
+from tillhouse.plans.inspection import describe_warehouse, read_relation
+from tillhouse.plans.landing import import_landing
+from tillhouse.plans.retraction import retract, row_changes
+from tillhouse.plans.warehouse import RELATIONS, Warehouse
 from tillhouse.queries.relations import open_source
 
 
@@ -21,7 +29,25 @@ def build_warehouse(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
     """The outcome of every declared column test."""
-    return run_rules(Warehouse.scratch(spark), open_source(spark, source).tested_relations())
+    results = check_rules(open_source(spark, source).tested_relations(), RULES)
+    return Warehouse.scratch(spark).publish("quality_results", results)
+
+
+def warehouse_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Every column of a freshly built warehouse: its type, nulls, distinct values and tests."""
+    warehouse = Warehouse.scratch(spark)
+    build(warehouse, open_source(spark, source).landed)
+    return describe_warehouse(warehouse)
+
+
+def retract_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """What each relation loses and gains when all duplicate deliveries are backed out."""
+    warehouse = Warehouse.scratch(spark)
+    import_landing(warehouse, open_source(spark, source).landed)
+    build(warehouse)
+    before = {name: read_relation(warehouse, name) for name in RELATIONS}
+    retract(warehouse, duplicate_deliveries(spark, source))
+    return row_changes(before, {name: read_relation(warehouse, name) for name in RELATIONS})
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -82,10 +108,15 @@ def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def feed_freshness(spark: SparkSession, source: str) -> DataFrame:
-    """Each feed's daily intake, with the days on which it fell silent or its volume was unusual."""
+def feed_freshness(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
+    """Each feed's daily intake, with the days on which it fell silent or its volume was unusual.
+
+    All feeds share one calendar, which runs through the latest load of any, or on to ``as_of``.
+    """
     relations = open_source(spark, source)
-    return per_feed(lambda feed: landing.daily_intake(relations.loads(feed).load_times))
+    times = {feed: relations.loads(feed).load_times.select("loaded_at") for feed in FEEDS}
+    calendar = load_calendar(union_all(times.values()), including=as_of)
+    return per_feed(lambda feed: landing.daily_intake(times[feed], calendar))
 
 
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:

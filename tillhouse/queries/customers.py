@@ -10,7 +10,7 @@ from tillhouse.analytics import customers, identity
 from tillhouse.analytics.sketches import active_buyers
 from tillhouse.learning.segments import assign_segments, fit_segments
 from tillhouse.models.feeds import CUSTOMERS, ORDERS
-from tillhouse.models.vault import LINK_ORDER_CUSTOMER, SAT_CUSTOMER, SAT_ORDER
+from tillhouse.models.vault import SAT_CUSTOMER
 from tillhouse.plans.orders import update_buyer_sketches
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.relations import open_source
@@ -22,11 +22,8 @@ SCORING_DATE = date(2026, 7, 1)
 def customer_order_summary(spark: SparkSession, source: str) -> DataFrame:
     """Each known customer's orders and amounts, read through the vault."""
     relations = open_source(spark, source)
-    return customers.order_summaries(
-        relations.versions(SAT_CUSTOMER),
-        relations.vault(LINK_ORDER_CUSTOMER),
-        relations.versions(SAT_ORDER),
-    )
+    order_versions, links = relations.order_vault()
+    return customers.order_summaries(relations.versions(SAT_CUSTOMER), links, order_versions)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:

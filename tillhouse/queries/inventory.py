@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import inventory
 from tillhouse.functions.times import wall_clock
+from tillhouse.models.bitemporal import bitemporal_history
 from tillhouse.models.feeds import INVENTORY
 from tillhouse.models.inventory import stock_changes
 from tillhouse.plans.inventory import snapshot_inventory
@@ -23,6 +24,12 @@ def inventory_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.read("inventory_snapshot")
 
 
+def inventory_bitemporal_history(spark: SparkSession, source: str) -> DataFrame:
+    """Stock by the time of its count, as it was known after every load."""
+    history = bitemporal_history(open_source(spark, source).staged(INVENTORY))
+    return Warehouse.scratch(spark).publish("inventory_bitemporal_history", history)
+
+
 def detect_inventory_changes(
     spark: SparkSession, source: str, as_of: date = RUN_DATES[-1]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.models.inventory import snapshot_each_load
 from tillhouse.models.marts import DAILY_REVENUE, INVENTORY_MART
 from tillhouse.models.orders import latest_states
 from tillhouse.models.staging import staged_loads
-from tillhouse.models.vault import RAW_VAULT, SAT_CUSTOMER, SAT_ORDER
+from tillhouse.models.vault import LINK_ORDER_CUSTOMER, RAW_VAULT, SAT_CUSTOMER, SAT_ORDER
 from tillhouse.operators.daily import load_calendar
 from tillhouse.operators.increments import Loads
 from tillhouse.operators.vault import Satellite, VaultTable
@@ -57,6 +57,11 @@ class Relations:
         """A satellite's rows with their business key."""
         return satellite.versions(self.staged(FEED_OF[satellite]))
 
+    def order_vault(self) -> tuple[DataFrame, DataFrame]:
+        """The order versions and the links, from one parse of the orders."""
+        orders = self.reusable_loads(ORDERS).rows
+        return SAT_ORDER.versions(orders), LINK_ORDER_CUSTOMER.new_rows(orders)
+
     def customer_dimension(self) -> DataFrame:
         return customer_dimension(self.versions(SAT_CUSTOMER))
 
@@ -111,6 +116,9 @@ class StoredRelations(Relations):
     def versions(self, satellite: Satellite) -> DataFrame:
         return stored_versions(self.warehouse, satellite)
 
+    def order_vault(self) -> tuple[DataFrame, DataFrame]:
+        return self.versions(SAT_ORDER), self.vault(LINK_ORDER_CUSTOMER)
+
     def customer_dimension(self) -> DataFrame:
         return self.warehouse.read("dim_customer")
 

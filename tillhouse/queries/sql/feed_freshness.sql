@@ -2,21 +2,17 @@
 WITH loads AS (SELECT dataset, load_ts, count(*) AS row_count FROM landed_documents GROUP BY ALL),
 calendar AS (
     SELECT dataset, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS load_date
-    FROM (
-        SELECT dataset, min(load_ts)::DATE AS first_day, max(load_ts)::DATE AS last_day
-        FROM loads
-        GROUP BY ALL
-    )
+    FROM (SELECT min(load_ts)::DATE AS first_day, max(load_ts)::DATE AS last_day FROM loads),
+        (VALUES ('customers'), ('orders'), ('inventory')) AS feeds (dataset)
 ),
 days AS (
     SELECT
-        dataset, load_date,
+        calendar.dataset, load_date,
         count(*) FILTER (load_ts::DATE = load_date) AS loads,
         coalesce(sum(row_count) FILTER (load_ts::DATE = load_date), 0)::BIGINT AS row_count,
         max(load_ts) AS last_load
     FROM calendar
-    JOIN loads USING (dataset)
-    WHERE load_ts::DATE <= load_date
+    LEFT JOIN loads ON loads.dataset = calendar.dataset AND load_ts::DATE <= load_date
     GROUP BY ALL
 ),
 compared AS (

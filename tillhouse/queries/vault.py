@@ -84,11 +84,7 @@ def dim_customer(spark: SparkSession, source: str) -> DataFrame:
 def fact_orders(spark: SparkSession, source: str) -> DataFrame:
     """One row per order, tied to the customer version that was valid when it was linked."""
     relations = open_source(spark, source)
-    facts = vault.order_facts(
-        relations.versions(vault.SAT_ORDER),
-        relations.vault(vault.LINK_ORDER_CUSTOMER),
-        relations.customer_dimension(),
-    )
+    facts = vault.order_facts(*relations.order_vault(), relations.customer_dimension())
     return with_hex_hashes(Warehouse.scratch(spark).publish("fact_orders", facts))
 
 
@@ -97,7 +93,9 @@ def pit_order(spark: SparkSession, source: str) -> DataFrame:
     relations = open_source(spark, source)
     versions = relations.versions(vault.SAT_ORDER)
     points = vault.order_points_in_time(versions, relations.last_load(ORDERS))
-    return Warehouse.scratch(spark).publish("pit_order", points)
+    table = Warehouse.scratch(spark).open_rows_table("pit_order")
+    table.advance(points, is_open=points["snapshot_at"] > relations.last_load(ORDERS))
+    return table.read()
 
 
 def link_effectivity(spark: SparkSession, source: str) -> DataFrame:

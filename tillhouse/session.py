@@ -30,15 +30,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # INT96, the default, has no statistics, so a look-back could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Most batch files are a few kilobytes. By default each would count as 4 MB of a task's input.
+    # Most table files of a daily run are small. By default each would count as 4 MB of input.
     "spark.sql.files.openCostInBytes": "256k",
     # A file stream looks up each new file, by default with up to 10,000 tasks of one file each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Keeps the state of windowed streams off the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A build has several hundred generated classes, and each later run needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark describes the whole plan to its listeners again after every stage.
@@ -126,12 +121,20 @@ def run_together(
 
     A failing step does not stop the others; ``StepsFailed`` is raised when all have ended.
     """
+    results, errors = attempt_together(spark, steps)
+    if errors:
+        raise StepsFailed(errors) from next(iter(errors.values()))
+    return results
+
+
+def attempt_together(
+    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
+) -> tuple[dict[str, Result], dict[str, BaseException]]:
+    """``run_together`` that returns the errors of the failed steps beside the others' results."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     errors = {name: step.exception() for name, step in running.items() if step.exception()}
-    if errors:
-        raise StepsFailed(errors) from next(iter(errors.values()))
-    return {name: step.result() for name, step in running.items()}
+    return {name: step.result() for name, step in running.items() if name not in errors}, errors

@@ -50,6 +50,16 @@ class FileSystem:
         in_name_order = self._store.globStatus(self._path(f"{folder}/{prefix}*"))
         return in_name_order[-1].getPath().getName() if in_name_order else None
 
+    def count_data_files(self, folder: str) -> int:
+        return len(self._store.globStatus(self._path(f"{folder}/part-*")))
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files below ``folder``."""
+        return self._store.getContentSummary(self._path(folder)).getLength()
+
+    def remove(self, path: str) -> None:
+        self._store.delete(self._path(path), True)
+
     def make_folder(self, folder: str) -> None:
         self._store.mkdirs(self._path(folder))
 

@@ -2,8 +2,8 @@
 
 Plain Parquet cannot be overwritten by a query that reads it, and a stopped append leaves half its
 files behind. So each write goes to a hidden folder, which one rename turns into ``commit=N``. A
-small manifest in that folder names the folders that now make up the table. Nothing is ever changed
-or deleted, so a stopped job leaves the previous state readable.
+small manifest in that folder names the folders that now make up the table. No file in use is ever
+changed or deleted, so a stopped job leaves the previous state readable.
 
 A table takes one writer at a time and needs a file system that renames folders atomically.
 """
@@ -16,18 +16,22 @@ from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.keys import possibly_among, without_keys
+from tillhouse.session import materialize
 from tillhouse.sources.filesystem import FileSystem
 
 COMMIT_PREFIX = "commit="
 PENDING_PREFIX = "_pending-"
 MANIFEST = "_manifest.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+COMPACTED_FILE_BYTES = 128 * 2**20
 
 
 class MissingTable(LookupError):
-    """The table has never been written."""
+    """The table has never been written, or has lost data files."""
 
 
 class ConcurrentWrite(RuntimeError):
@@ -39,7 +43,7 @@ class Table:
 
     Keyword arguments of the write methods are stored with the rows as ``properties``, which is how
     a job remembers how far it has come. With a declared ``schema``, the table reads as empty before
-    its first write.
+    its first write. ``written`` collects the folders that this run makes and so may expire.
     """
 
     def __init__(
@@ -49,12 +53,14 @@ class Table:
         partition_by: str | None = None,
         schema: str | None = None,
         write_options: Mapping[str, str] | None = None,
+        written: set[str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.schema = schema
         self.write_options = write_options or {}
+        self._written = set() if written is None else written
         self._files = FileSystem(spark, path)
 
     @property
@@ -70,6 +76,18 @@ class Table:
     def properties_at(self, version: int) -> dict[str, Any]:
         return self._manifest(version)["properties"]
 
+    def has_version(self, version: int) -> bool:
+        """Whether that write's manifest is still there. Its rows may have expired even so."""
+        return not version or self._files.exists(f"{self.path}/{_commit_name(version)}/{MANIFEST}")
+
+    def is_intact(self, version: int | None = None) -> bool:
+        """Whether the table was written and has all its files. A lost one would read as no rows."""
+        version = self.version if version is None else version
+        if not version or not self.has_version(version):
+            return False
+        written = self._manifest(version)["folders"].items()
+        return all(self._files.count_data_files(f"{self.path}/{f}") == n for f, n in written)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows after the latest write, or after an earlier one."""
         rows = self.read_if_exists(version)
@@ -87,9 +105,11 @@ class Table:
 
     def read_appended(self, after: int, through: int) -> DataFrame | None:
         """The rows added between two versions; None if rows were also replaced in between."""
-        if after and not self._files.exists(f"{self.path}/{_commit_name(after)}"):
+        manifest = self._manifest(through)
+        after += manifest["properties"].get("compacted_at") == after + 1
+        if not self.has_version(after):
             return None
-        before, manifest = set(self._manifest(after)["folders"]), self._manifest(through)
+        before = set(self._manifest(after)["folders"])
         if not before <= set(manifest["folders"]):
             return None
         return self._scan(manifest, [name for name in manifest["folders"] if name not in before])
@@ -100,7 +120,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows, properties, keep=lambda folder: False)
+        self._commit(rows, properties, keep=None)
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[str | None], **properties: Any
@@ -110,35 +130,62 @@ class Table:
         self._commit(rows, properties, keep=lambda folder: not folder.endswith(dropped))
 
     def compact(self) -> None:
-        """Merge the writes since the last compaction into one. Older rows are not rewritten."""
+        """Merge the files written since the last compaction. Older rows are not rewritten."""
         version = self.version
         manifest = self._manifest(version)
         merged_through = _commit_name(manifest["properties"].get("compacted_at", 0))
-        recent = {f for f in manifest["folders"] if _commit_of(f) > merged_through}
-        if len({_commit_of(folder) for folder in recent}) > 1:
-            by = [self.partition_by] if self.partition_by else []
-            rows = self._scan(manifest, recent).hint("rebalance", *by)
-            self._commit(rows, {"compacted_at": version + 1}, keep=lambda f: f not in recent)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes, to expire while no job is running."""
-        live = set(self._manifest(self.version)["folders"])
-        names = self._files.names_in(self.path)
-        commits = (name for name in names if name.startswith(COMMIT_PREFIX))
-        written = (folder for name in commits for folder in self._data_folders(name, under=name))
-        stopped = (name for name in names if name.startswith(PENDING_PREFIX))
-        return [f"{self.path}/{folder}" for folder in (*written, *stopped) if folder not in live]
-
-    def _data_folders(self, name: str, under: str) -> list[str]:
-        """The folders with rows in the write ``name``, as a manifest lists them ``under`` it."""
+        recent = {f: n for f, n in manifest["folders"].items() if _commit_of(f) > merged_through}
+        size = sum(self._files.size(f"{self.path}/{folder}") for folder in recent)
+        tasks = size // COMPACTED_FILE_BYTES + 1
+        partitions = len({folder.partition("/")[2] for folder in recent})
+        if tasks + partitions - 1 >= sum(recent.values()):
+            return
+        if not self.is_intact(version):
+            raise MissingTable(f"{self.path} has lost data files; build it again first.")
+        rows = self._scan(manifest, recent)
+        if self.partition_by and tasks > 1:
+            rows = rows.repartitionByRange(tasks, self.partition_by, F.xxhash64(*rows.columns))
+        self._commit(rows.coalesce(tasks), {"compacted_at": version + 1}, lambda f: f not in recent)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders of stopped writes, and those that none of the latest versions uses."""
+        return self._unused(self._files.names_in(self.path), keep_versions)
+
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove the ``unused_folders`` that this run wrote. Those of other runs are left alone."""
+        for folder in self._unused(sorted(self._written), keep_versions):
+            self._files.remove(folder)
+            self._written.discard(folder.removeprefix(f"{self.path}/"))
+
+    def count_files(self) -> tuple[int, int]:
+        """The data files on disk, and how many of them the current state uses."""
+        writes = filter(_is_write, self._files.names_in(self.path))
+        folders = (f"{self.path}/{name}{part}" for name in writes for part in self._parts_of(name))
+        on_disk = sum(map(self._files.count_data_files, folders))
+        return on_disk, sum(self._manifest(self.version)["folders"].values())
+
+    def _unused(self, names: Iterable[str], keep_versions: int) -> list[str]:
+        version = self.version
+        kept = [v for v in range(version, 0, -1)[: max(keep_versions, 1)] if self.has_version(v)]
+        live = {folder for each in kept for folder in self._manifest(each)["folders"]}
+        needed = {*map(_commit_of, live), *map(_commit_name, kept)}
+        unused = (
+            name + part
+            for name in filter(_is_write, names)
+            for part in (self._parts_of(name) if name in needed else [""])
+        )
+        return [f"{self.path}/{folder}" for folder in unused if folder not in live]
+
+    def _parts_of(self, name: str) -> list[str]:
+        """What follows the name of a write in the paths of its folders with rows."""
         if not self.partition_by:
-            return [under]
+            return [""]
         parts = self._files.names_in(f"{self.path}/{name}")
-        return [f"{under}/{part}" for part in parts if part.startswith(f"{self.partition_by}=")]
+        return [f"/{part}" for part in parts if part.startswith(f"{self.partition_by}=")]
 
     def _manifest(self, version: int) -> dict[str, Any]:
         if version == 0:
-            return {"folders": [], "properties": {}}
+            return {"folders": {}, "properties": {}}
         return json.loads(self._files.read_text(f"{self.path}/{_commit_name(version)}/{MANIFEST}"))
 
     def _scan(self, manifest: dict[str, Any], folders: Iterable[str]) -> DataFrame:
@@ -148,19 +195,25 @@ class Table:
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _commit(
-        self, rows: DataFrame, properties: dict[str, Any], keep: Callable[[str], bool]
+        self, rows: DataFrame, properties: dict[str, Any], keep: Callable[[str], bool] | None
     ) -> None:
         version = self.version
-        previous = self._manifest(version)
+        # A write that keeps nothing can restore a table whose last manifest is lost.
+        previous = self._manifest(version if keep or self.has_version(version) else 0)
+        kept = {f: files for f, files in previous["folders"].items() if keep and keep(f)}
         name = _commit_name(version + 1)
         hidden_name = f"{PENDING_PREFIX}{uuid.uuid4().hex}"
         pending = f"{self.path}/{hidden_name}"
 
+        self._written.add(hidden_name)
         rows.write.options(**self.write_options).parquet(pending, partitionBy=self.partition_by)
-        written = self._data_folders(hidden_name, under=name)
+        written = {
+            name + part: self._files.count_data_files(pending + part)
+            for part in self._parts_of(hidden_name)
+        }
         manifest = {
             "schema": rows.schema.jsonValue(),
-            "folders": [*filter(keep, previous["folders"]), *written],
+            "folders": kept | written,
             "properties": {**previous["properties"], **properties},
         }
         self._files.create_text(f"{pending}/{MANIFEST}", json.dumps(manifest))
@@ -168,17 +221,19 @@ class Table:
         if self._files.exists(f"{self.path}/{name}"):
             raise ConcurrentWrite(f"{self.path} changed during this write; run the job again.")
         self._files.rename(pending, f"{self.path}/{name}")
+        self._written.discard(hidden_name)
+        self._written.add(name)
 
 
 class OpenRowsTable(Table):
     """A table whose closed rows are final and whose open rows may still change.
 
-    Type-2 history and waiting stream state both have this shape. A write replaces the open rows
-    and appends the newly closed ones, so its cost does not grow with the length of the history.
+    A stream's output and its waiting state have this shape. A write replaces the open rows and
+    appends the newly closed ones, so its cost does not grow with the length of the history.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition_by="is_open")
+    def __init__(self, spark: SparkSession, path: str, written: set[str] | None = None):
+        super().__init__(spark, path, partition_by="is_open", written=written)
 
     def open_rows(self) -> DataFrame | None:
         """The rows that may still change; None before the first write."""
@@ -200,10 +255,64 @@ class OpenRowsTable(Table):
         if not (version := self.version):
             return None
         manifest = self._manifest(version)
-        folders = [folder for folder in manifest["folders"] if folder.endswith(part)]
+        folders = [folder for folder in manifest["folders"] if part in folder]
         return self._scan(manifest, folders).drop("is_open")
 
 
+class VersionsTable(OpenRowsTable):
+    """Type-2 history, with one open version per ``key``; ``is_open`` is the SQL that tells which.
+
+    Open versions lie in ``buckets`` folders by their key. A merge looks at the keys of its batch
+    only, and rewrites only the buckets in which one has changed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        is_open: str,
+        buckets: int = 8,
+        written: set[str] | None = None,
+    ):
+        super().__init__(spark, path, written)
+        self.key, self._is_open, self._buckets = key, is_open, buckets
+
+    def replace(self, rows: DataFrame, **properties: Any) -> None:
+        super().replace(self._placed(rows, self._buckets), buckets=self._buckets, **properties)
+
+    def merge(
+        self,
+        batch: DataFrame,
+        continue_from: Callable[[DataFrame | None], DataFrame],
+        **properties: Any,
+    ) -> None:
+        """Store what ``continue_from`` makes of the open versions of the keys in ``batch``."""
+        stored = self.open_rows()
+        if stored is None:
+            self.replace(continue_from(None), **properties)
+            return
+        buckets, concerned = self.properties["buckets"], possibly_among(stored, batch, [self.key])
+        changes = materialize(continue_from(concerned).exceptAll(concerned), "changes")
+        touched = [name for (name,) in changes.select(self._bucket(buckets)).distinct().collect()]
+        manifest = self._manifest(self.version)
+        folders = [folder for folder in manifest["folders"] if folder.endswith(tuple(touched))]
+        unchanged = without_keys(self._scan(manifest, folders), changes, [self.key])
+        rows = self._placed(changes, buckets).unionByName(unchanged)
+        self.replace_partitions(rows, touched, **properties)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.expr(f"concat('true-', pmod(hash({self.key}), {buckets}))")
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        folder = F.when(F.expr(self._is_open), self._bucket(buckets)).otherwise("false")
+        return rows.withColumn("is_open", folder)
+
+
+def _is_write(name: str) -> bool:
+    return name.startswith((COMMIT_PREFIX, PENDING_PREFIX))
+
+
 def _commit_name(version: int) -> str:
     return f"{COMMIT_PREFIX}{version:08d}"
 

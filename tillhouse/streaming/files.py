@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.models.feeds import FEED_BY_NAME, FEEDS
-from tillhouse.plans.landing import land_texts, unread
-from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.batch_files import LINES, BatchStore
+from tillhouse.models.feeds import FEED_BY_NAME
+from tillhouse.plans.landing import land_listed
+from tillhouse.plans.warehouse import FILE_WATCH, Warehouse
+from tillhouse.sources.batch_files import BatchStore
 from tillhouse.streaming.runner import start_job
 
 
-def start_ingest(
-    warehouse: Warehouse, root: str, every: str | None = None, files_per_batch: int = 100_000
-) -> StreamingQuery:
+def start_ingest(warehouse: Warehouse, root: str, every: str | None = None) -> StreamingQuery:
     """Land the files below ``root``. A record's load time is its file's modification time.
 
-    The job shares ``file_log`` with the batch job, so neither loads what the other has, and a
-    replayed batch adds nothing.
+    The job's memory is ``file_log``, which it shares with the batch job. So neither loads what the
+    other has, a replayed batch adds nothing, and no machine has to hold all the names.
     """
     store = BatchStore(warehouse.spark, root)
-    lines = store.stream_lines(list(FEED_BY_NAME), files_per_batch)
-    return start_job(warehouse, "ingest", lines, land_batch, every)
 
+    def land_batch(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
+        land_listed(warehouse, store, files, load_ts=F.col("modified_at"))
 
-def land_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
-    merged = lines.coalesce(warehouse.spark.sparkContext.defaultParallelism)
-    land_texts(warehouse, unread(warehouse, merged, LINES), F.col("modified_at"), FEEDS, LINES)
+    files = store.stream_files(list(FEED_BY_NAME))
+    return start_job(warehouse, FILE_WATCH, files, land_batch, every)

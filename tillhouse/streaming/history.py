@@ -1,26 +1,30 @@
 """Keep the vault, the customer dimension and the inventory history current from the streams.
 
 The loaders ignore what they have already stored, so a replayed batch needs no bookkeeping here.
+If a batch has a load that is not later than all before it, its keys are derived again from the
+landing table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.models.customers import advance_dimension
-from tillhouse.models.feeds import CUSTOMERS, INVENTORY, ORDERS
+from tillhouse.models.feeds import CUSTOMERS, INVENTORY, ORDERS, Feed
 from tillhouse.models.inventory import snapshot_each_load
 from tillhouse.models.marts import INVENTORY_MART
 from tillhouse.models.staging import stage
 from tillhouse.models.vault import RAW_VAULT
+from tillhouse.operators.increments import derive_again
 from tillhouse.operators.vault import VaultTable
 from tillhouse.plans.marts import refresh_mart
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import cached, run_together
+from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import landing_stream, start_job
 
 
@@ -32,10 +36,14 @@ def start_order_vault(warehouse: Warehouse, every: str | None = None) -> Streami
 
 def load_order_vault(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
     with cached(stage(landed, ORDERS)) as orders:
+        batch = _Batch(warehouse, ORDERS, orders)
 
         def append(model: VaultTable) -> None:
             table = warehouse.table(model.name)
-            table.append(model.new_rows(orders, table.read_if_exists()))
+            if batch.is_in_turn(table):
+                table.append(model.new_rows(orders, table.read_if_exists()), **batch.mark(table))
+            else:
+                batch.repair(table, model.hash_key, model.new_rows)
 
         run_together(warehouse.spark, {m.name: partial(append, m) for m in RAW_VAULT[ORDERS]})
 
@@ -47,9 +55,8 @@ def start_customer_dimension(warehouse: Warehouse, every: str | None = None) ->
 
 
 def merge_customers(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
-    dimension = warehouse.open_rows_table("live_dim_customer")
-    rows = advance_dimension(stage(landed, CUSTOMERS), dimension.open_rows())
-    dimension.advance(rows, F.col("is_current"))
+    with cached(stage(landed, CUSTOMERS)) as customers:
+        _Batch(warehouse, CUSTOMERS, customers).merge("live_dim_customer", advance_dimension)
 
 
 def start_inventory_history(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -59,7 +66,40 @@ def start_inventory_history(warehouse: Warehouse, every: str | None = None) -> S
 
 
 def merge_inventory(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
-    history = warehouse.open_rows_table("inventory_snapshot")
-    versions = snapshot_each_load(stage(landed, INVENTORY), history.open_rows())
-    history.advance(versions, F.col("valid_to").isNull())
-    refresh_mart(warehouse, INVENTORY_MART, history.open_rows())
+    with cached(stage(landed, INVENTORY)) as reports:
+        _Batch(warehouse, INVENTORY, reports).merge("inventory_snapshot", snapshot_each_load)
+    refresh_mart(warehouse, INVENTORY_MART, warehouse.open_inventory())
+
+
+class _Batch:
+    """The staged rows of one micro-batch, and the span of their load times."""
+
+    def __init__(self, warehouse: Warehouse, feed: Feed, rows: DataFrame):
+        self.warehouse, self.feed, self.rows = warehouse, feed, rows
+        span = rows.selectExpr("string(min(loaded_at))", "string(max(loaded_at))")
+        self.first, self.last = span.first()
+
+    def is_in_turn(self, table: Table) -> bool:
+        return self.first is None or self.first > _loaded_through(table)
+
+    def mark(self, table: Table) -> dict[str, str]:
+        return {"streamed_through": max(self.last or "", _loaded_through(table))}
+
+    def merge(self, name: str, advance: Callable[..., DataFrame]) -> None:
+        table = self.warehouse.versions_table(name)
+        if self.is_in_turn(table):
+            table.merge(self.rows, partial(advance, self.rows), **self.mark(table))
+        else:
+            self.repair(table, table.key, lambda rows: advance(rows, None))
+
+    def repair(self, table: Table, key: str, derive: Callable[[DataFrame], DataFrame]) -> None:
+        source = self.warehouse.all_loads(self.feed).rows
+        rows = derive_again(table.read(), source, self.rows, key, derive)
+        table.replace(rows, **self.mark(table))
+
+
+def _loaded_through(table: Table) -> str:
+    """The latest load time that a stream or a build has given the table; empty if none."""
+    properties = table.properties
+    built_through = properties.get("progress", {}).get("loaded_through")
+    return max(properties.get("streamed_through", ""), built_through or "")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.amounts import total, total_where
-from tillhouse.functions.times import hours, utc_instant, utc_wall_clock
+from tillhouse.functions.times import hours
 from tillhouse.models.feeds import ORDERS
 from tillhouse.models.orders import is_delivered
 from tillhouse.models.staging import HASHES, stage
@@ -16,9 +18,6 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import cached, run_together
 from tillhouse.streaming.runner import has_batch, landing_stream, latest_load, start_job
 
-# Orders carry local wall-clock time, so a sound one can be ahead of its load, but by under a day.
-HOURS_AHEAD = 24
-
 ORDER_ON_DAY = ["report_date", "order_id"]
 
 
@@ -61,36 +60,46 @@ def add_revenue(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
 
 
 def start_closed_days(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each day's revenue to ``closed_days`` once, when no accepted row can change it.
+    """Append each day's revenue to ``closed_days`` once, when no row on time can change it.
 
-    This is a tumbling window under a watermark. Rows dated more than ``HOURS_AHEAD`` after their
-    load are left out, so the watermark can never overtake a row that is on time.
+    Days close by load time. A row dated ahead of its load moves no clock and waits for its own day.
+    Late and undated rows, and any for a day already closed, go to ``uncounted_orders``.
     """
-    is_plausible = F.col("order_timestamp") <= F.col("loaded_at") + hours(HOURS_AHEAD)
-    # Streams have no distinct count. Grouping by order first gives it, in many small state rows.
-    per_order = (
-        stage(landing_stream(warehouse, ORDERS), ORDERS)
-        .where(_is_on_time() & is_plausible)
-        .withColumn("event_time", utc_instant(F.col("order_timestamp")))
-        .withWatermark("event_time", f"{LOOKBACK_HOURS + HOURS_AHEAD} hours")
-        .groupBy(F.window("event_time", "1 day"), "order_id")
-        .agg(*_sums_of_orders())
-    )
-    days = per_order.groupBy("window").agg(
-        F.count("order_id").alias("total_orders"), *_sums_of_sums()
-    )
-    report_date = F.to_date(utc_wall_clock(F.col("window.start"))).alias("report_date")
-    closed = days.select(report_date, "*").drop("window")
-    return start_job(warehouse, "closed_days", closed, append_closed_days, every)
-
-
-def append_closed_days(warehouse: Warehouse, days: DataFrame, batch_id: int) -> None:
-    table = warehouse.table("closed_days")
-    if has_batch(table, batch_id):
-        # Spark only advances its state for a batch that has been read to the end.
-        days.write.format("noop").mode("append").save()
-    else:
-        table.append(days, batch_id=batch_id)
+    return start_job(warehouse, "day_closing", landing_stream(warehouse, ORDERS), close_days, every)
+
+
+def close_days(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
+    """Add a batch to ``open_days``, which has a row per day and order, and close what is due.
+
+    That table is written last, so a replay after a stop still sees it as it was before the batch.
+    """
+    waiting = warehouse.table("open_days")
+    if has_batch(waiting, batch_id):
+        return
+    closed, uncounted = warehouse.table("closed_days"), warehouse.table("uncounted_orders")
+    was_open_from = F.lit(waiting.properties.get("open_from")).cast("date")
+    due_before = F.to_date(F.max("load_ts") - hours(LOOKBACK_HOURS))
+    (open_from,) = landed.agg(F.greatest(was_open_from, due_before).cast("string")).first()
+    is_due = F.col("report_date") < F.lit(open_from).cast("date")
+    counts = _is_on_time() & ~(F.col("order_date") < was_open_from).eqNullSafe(True)
+
+    with cached(stage(landed, ORDERS).drop(*HASHES[ORDERS])) as orders:
+        accepted = orders.where(counts).withColumnRenamed("order_date", "report_date")
+        rows = accepted.groupBy(*ORDER_ON_DAY).agg(*_sums_of_orders())
+        if waiting.version:
+            rows = rows.unionByName(waiting.read()).groupBy(*ORDER_ON_DAY).agg(*_sums_of_sums())
+        days = rows.where(is_due).groupBy("report_date")
+        outputs = {
+            closed: days.agg(F.count("order_id").alias("total_orders"), *_sums_of_sums()),
+            uncounted: orders.where(~counts),
+        }
+        writes = {
+            table.path: partial(table.append, output, batch_id=batch_id)
+            for table, output in outputs.items()
+            if not has_batch(table, batch_id)
+        }
+        run_together(warehouse.spark, writes)
+        waiting.replace(rows.where(~is_due), batch_id=batch_id, open_from=open_from)
 
 
 def _is_on_time() -> Column:

@@ -17,14 +17,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.models.feeds import Feed
 from tillhouse.plans.warehouse import LANDING_SCHEMA, Warehouse
-from tillhouse.sources.batch_files import REMEMBER_FILES_FOR
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import COMMIT_PREFIX, Table
+
+# A file stream ignores files that are this much older than its newest. The default is a week.
+REMEMBER_FILES_FOR = "36500d"
+
+# A running job removes its own older copies of a table. These many stay for readers under way.
+KEPT_VERSIONS = 12
 
 
 def landing_stream(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The rows of a landing table as they are appended. A write appears whole or not at all."""
-    path = warehouse.table(feed.landing_table).path
+    table = warehouse.table(feed.landing_table)
+    path = table.path
+    if copies := [folder for folder in table.unused_folders() if f"/{COMMIT_PREFIX}" in folder]:
+        raise RuntimeError(f"A stream would read superseded rows too. Remove {copies} first.")
     FileSystem(warehouse.spark, path).make_folder(path)
     reader = warehouse.spark.readStream.schema(LANDING_SCHEMA)
     return reader.options(recursiveFileLookup=True, maxFileAge=REMEMBER_FILES_FOR).parquet(path)
@@ -42,10 +50,18 @@ def start_job(
     With an interval such as ``'5 minutes'`` the job keeps running. Without one it takes what has
     arrived and stops.
     """
+    # With a handle of its own, the job can never expire what another one is still writing.
+    warehouse = Warehouse(warehouse.spark, warehouse.root)
     trigger = {"processingTime": every} if every else {"availableNow": True}
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        process(warehouse, batch, batch_id)
+        if (batch_id + 1) % KEPT_VERSIONS == 0:
+            warehouse.expire(KEPT_VERSIONS)
+
     return (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: process(warehouse, batch, batch_id))
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        stream.writeStream.foreachBatch(run_batch)
+        .option("checkpointLocation", warehouse.checkpoint_folder(name))
         .trigger(**trigger)
         .start()
     )
