@@ -52,7 +52,7 @@ def test_odd_rows_and_trained_spans(spark):
 
 
 def test_a_very_long_conversation_comes_whole_in_parts(spark):
-    turns = [(1, turn, "user", str(turn)) for turn in range(25)]
+    turns = 2 * [(1, 1000 * turn, "user", str(turn)) for turn in range(25)]
     turns += [(2, turn, "user", str(turn)) for turn in range(24)]
     parts = rows(format_chats(constant_rows(spark, turns, TURNS), PLAIN, 10), "part", "text")
     assert [part for part, _ in parts] == [0, 1, 2]

@@ -41,22 +41,31 @@ def format_chats(
     ``text``, and ``trained_spans``: where the trained role's words start and end in it, in code
     points from 0, end excluded.
 
-    A conversation is one row, part 0. One with more than ``turns_per_part`` turns comes as several,
-    one for each such range of turn numbers, whose texts in order of ``part`` make up the whole.
+    A conversation is one row, part 0. One with more than ``turns_per_part`` turns comes in parts of
+    that many, whose texts make up the whole, so that no task ever has to hold all of it.
 
     Turns go by number, null last, then by role and a hash of the text. A repeated row counts once.
     A null role is written "unknown" and a null text is empty. Texts are neither cut nor escaped.
     Rows without ``conv_id`` are left out, and other columns are ignored.
     """
-    kept = broadcast_if_small(materialize(maximal_conversations(turns), "conversations"))
-    number = F.coalesce("turn", "last_turn", F.lit(0))
+    tidy, order = _tidy(turns), [F.col(name) for name in _TURN_ORDER]
+    digests = tidy.select("conv_id", *order).distinct()
+    placed = with_running_values(digests, ["conv_id"], order, {"length": F.lit(1)})
+    kept = materialize(_maximal_conversations(placed), "conversations")
+
+    def turns_of(conversations: DataFrame) -> DataFrame:
+        return tidy.join(broadcast_if_small(conversations.drop("length")), "conv_id")
+
     is_long = F.col("length") > turns_per_part
-    part = F.when(is_long, F.floor(number / turns_per_part)).otherwise(0)
+    parted = turns_of(kept.where(~is_long)).withColumn("part", F.lit(0).cast("long"))
+    if not (long := kept.where(is_long)).isEmpty():
+        part = F.floor((F.col("length") - 1) / turns_per_part).alias("part")
+        parts = placed.select(*digests.columns, part)
+        parted = parted.unionByName(turns_of(long).join(parts, digests.columns))
+
     in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text")))
     return (
-        _tidy(turns)
-        .join(kept, "conv_id")
-        .groupBy("conv_id", part.alias("part"), "n_copies")
+        parted.groupBy("conv_id", "part", "n_copies")
         .agg(in_order.alias("turns"))
         .select(
             "conv_id",
@@ -69,21 +78,17 @@ def format_chats(
     )
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def _maximal_conversations(placed: DataFrame) -> DataFrame:
     """The conversations that are not the beginning of a longer one; of equal ones the least id.
 
-    Returns ``conv_id``, ``last_turn``, ``length`` and ``n_copies``. Roles and texts decide, not
-    the turn numbers. A prefix's hash is the one before it plus that of the turn at its position,
-    in two lanes of 64 bits.
+    Returns ``conv_id``, ``length`` and ``n_copies``. Roles and texts decide, not the turn numbers.
+    A prefix's hash is the one before it plus that of the turn at its place, in two 64-bit lanes.
     """
-    order = [F.col(name) for name in _TURN_ORDER]
-    digests = _tidy(turns).select("conv_id", *_TURN_ORDER).distinct()
-    placed = with_running_values(digests, ["conv_id"], order, {"length": F.lit(1)})
     lanes = {
         lane: F.xxhash64(F.lit(lane), "length", "digest").cast("decimal(28, 0)")
         for lane in ("high", "low")
     }
-    placed = placed.select("conv_id", "turn", "length", "digest")
+    placed = placed.select("conv_id", "length", "digest")
     prefixes = with_running_values(placed, ["conv_id"], [F.col("length")], lanes)
 
     key = ["length", *lanes]
@@ -91,12 +96,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     continued = prefixes.select((F.col("length") - 1).alias("length"), *before).distinct()
     return (
         prefixes.groupBy("conv_id")
-        .agg(F.max(F.struct(*key)).alias("whole"), F.max("turn").alias("last_turn"))
-        .select("conv_id", "last_turn", "whole.*")
+        .agg(F.max(F.struct(*key)).alias("whole"))
+        .select("conv_id", "whole.*")
         .groupBy(*key)
-        .agg(F.min(F.struct("conv_id", "last_turn")).alias("first"), F.count("*").alias("n_copies"))
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
         .join(continued, key, "left_anti")
-        .select("first.*", "length", "n_copies")
+        .select("conv_id", "length", "n_copies")
     )
 
 
@@ -106,7 +111,7 @@ def _tidy(turns: DataFrame) -> DataFrame:
     return turns.dropna(subset="conv_id").select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
-        F.col("turn").cast("long").alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
         F.array_position(F.array(*map(F.lit, SPEAKING_ORDER), role), role).alias("speaker"),
         F.md5(F.concat_ws(":", F.length(role), role, text)).alias("digest"),
         role.alias("role"),
