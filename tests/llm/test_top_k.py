@@ -56,7 +56,7 @@ def test_odd_rows(spark):
         (1, [1.0]),
         (2, []),
         (3, [0.0, 1.0]),
-        (4, [1e30, 0.0]),
+        (4, [1e300, 0.0]),
         (5, None),
         (6, [1.0, None]),
         (7, [float("nan"), 1.0]),

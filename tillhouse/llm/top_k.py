@@ -42,7 +42,7 @@ def top_k_search(
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     A component x counts as the integer floor(scale * x), so scores are exact and the same on any
-    machine. One beyond the range of a long is given as its limit. Ties go to the smaller id. With
+    machine. Integers beyond the range of a long count as its limit. Ties go to the smaller id. With
     ``exclude_self``, a query skips the candidate that has its id.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. A short
@@ -67,6 +67,7 @@ def top_k_search(
         asked, offered = (tile.filter(pc.equal(tile["is_query"], side)) for side in (True, False))
         ids = [side["id"].to_numpy() for side in (asked, offered)]
         grids = [np.floor(scale * as_matrix(side["vector"], width)) for side in (asked, offered)]
+        grids = [grid.clip(_LONG.min, _LONG.max) for grid in grids]
         found = search_block(*ids, *grids, k, exclude_self)
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
