@@ -55,12 +55,13 @@ def profile_documents(docs: DataFrame, words: int) -> DataFrame:
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(docs), text_bytes // TEXT_BYTES_PER_BUCKET)
-    largest = F.max(F.when(F.col("n_shingles").isNotNull(), F.struct("n_shingles", "fingerprint")))
-    n_rows = F.count("n_shingles")
+    largest, n_rows = F.max(F.struct("n_shingles", "fingerprint")), F.count("*")
     return (
         docs.mapInArrow(partial(_post, words=words, buckets=buckets), from_arrow_schema(_CENSUS))
         .groupBy("bucket")
-        .applyInArrow(_refute, from_arrow_schema(_PROFILE))
+        .applyInArrow(lambda bucket: _refute(bucket, buckets), from_arrow_schema(_CENSUS))
+        .groupBy("bucket")
+        .applyInArrow(_settle, from_arrow_schema(_PROFILE))
         .groupBy("doc_id")
         .agg(
             n_rows.alias("n_rows"),
@@ -112,15 +113,23 @@ def _postings(
     )
 
 
-def _refute(bucket: pa.Table) -> pa.Table:
-    """Pass on the bucket's profiles, and take back each claim to a key that came twice."""
+def _refute(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Send each claim to a key that came twice to its holder's profile, again in packed rows."""
     keys = from_blobs(bucket["keys"], np.uint32)
     alone = _occurs_once(np.concatenate([keys, from_blobs(bucket["repeated"], np.uint32)]))
-    holders = from_blobs(bucket["holders"], np.int64)
-    ids, refuted = np.unique(holders[~alone[: len(keys)]], return_counts=True)
-    profiles = bucket.select(_PROFILE.names).drop_null().cast(_PROFILE)
-    corrections = pa.table({"doc_id": ids, "own": -refuted})
-    return pa.concat_tables([profiles, corrections], promote_options="default")
+    refuted = from_blobs(bucket["holders"], np.int64)[~alone[: len(keys)]]
+    refuted = refuted[np.argsort(refuted % buckets, kind="stable")]
+    homes, counts = np.unique(refuted % buckets, return_counts=True)
+    replies = pa.table(_census_rows(bucket=homes, holders=as_blobs(refuted, counts)))
+    return pa.concat_tables([bucket.filter(bucket["doc_id"].is_valid()).cast(_CENSUS), replies])
+
+
+def _settle(bucket: pa.Table) -> pa.Table:
+    """The bucket's profiles without their refuted claims."""
+    profiles = bucket.select(_PROFILE.names).drop_null()
+    ids, refuted = profiles["doc_id"].to_numpy(), np.sort(from_blobs(bucket["holders"], np.int64))
+    lost = np.searchsorted(refuted, ids, "right") - np.searchsorted(refuted, ids)
+    return profiles.drop_columns("own").append_column("own", [profiles["own"].to_numpy() - lost])
 
 
 def _census_rows(**columns: object) -> pa.RecordBatch:
