@@ -48,6 +48,8 @@ PAGES = {
         <h1>{TITLE}</h1>{STORY}</div><div class="footer">{OTHER}</div></form>""",
     "second-level title": f"""<nav>{LINKS}</nav><div class="content"><h2>{TITLE}</h2>{STORY}</div>
         <footer>{OTHER}</footer>""",
+    "in parts": f"""<nav>{LINKS}</nav><div class="content"><h1>{TITLE}</h1><div><p>{FIRST}<p>Oh.
+        </div><span class="advert">{OTHER}</span><div><p>{SECOND}</p></div></div>""",
     "bare": f"<h1>{TITLE}</h1>{STORY}",
 }
 
@@ -86,7 +88,7 @@ def test_held_out_sample_pages_come_out_exactly(spark, model):
         ('<script>"</p>"</script ><style>p{}</style><!-- <p>x --><title>t</title>a', ["a"]),
         ('<img alt="a > b"><svg/>c<svg><text>d</text></svg></div>e<a href="', ["c", "e"]),
         ("<![if x]>a<script>never closed", ["a"]),
-        pytest.param(f"&#{'9' * 5000};", ["�"], id="endless reference"),
+        pytest.param(f"&#{'9' * 5000};", ["�"], id="endless entity"),
     ],
 )
 def test_reading_markup(page, blocks):

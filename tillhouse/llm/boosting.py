@@ -41,9 +41,9 @@ class BoostedTrees:
 def fit_trees(
     columns: np.ndarray,
     labels: np.ndarray,
-    n_trees: int = 60,
+    n_trees: int = 80,
     depth: int = 6,
-    learning_rate: float = 0.3,
+    learning_rate: float = 0.25,
     seed: int = 0,
 ) -> BoostedTrees:
     """Lower the logistic loss by a Newton step per tree. Each tree sees half of the features."""

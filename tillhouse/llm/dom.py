@@ -19,6 +19,7 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol
     p pre section select summary table tbody td tfoot th thead tr ul""".split()
 )
+INLINE_WRAPPERS = frozenset(("a", "ins", "small", "span"))
 LINE_BREAKS = frozenset(("br", "hr"))
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
@@ -38,7 +39,7 @@ _MARKUP = re.compile(
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-# Python refuses to read a number of thousands of digits. Eight already make an invalid reference.
+# Python refuses to read a number of thousands of digits. Eight already make an invalid entity.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -46,7 +47,8 @@ class Forest:
     """The nodes of some pages in page order, so that node i's subtree is ``i`` to ``ends[i]``.
 
     Each page has a root, which is its own parent. Text is in leaves, one for each block, with
-    character references decoded and white space collapsed.
+    entities decoded and white space collapsed. A block that is wholly inside inline elements has
+    their attributes.
     """
 
     def __init__(self, pages: Iterable[str | None]):
@@ -81,8 +83,7 @@ class _Builder:
         self.nodes: list[list] = []
         self._open: list[int] = []
         self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
+        self._start_block()
 
     def read(self, page: str) -> None:
         self._start(PAGE, "")
@@ -93,11 +94,14 @@ class _Builder:
                     text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
                 self._pieces.append(text)
                 self._link_chars += in_link * len(text)
+                self._is_bare |= not (self._wrapping or text.isspace())
             if not tag:
                 continue
             tag = tag.lower()
-            if tag == "a":
-                in_link = not slash and "href" in attributes.lower()
+            if tag in INLINE_WRAPPERS:
+                self._wrappers += [] if self._wrapping else [attributes]
+                self._wrapping = max(self._wrapping + (-1 if slash else 1), 0)
+                in_link = "href" in attributes.lower() if tag == "a" else in_link
             elif tag in LINE_BREAKS:
                 self._end_block()
             elif tag in BLOCK_TAGS or tag == PAGE:
@@ -126,5 +130,10 @@ class _Builder:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             linked = min(self._link_chars, len(text))
-            self.nodes.append([TEXT, "", text, linked, self._open[-1], len(self.nodes) + 1])
+            attributes = "" if self._is_bare else " ".join(self._wrappers)
+            self.nodes.append([TEXT, attributes, text, linked, self._open[-1], len(self.nodes) + 1])
+        self._start_block()
+
+    def _start_block(self) -> None:
         self._pieces, self._link_chars = [], 0
+        self._wrappers, self._wrapping, self._is_bare = [], 0, False

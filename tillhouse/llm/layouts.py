@@ -37,6 +37,10 @@ class _Layout:
         if self.maybe(0.5):
             column = self.region("main", Cue.CONTENT, column)
         middle = self.some(0.3, self.sidebar) + column + self.some(0.4, self.sidebar)
+        if self.maybe(0.12):
+            beside = self.random.choice((self.sidebar(), self.words(3, 30)))
+            below = f"<tr><td>{self.words(3, 20)}" * self.maybe(0.5)
+            middle = f"<table><tr><td>{self.menu()}<td>{column}<td>{beside}{below}</table>"
         top = self.some(0.6, self.masthead, self.menu) + self.some(0.4, self.notice, self.advert)
         bottom = self.some(0.9, self.footer) + self.some(0.2, self.notice)
         return self.wrapped(top + self.wrapped(middle) + bottom)
@@ -47,16 +51,20 @@ class _Layout:
             blocks.append(self.paragraph())
             blocks.append(self.some(0.05, self.heading, self.items, self.table, self.insert))
             blocks.append(self.some(0.025, self.advert, self.link_list, self.form, self.callout))
-        if self.maybe(0.15):
-            sections = (blocks[start : start + 6] for start in range(0, len(blocks), 6))
-            blocks = [self.region("section", Cue.CONTENT, "".join(each)) for each in sections]
+        if self.maybe(0.25):
+            size, tag = self.random.choice((3, 6, 12, 24)), self.random.choice(("div", "section"))
+            name = self.random.choice(("", "", "text"))
+            sections = (blocks[start : start + size] for start in range(0, len(blocks), size))
+            blocks = [f'<{tag} class="{name}">{"".join(each)}</{tag}>' for each in sections]
         body = "".join(blocks)
         if self.maybe(0.4):
             body = self.region("div", Cue.CONTENT, body)
         headline = self.main(self.random.choice(("h1",) * 6 + ("h2",)), self.words(1, 14))
         if self.maybe(0.25):
             headline = self.region("header", Cue.HEADER, headline + self.some(0.3, self.menu))
-        ending = self.some(0.15, self.link_list, self.comments, self.footer, self.teasers)
+        ending = self.some(0.15, self.link_list, self.teasers)
+        if 1 in (self.named, self.semantic):
+            ending += self.some(0.15, self.footer) + self.some(0.2 * self.named, self.comments)
         if self.maybe(0.1):
             return headline * self.maybe(0.6) + self.region("article", Cue.CONTENT, body + ending)
         return self.region("article", Cue.CONTENT, headline + body + ending)
@@ -121,7 +129,8 @@ class _Layout:
 
     def callout(self) -> str:
         """Prose that only its markup sets apart."""
-        start = self.random.choice(("aside", "div hidden", 'div class="ad"', 'p class="notice"'))
+        starts = ("aside", "div hidden", 'div class="ad"', 'p class="notice"', 'span class="ad"')
+        start = self.random.choice(starts)
         text = self.words(2, 50)
         inner = f"<p>{text}</p>" if start[0] != "p" and self.maybe(0.5) else text
         return f"<{start}>{inner}</{start.split()[0]}>"
@@ -162,7 +171,7 @@ class _Layout:
 
     def region(self, tag: str, cue: Cue, inner: str) -> str:
         tag = tag if self.maybe(self.semantic) else "div"
-        name = self.random.choice(WORD_CUES[cue].split()) if self.maybe(self.named) else "box"
+        name = self.random.choice(WORD_CUES[cue].split() if self.maybe(self.named) else range(1000))
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def main(self, tag: str, inner: str) -> str:

@@ -40,12 +40,12 @@ TAG_CUES = {
 WORD_CUES = {
     Cue.CONTENT: "article blog body content entry main post prose story text",
     Cue.HEADER: "head header masthead topbar",
-    Cue.FURNITURE: """ad advert advertisement advertising alert banner breadcrumb byline comment
-        complementary consent contentinfo cookie copyright dialog disclaimer discussion disqus foot
-        footer gdpr legal login logo menu modal nav navbar navigation newsletter notice overlay
-        pager pagination popular popup promo rail recommended related replies reply respond response
-        search share sharing side sidebar signup social sponsor sponsored subscribe tag teaser
-        toolbar trending widget""",
+    Cue.FURNITURE: """ad adsbygoogle adsense advert advertisement advertising alert aside banner
+        breadcrumb byline comment complementary consent contentinfo cookie copyright dialog
+        disclaimer discussion disqus feedback foot footer gdpr legal login logo menu modal nav
+        navbar navigation newsletter notice overlay pager pagination paywall popular popup promo
+        rail recommended related replies reply respond response search share sharing side sidebar
+        signup skip social sponsor sponsored subscribe tag teaser toolbar trending widget""",
 }
 
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
@@ -99,6 +99,14 @@ def node_features(forest: Forest) -> np.ndarray:
     is_core = held == _page_maximum(forest, held)
     has_core = forest.below(is_core) > 0
 
+    # An article that comes in parts has them in siblings that are written just like the core.
+    _, kinds = np.unique(_markup_codes(forest) * len(chars) + parent, return_inverse=True)
+    is_like_core = np.bincount(kinds, is_core)[kinds] > 0
+
+    # The frame is the smallest element around both the headline and the core.
+    has_both = has_core & has_headline
+    is_frame = has_both & (forest.below(has_both) == 1)
+
     subtree = [
         chars,
         blocks,
@@ -122,10 +130,13 @@ def node_features(forest: Forest) -> np.ndarray:
     context = [
         in_aside,
         forest.above(is_core) * ~in_aside,
+        forest.above(is_like_core) * ~in_aside,
+        forest.above(is_frame) * ~in_aside,
         forest.above(cues[Cue.CONTENT] & has_headline),
         forest.above(cues[Cue.ARTICLE] & has_core),
         forest.above(2 * links > chars),
         forest.below(cues[Cue.ARTICLE])[page],
+        forest.below(aside & ~in_aside[parent])[page],
         forest.below(cues[Cue.CONTENT]),
         siblings,
         chars / chars[parent].clip(1),
@@ -138,6 +149,13 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array(features, np.float32)
 
 
+def _markup_codes(forest: Forest) -> np.ndarray:
+    """One number for all nodes with the same tag and attributes."""
+    codes: dict[tuple[str, str], int] = {}
+    starts = zip(forest.tags, forest.attributes)
+    return np.array([codes.setdefault(start, len(codes)) for start in starts])
+
+
 def _page_maximum(forest: Forest, values: np.ndarray) -> np.ndarray:
     sizes = forest.ends[forest.roots] - forest.roots
     return np.repeat(np.maximum.reduceat(values, forest.roots), sizes)
