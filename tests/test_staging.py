@@ -1,6 +1,7 @@
 """Stored staging, the quality gate and the audits of landed documents."""
 
 from datetime import date
+from pathlib import Path
 
 from tests.helpers import at, landed, load, order, rows
 from tillhouse.audits import documents
@@ -48,6 +49,15 @@ def test_an_increment_of_a_stored_table_opens_only_the_new_files(spark, warehous
     assert rows(warehouse.landed_loads(ORDERS).since(done).rows, "order_id") == [("b",), ("c",)]
 
 
+def test_a_table_made_anew_is_not_taken_for_the_one_already_read(spark, warehouse, tmp_path):
+    table = warehouse.table("orders_raw")
+    table.append(landed(spark, MAY))
+    done = warehouse.landed_loads(ORDERS).since(None).progress
+    Path(table.path).rename(tmp_path / "former")
+    table.append(landed(spark, MAY + JUNE))
+    assert rows(warehouse.landed_loads(ORDERS).since(done).rows, "order_id") == [("b",), ("c",)]
+
+
 def test_the_gate_keeps_reasons_and_documents_and_survives_a_stop(spark, warehouse, stopped_before):
     with stopped_before("published_orders"):
         gate_orders(warehouse, landed(spark, MAY))

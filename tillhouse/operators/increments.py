@@ -147,13 +147,14 @@ class TableLoads(Loads):
 
     def __init__(self, table: Table, as_loads: Callable[[DataFrame], Loads] = Loads):
         self._table, self._version, self._as_loads = table, table.version, as_loads
+        self._identity = table.identity
         self._appended: dict[int, Loads | None] = {}
         everything = as_loads(table.read(self._version))
         retractions = table.properties_at(self._version).get("retractions", 0)
         super().__init__(everything.rows, everything.load_times, retractions)
 
     def since(self, done: Progress | None) -> Increment | None:
-        seen = (done or {}).get("source_versions", {}).get(self._table.path)
+        seen = (done or {}).get("source_versions", {}).get(self._identity)
         if seen == self._version:
             return None
         if seen and (appended := self._appended_after(seen)):
@@ -162,7 +163,7 @@ class TableLoads(Loads):
             if seen and self._table.is_intact(seen):
                 increment = replace(increment, **self._differences_from(seen))
         if increment:
-            increment.progress["source_versions"] = {self._table.path: self._version}
+            increment.progress["source_versions"] = {self._identity: self._version}
         return increment
 
     def _appended_after(self, seen: int) -> Loads | None:

@@ -196,16 +196,20 @@ class Warehouse:
         """A feed's stored staging table."""
         return TableLoads(self.table(feed.staging_table), lambda r: Loads(r.drop("order_month")))
 
+    def stored_loads(self, feed: Feed) -> Loads:
+        """``staged_loads`` with the partition column, by which a reader can skip whole months."""
+        return TableLoads(self.table(feed.staging_table))
+
     def all_loads(self, feed: Feed) -> Loads:
         """Every landed row, staged. What the staging table already holds is not parsed again."""
         landing, staging = self.table(feed.landing_table), self.table(feed.staging_table)
         if not landing.version:
-            return TableLoads(staging)
+            return self.stored_loads(feed)
         landed = self.landed_loads(feed)
         if not staging.is_intact():
             return landed
         if not (pending := landed.pending_for(staging)):
-            return TableLoads(staging)
+            return self.stored_loads(feed)
         if pending.overlaps:
             return landed
         rows = self.staged_loads(feed).rows.unionByName(pending.rows)

@@ -73,6 +73,11 @@ class Table:
     def properties(self) -> dict[str, Any]:
         return self.properties_at(self.version)
 
+    @property
+    def identity(self) -> str | None:
+        """Differs between a table and one made anew under its path, whose versions repeat."""
+        return self._manifest(self.version).get("identity")
+
     def properties_at(self, version: int) -> dict[str, Any]:
         return self._manifest(version)["properties"]
 
@@ -212,6 +217,7 @@ class Table:
             for part in self._parts_of(hidden_name)
         }
         manifest = {
+            "identity": previous.get("identity") or uuid.uuid4().hex,
             "schema": rows.schema.jsonValue(),
             "folders": kept | written,
             "properties": {**previous["properties"], **properties},

@@ -11,7 +11,7 @@ from tillhouse.models.feeds import CUSTOMERS, OPEN_STATUSES, ORDERS, per_feed
 from tillhouse.models.staging import stage
 from tillhouse.models.vault import HUB_CUSTOMER
 from tillhouse.operators.history import next_start
-from tillhouse.operators.keys import latest_per_key, new_keys
+from tillhouse.operators.keys import latest_per_key, new_keys, possibly_among
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import cached
@@ -120,6 +120,7 @@ def match_customers(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> N
     outcome = F.when(seen <= ordered, "known").when(seen <= deadline, "arrived")
     has_passed = (deadline <= latest_load(landed_customers)).eqNullSafe(True)
     with cached(waiting):
+        first_seen = possibly_among(first_seen, waiting, ["customer_id"])
         rows = lookup_join(waiting, first_seen, "customer_id", spread_by="order_id").select(
             *sent.columns,
             outcome.otherwise("unmatched").alias("outcome"),
