@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from tests.helpers import assert_same, data_folder, rows, run_sql
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.piece_vocabulary import load_vocabulary
 from tillhouse.llm.pieces import decode_ids
 from tillhouse.queries.definitions import sql_definition
@@ -27,6 +28,11 @@ def test_a_query_matches_its_definition(spark, query):
     assert_same(query(spark, folder), run_sql(sql_definition(query.__name__, SQL_FOLDER), folder))
 
 
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["nearest-embeddings", data_folder("sf0.001"), str(tmp_path / "found")], spark)
+    assert pq.read_table(tmp_path / "found").column_names == ["query_id", "rank", "vec_id", "score"]
+
+
 def test_every_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
     folder = data_folder("sf0.01")
     sample = pq.read_table(f"{folder}/documents.parquet")

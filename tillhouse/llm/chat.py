@@ -46,7 +46,7 @@ def format_chats(
 
     Turns go by number, null last, then by role and a hash of the text. A repeated row counts once.
     A null role is written "unknown" and a null text is empty. Texts are neither cut nor escaped.
-    Rows without ``conv_id`` are left out, and other columns are ignored.
+    Rows without ``conv_id`` are left out, other columns are ignored, and no turns give no rows.
     """
     tidy, order = _tidy(turns), [F.col(name) for name in _TURN_ORDER]
     digests = tidy.select("conv_id", *order).distinct()

@@ -40,7 +40,9 @@ def cosine_components(
     ``recall``, a closer one more surely, and equal vectors always. Vectors that are null, empty or
     zero, or have a null or non-finite component, link with nothing. A short vector is padded with
     zeros. Rows without an id are left out; an id with several rows stands for its greatest usable
-    vector. Other columns are ignored. ``tile_size`` bounds a task's work and changes no result.
+    vector. Other columns are ignored, and an empty table gives no rows.
+
+    ``tile_size`` bounds the vectors that a task compares at once, and never changes the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

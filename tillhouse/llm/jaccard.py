@@ -47,7 +47,8 @@ def jaccard_components(
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with fewer than
     ``words`` words is one shingle. A null or blank text has none and links with nothing. Texts are
     read whole. Rows without an id are left out; an id with several rows stands for the largest of
-    their sets. Other columns are ignored. Shingles are compared by 58-bit hashes.
+    their sets. Other columns are ignored, and an empty table gives no rows. A pair exactly at the
+    threshold is linked. Shingles are compared by 58-bit hashes.
 
     ``tile_size`` bounds the sets that a task compares at once, and never changes the result.
     """
@@ -93,7 +94,8 @@ def drop_near_duplicates(
     """Keep the document with the least id of each component of ``jaccard_components``.
 
     All columns pass unchanged. Null and blank texts resemble nothing and stay. Rows without an id
-    go. Of several rows with a kept id, the one with the longest text stays.
+    go. Of several rows with a kept id, the one with the longest text stays, ties going by a hash
+    of the row. An empty table stays empty.
     """
     components = jaccard_components(docs, threshold, words, id_column, text_column)
     kept = materialize(components.where("doc_id = component_id").select("doc_id", "n_rows"), "kept")

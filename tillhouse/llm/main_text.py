@@ -66,6 +66,7 @@ def extract_main_text(
     joined by line feeds in page order. A line break ends a block. A null or empty page, or one
     without an article, gives empty text. Broken markup is read as far as it goes. Pages are read
     one by one, repeated or not. Columns with one of the new names are replaced; the others pass.
+    An empty table stays empty.
     """
 
     def compute(chunk: pa.Array) -> tuple:

@@ -106,7 +106,7 @@ def score_documents(docs: DataFrame, model: MaskedModel, text_column: str = "tex
 
     Tokens are the words and runs of punctuation of the whole text. A null or blank text has none,
     a likelihood of 0 and a null perplexity. Rows are scored one by one, repeated or not. Columns
-    with one of the new names are replaced, and the others pass unchanged.
+    with one of the new names are replaced, and the others pass. An empty table stays empty.
     """
 
     def compute(texts: pa.Array) -> tuple:

@@ -33,7 +33,8 @@ def encode(
     model normalizes it, or if it holds U+2581, which the format uses for a space.
 
     A null text has null ids and an empty one no ids; both have 0 tokens. Rows are encoded one by
-    one, repeated or not. Columns with one of the new names are replaced, and the others pass.
+    one, repeated or not. Columns with one of the new names are replaced, and the others pass. An
+    empty table stays empty. Of equally good unigram paths, the one with the longer last piece wins.
     """
     encoder = PieceEncoder(vocabulary)
 

@@ -70,8 +70,9 @@ def score_quality(
 ) -> DataFrame:
     """Add ``expected_grade`` and ``good_probability``, that of grade ``good_from`` or better.
 
-    Each row is scored on its own, on its whole text. A null or blank text has the lowest grade.
-    Columns with one of the new names are replaced, and the others pass unchanged.
+    Each row is scored on its whole text, repeated or not. A null or blank text has the lowest
+    grade. Columns with one of the new names are replaced, and the others pass unchanged, nulls
+    included. An empty table stays empty.
     """
     predict = partial(model.predict, at_least=good_from)
     schema = "expected_grade double, good_probability double"

@@ -50,7 +50,7 @@ def profile_documents(docs: DataFrame, words: int) -> DataFrame:
     """Per ``doc_id`` of (doc_id, text): ``n_rows``, ``n_shingles``, ``fingerprint`` and ``own``.
 
     ``own`` is a lower bound on the shingles that no other document holds. It is counted on the
-    even hashes, by short keys in packed rows, so the shuffle is smaller than the text. Both savings
+    even hashes and by short keys, which keeps the shuffle of the packed rows small. Both savings
     can only lower the bound. An id with several rows stands for its largest set and owns nothing.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
