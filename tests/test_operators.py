@@ -14,7 +14,14 @@ from tillhouse.operators import near_match
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.keys import classify_changes, upsert, upsert_in_one_pass
 from tillhouse.operators.ordering import with_running_values
-from tillhouse.operators.quality import Rule, accepted_values, check_rules, not_null, unique
+from tillhouse.operators.quality import (
+    Rule,
+    accepted_values,
+    check_rules,
+    not_null,
+    unique,
+    unique_key,
+)
 from tillhouse.operators.skew import as_of_join, lookup_join, spread_hot_keys
 
 AS_ON_A_CLUSTER = {
@@ -135,6 +142,12 @@ def test_a_long_run_of_one_character_is_matched_like_any_text(spark, settings):
     assert rows(found) == [(run, f"{run}a")]
 
 
+def test_a_key_and_its_hash_are_judged_apart_in_one_shuffle(spark):
+    table = frame(spark, key=["a", "a", "b", None, None], digest=["A", "A", "B", "none", "none"])
+    results = check_rules(lambda name: table, unique_key("table", "digest", "key"))
+    assert rows(results, "column_name", "failures") == [("digest", 2), ("key", 1)]
+
+
 def test_rules_count_null_rows_and_offending_values(spark):
     table = frame(spark, code=["a", "a", "a", "B", "B", "c", "", None, None])
     tables = {"full": table, "empty": table.limit(0)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillhouse.models.feeds import ORDER_STATUSES
-from tillhouse.operators.quality import Rule, accepted_values, not_null, unique
+from tillhouse.operators.quality import Rule, accepted_values, not_null, unique, unique_key
 
 RULES = (
     *not_null(
@@ -16,7 +16,7 @@ RULES = (
         "source_file_name",
         "loaded_at",
     ),
-    *unique("stg_customers", "hash_customer_id", "customer_id"),
+    *unique_key("stg_customers", "hash_customer_id", "customer_id"),
     *not_null(
         "stg_orders",
         "hash_order_id",
@@ -29,7 +29,7 @@ RULES = (
         "source_file_name",
         "loaded_at",
     ),
-    *unique("stg_orders", "hash_order_id", "order_id"),
+    *unique_key("stg_orders", "hash_order_id", "order_id"),
     *accepted_values("stg_orders", "order_status", ORDER_STATUSES),
     *not_null(
         "stg_inventory",
@@ -40,7 +40,7 @@ RULES = (
         "updated_at",
         "loaded_at",
     ),
-    *unique("stg_inventory", "hash_product_id", "product_id"),
+    *unique_key("stg_inventory", "hash_product_id", "product_id"),
     *not_null("sat_customer_details", "hash_customer_id", "customer_hashdiff", "loaded_at"),
     *not_null("sat_order_details", "hash_order_id", "order_hashdiff", "loaded_at", "order_amount"),
     *not_null("dim_customer", "customer_id", "is_current"),

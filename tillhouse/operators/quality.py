@@ -21,12 +21,17 @@ CHECKS = (NOT_NULL, UNIQUE, ACCEPTED_VALUES)
 
 @dataclass(frozen=True)
 class Rule:
-    """One test of one column. Only ``not_null`` objects to nulls."""
+    """One test of one column. Only ``not_null`` objects to nulls.
+
+    ``digest`` names a column that holds a hash of this one. If both must be unique, one shuffle of
+    the hash answers for both.
+    """
 
     relation: str
     column: str
     check: str
     accepted: tuple[object, ...] = ()
+    digest: str | None = None
 
     def __post_init__(self) -> None:
         if self.check not in CHECKS:
@@ -58,6 +63,10 @@ def unique(relation: str, *columns: str) -> list[Rule]:
     return [Rule(relation, column, UNIQUE) for column in columns]
 
 
+def unique_key(relation: str, digest: str, key: str) -> list[Rule]:
+    return [*unique(relation, digest), Rule(relation, key, UNIQUE, digest=digest)]
+
+
 def accepted_values(relation: str, column: str, values: Sequence[object]) -> list[Rule]:
     return [Rule(relation, column, ACCEPTED_VALUES, tuple(values))]
 
@@ -100,7 +109,8 @@ def check_rules(read: Callable[[str], DataFrame], rules: Sequence[Rule]) -> Data
     # One column per kind of check, of which each rule then picks its own.
     tallies = (
         suspects.groupBy("rule", "value")
-        .count()
+        .agg(F.count("*").alias("rows"), F.max("rider").alias("rider"), F.count("rider").alias("n"))
+        .selectExpr("stack(2, rule, rows, rider, n) AS (rule, count)")
         .groupBy("rule")
         .agg(
             F.sum("count").alias(NOT_NULL),
@@ -123,10 +133,21 @@ def check_rules(read: Callable[[str], DataFrame], rules: Sequence[Rule]) -> Data
 
 
 def _suspect_values(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
-    """(rule, value) for each row and each consecutively numbered rule that it concerns."""
-    values = [
-        F.when(rule.concerns(), F.expr(f"binary(coalesce(string(`{rule.column}`), ''))"))
-        for rule in rules.values()
-    ]
-    exploded = rows.select(F.posexplode(F.array(*values))).dropna()
-    return exploded.selectExpr(f"pos + {min(rules)} AS rule", "col AS value")
+    """(rule, value, rider) for each row and each numbered rule that it concerns.
+
+    A rider is the rule of a key, which has no rows of its own but travels with its digest's.
+    """
+    numbers = {(rule.column, rule.check): number for number, rule in rules.items()}
+    riders = {
+        numbers[rule.digest, UNIQUE]: number
+        for number, rule in rules.items()
+        if (rule.digest, UNIQUE) in numbers
+    }
+
+    def suspect(number: int, rule: Rule) -> Column:
+        value = F.when(rule.concerns(), F.expr(f"binary(coalesce(string(`{rule.column}`), ''))"))
+        rider = F.when(rules[riders.get(number, number)].concerns(), riders.get(number)).cast("int")
+        return F.struct(F.lit(number).alias("rule"), value.alias("value"), rider.alias("rider"))
+
+    suspects = [suspect(*pair) for pair in rules.items() if pair[0] not in riders.values()]
+    return rows.select(F.inline(F.array(*suspects))).dropna(subset="value")
