@@ -14,6 +14,10 @@ from tillhouse.llm.arrays import chunks, lengths_of
 
 # A task works on about this much of a column at a time, whatever the size of Spark's batches.
 CHUNK_SIZE = 1 << 20
+# Spark's batches are 64 MB by default, and the JVM and each Python worker hold several of them.
+ARROW_BATCH_BYTES = 1 << 21
+# A batch ends with the row that passes its limit. A chunk of this size takes most batches whole.
+WHOLE_BATCH = ARROW_BATCH_BYTES * 3 // 2
 # A table of a few numbers per row stays below about 30 MB at this many rows.
 MAX_BROADCAST_ROWS = 400_000
 
@@ -26,6 +30,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``ARROW_BATCH_BYTES``, unless it has its own limit."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows, and mark it for broadcast if it is small.
 
@@ -45,6 +56,7 @@ def with_computed(
 
     Only ``source`` leaves the JVM. Columns that already have one of the new names are replaced.
     """
+    use_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.arrays import as_blobs, as_lists, lengths_of, offsets_of
-from tillhouse.llm.frames import with_computed
+from tillhouse.llm.frames import WHOLE_BATCH, with_computed
 from tillhouse.llm.piece_vocabulary import SPACE, PieceVocabulary
 from tillhouse.llm.viterbi import StreamingViterbi
 
-# The larger a chunk of text, the more of its words are repeats.
-CHUNK_BYTES = 3 << 20
-
 
 def encode(
     docs: DataFrame, vocabulary: PieceVocabulary, text_column: str = "text", verify: bool = False
@@ -47,7 +44,8 @@ def encode(
         return [ids, lengths_of(ids), same]
 
     schema = "token_ids array<int>, n_tokens long" + (", round_trips boolean" if verify else "")
-    return with_computed(docs, F.col(text_column).cast("string"), compute, schema, CHUNK_BYTES)
+    # The larger a chunk of text, the more of its words are repeats.
+    return with_computed(docs, F.col(text_column).cast("string"), compute, schema, WHOLE_BATCH)
 
 
 def decode(

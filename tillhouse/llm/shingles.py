@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.arrays import as_blobs, chunks, from_blobs, lengths_of, owners_of, run_starts
-from tillhouse.llm.frames import shuffle_partitions
+from tillhouse.llm.frames import WHOLE_BATCH, shuffle_partitions, use_small_batches
 from tillhouse.llm.tokens import Tokens, ngram_hashes
 
 # A shingle is a hash of this many bits, which leaves room in a long for its order of frequency.
 SHINGLE_BITS = 58
-CENSUS_CHUNK_BYTES = 1 << 21
 TEXT_BYTES_PER_BUCKET = 1 << 24
 
 _PROFILE = pa.schema(
@@ -53,6 +52,7 @@ def profile_documents(docs: DataFrame, words: int) -> DataFrame:
     even hashes and by short keys, which keeps the shuffle of the packed rows small. Both savings
     can only lower the bound. An id with several rows stands for its largest set and owns nothing.
     """
+    use_small_batches(docs.sparkSession)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(docs), text_bytes // TEXT_BYTES_PER_BUCKET)
     largest, n_rows = F.max(F.struct("n_shingles", "fingerprint")), F.count("*")
@@ -78,7 +78,7 @@ def _post(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterat
     A chunk posts a shingle once however many documents hold it, so no bucket is hot.
     """
     for batch in batches:
-        for part in chunks(lengths_of(batch["text"]), CENSUS_CHUNK_BYTES):
+        for part in chunks(lengths_of(batch["text"]), WHOLE_BATCH):
             ids = batch["doc_id"][part].to_numpy()
             shingles, sizes = shingle_sets(batch["text"][part], words)
             even = shingles & 1 == 0
