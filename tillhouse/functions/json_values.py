@@ -22,10 +22,12 @@ JSON_TYPES = {"": "string", "{": "object", "[": "array", "t": "boolean", "f": "b
 # Two of the code points that Unicode reserves for a program's internal use.
 _MARK = "﷐﷯"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# Faster, and enough where strings stay as they are for the parser to judge.
+_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE\d])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Each match starts where the last one ended and steps over whole strings.
-_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_QUOTED}|{_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
 
 
