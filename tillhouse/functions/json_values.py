@@ -20,7 +20,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_TYPES = {"": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 # Two of the code points that Unicode reserves for a program's internal use.
-_MARK = "﷐﷯"
+_MARK = chr(0xFDD0) + chr(0xFDEF)
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 # Faster, and enough where strings stay as they are for the parser to judge.
 _QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
