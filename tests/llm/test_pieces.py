@@ -23,6 +23,8 @@ FRAGMENTS = [" ", "     ", "a", "aaaa", "the", "ing", "tion", "=====", "\n", "é
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 # A unigram vocabulary made up for the tests. Its sums are exact, so ties are real.
 UNIGRAMS = {"▁": -3, "a": -4, "b": -4, "ab": -3, "ba": -3, "aa": -5, "▁ab": -5.5, "abba": -5.75}
+# User-defined pieces made up for the tests. Some overlap, and one spans two words.
+SYMBOLS = ["<turn>", "<turn>user", "</turn>", "a▁the", "[*]", "日本"]
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +64,28 @@ def test_unigram_ids_are_those_of_the_package(unigrams, texts):
     assert encoder.encode(texts).to_pylist() == package.encode(texts, num_threads=1)
 
 
+@pytest.fixture(scope="module")
+def with_symbols(vocabulary, tmp_path_factory):
+    proto = ModelProto.FromString(vocabulary.model)
+    for symbol in SYMBOLS:
+        proto.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    path = tmp_path_factory.mktemp("model") / "symbols.model"
+    path.write_bytes(proto.SerializeToString())
+    return PieceEncoder(load_vocabulary(str(path))), SentencePieceProcessor(model_file=str(path))
+
+
+MARKED = st.sampled_from([*FRAGMENTS, "<turn>", "</turn>", "user", "<tu", "rn>", "[*]", "a the"])
+
+
+@given(st.lists(st.lists(MARKED, max_size=20).map("".join), min_size=1, max_size=5))
+@example(["<tu", "rn>", "<turn>", "user", "<turn>users"])
+def test_user_defined_pieces_stay_whole(with_symbols, texts):
+    encoder, package = with_symbols
+    ids = encoder.encode(texts)
+    assert ids.to_pylist() == package.encode(texts, num_threads=1)
+    assert decode_ids(ids, encoder.vocabulary) == texts
+
+
 def test_an_endless_stream_is_committed_within_a_short_window(vocabulary):
     chance, lattice, read = random.Random(0), vocabulary.lattice, []
 

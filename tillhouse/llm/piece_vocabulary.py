@@ -21,7 +21,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 class PieceVocabulary:
     """The ``ids`` of the lattice's nodes, and the bytes, or ``surfaces``, that the ids stand for.
 
-    ``byte_ids`` is empty unless the model spells unknown characters in bytes.
+    ``byte_ids`` is empty unless the model spells unknown characters in bytes. ``symbols`` has the
+    ids of the user-defined pieces, such as chat markers, which are never split or merged.
     """
 
     model: bytes
@@ -32,6 +33,7 @@ class PieceVocabulary:
     surfaces: pa.Array
     prefix: str
     keeps_words_apart: bool
+    symbols: dict[bytes, int]
 
 
 def load_vocabulary(path: str | None = None) -> PieceVocabulary:
@@ -47,7 +49,7 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     if trainer.treat_whitespace_as_suffix:
         raise ValueError("Models that put the space after a word are not supported.")
 
-    ids, scores, byte_ids, surfaces = {}, {}, {}, []
+    ids, scores, byte_ids, symbols, surfaces = {}, {}, {}, {}, []
     for number, entry in enumerate(proto.pieces):
         if entry.type == kinds.NORMAL:
             text = entry.piece.replace(SPACE, " ")
@@ -59,8 +61,11 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
             surfaces.append(bytes([byte]))
         elif entry.type in (kinds.UNKNOWN, kinds.CONTROL):
             surfaces.append(trainer.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
+        elif entry.type == kinds.USER_DEFINED:
+            surfaces.append(entry.piece.replace(SPACE, " ").encode())
+            symbols[surfaces[-1]] = number
         else:
-            raise ValueError(f"The user-defined or unused piece {entry.piece!r} is not supported.")
+            raise ValueError(f"The unused piece {entry.piece!r} is not supported.")
     lattice = Lattice(scores, by_merges=trainer.model_type == TrainerSpec.BPE)
     return PieceVocabulary(
         model=model,
@@ -71,4 +76,5 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
         surfaces=pa.array(surfaces, pa.binary()),
         prefix=" " if proto.normalizer_spec.add_dummy_prefix else "",
         keeps_words_apart=not any(" " in piece.lstrip(" ") for piece in ids),
+        symbols=symbols,
     )

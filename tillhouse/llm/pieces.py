@@ -6,7 +6,10 @@ segmentation is done here, and gives the same ids as that package.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ def encode(
     A null text has null ids and an empty one no ids; both have 0 tokens. Rows are encoded one by
     one, repeated or not. Columns with one of the new names are replaced, and the others pass. An
     empty table stays empty. Of equally good unigram paths, the one with the longer last piece wins.
+    User-defined pieces are cut out first: the leftmost, and of those the longest.
     """
     encoder = PieceEncoder(vocabulary)
 
@@ -86,10 +90,14 @@ class PieceEncoder:
         if self.vocabulary.keeps_words_apart:
             is_space = np.frombuffer(joined, np.uint8) == ord(" ")
             is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        for start, end in self._symbol_spans(joined, bounds):
+            is_cut[start:end] = False
+            is_cut[[start, end]] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_blobs(np.frombuffer(joined, np.uint8), np.diff(cuts)).dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
+        distinct = words.dictionary
+        by_word = self._with_symbols(distinct, self._encode_words(distinct)).take(words.indices)
         is_null = pa.array([text is None for text in texts])
         offsets = by_word.offsets.take(np.searchsorted(cuts, bounds))
         return pa.ListArray.from_arrays(offsets, by_word.values, mask=is_null)
@@ -102,6 +110,21 @@ class PieceEncoder:
     def _viterbi(self) -> StreamingViterbi:
         return StreamingViterbi(self.vocabulary.lattice)
 
+    def _symbol_spans(self, joined: bytes, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where the user-defined pieces are. None reaches from one text into the next."""
+        if longest_first := sorted(self.vocabulary.symbols, key=len, reverse=True):
+            pattern = re.compile(b"|".join(map(re.escape, longest_first)))
+            for start, end in pairwise(bounds.tolist()):
+                yield from (match.span() for match in pattern.finditer(joined, start, end))
+
+    def _with_symbols(self, words: pa.Array, encoded: pa.Array) -> pa.Array:
+        """The ``encoded`` words, with one id for each that is a user-defined piece."""
+        if not (symbols := self.vocabulary.symbols):
+            return encoded
+        found = pc.index_in(words, pa.array(list(symbols), words.type))
+        whole = pa.array([[number] for number in symbols.values()], encoded.type)
+        return pc.coalesce(whole.take(found), encoded)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Ids are noted by byte, which leaves an unknown character room to be spelled out."""
         vocabulary, bounds = self.vocabulary, offsets_of(lengths_of(words))
