@@ -59,6 +59,18 @@ def test_a_very_long_conversation_comes_whole_in_parts(spark):
     assert "".join(text for _, text in parts) == "".join(f"[user]{turn};" for turn in range(25))
 
 
+def test_short_and_long_conversations_are_compared_with_each_other(spark):
+    def log(conv_id, length, last="same"):
+        texts = ["same"] * (length - 1) + [last]
+        return [(conv_id, turn, "user", text) for turn, text in enumerate(texts)]
+
+    beginning, long = log(1, 4), log(2, 12)
+    short, often_repeated_copy = log(3, 3, "other"), 5 * log(4, 3, "other")
+    logged = constant_rows(spark, beginning + long + short + often_repeated_copy, TURNS)
+    found = rows(format_chats(logged, PLAIN, 10), "conv_id", "part", "n_turns", "n_copies")
+    assert found == [(2, 0, 10, 1), (2, 1, 2, 1), (3, 0, 3, 2)]
+
+
 def test_no_turns(spark):
     assert format_chats(constant_rows(spark, [], TURNS)).isEmpty()
 

@@ -6,9 +6,10 @@ as a conversation of its own. Rolling hashes of the turns find those without mov
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import broadcast_if_small
@@ -20,6 +21,8 @@ SPEAKING_ORDER = ("system", "user", "assistant")
 UNKNOWN_ROLE = "unknown"
 
 _TURN_ORDER = ("unnumbered", "turn", "speaker", "digest")
+_LANES = ("high", "low")
+_LANE_MODULUS = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -48,20 +51,29 @@ def format_chats(
     A null role is written "unknown" and a null text is empty. Texts are neither cut nor escaped.
     Rows without ``conv_id`` are left out, other columns are ignored, and no turns give no rows.
     """
-    tidy, order = _tidy(turns), [F.col(name) for name in _TURN_ORDER]
-    digests = tidy.select("conv_id", *order).distinct()
-    placed = with_running_values(digests, ["conv_id"], order, {"length": F.lit(1)})
-    kept = materialize(_maximal_conversations(placed), "conversations")
+    tidy = _tidy(turns)
+    digests = tidy.select("conv_id", *_TURN_ORDER)
+    sizes = tidy.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"), "long")
+    has_long, long = not long.isEmpty(), broadcast_if_small(long)
+
+    short = digests.join(long, "conv_id", "left_anti").repartition("conv_id").distinct()
+    prefixes = _with_prefix_hashes(short, _sums_in_one_task)
+    if has_long:
+        sliced = _with_prefix_hashes(digests.join(long, "conv_id").distinct(), _sums_in_slices)
+        prefixes = prefixes.unionByName(sliced)
+    kept = materialize(_maximal_conversations(prefixes), "conversations")
 
     def turns_of(conversations: DataFrame) -> DataFrame:
-        return tidy.join(broadcast_if_small(conversations.drop("length")), "conv_id")
+        return tidy.join(broadcast_if_small(conversations), "conv_id")
 
-    is_long = F.col("length") > turns_per_part
-    parted = turns_of(kept.where(~is_long)).withColumn("part", F.lit(0).cast("long"))
-    if not (long := kept.where(is_long)).isEmpty():
+    parted = turns_of(kept.join(long, "conv_id", "left_anti"))
+    parted = parted.withColumn("part", F.lit(0).cast("long"))
+    if has_long:
         part = F.floor((F.col("length") - 1) / turns_per_part).alias("part")
-        parts = placed.select(*digests.columns, part)
-        parted = parted.unionByName(turns_of(long).join(parts, digests.columns))
+        parts = sliced.select(*digests.columns, part)
+        long_turns = turns_of(kept.join(long, "conv_id"))
+        parted = parted.unionByName(long_turns.join(parts, digests.columns))
 
     in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text")))
     return (
@@ -78,30 +90,52 @@ def format_chats(
     )
 
 
-def _maximal_conversations(placed: DataFrame) -> DataFrame:
+def _with_prefix_hashes(
+    digests: DataFrame, with_sums: Callable[[DataFrame, Mapping[str, Column]], DataFrame]
+) -> DataFrame:
+    """Add the ``length`` and the hash of the prefix that each turn ends.
+
+    A prefix's hash is the one before it plus that of the turn at its place, in two lanes.
+    """
+    placed = with_sums(digests, {"length": F.lit(1)})
+    return with_sums(placed, {lane: _turn_hash(lane) for lane in _LANES})
+
+
+def _turn_hash(lane: str) -> Column:
+    return F.xxhash64(F.lit(lane), "length", "digest").cast("decimal(28, 0)")
+
+
+def _sums_in_one_task(turns: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return turns.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+
+
+def _sums_in_slices(turns: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+    return with_running_values(turns, ["conv_id"], [F.col(name) for name in _TURN_ORDER], terms)
+
+
+def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     """The conversations that are not the beginning of a longer one; of equal ones the least id.
 
-    Returns ``conv_id``, ``length`` and ``n_copies``. Roles and texts decide, not the turn numbers.
-    A prefix's hash is the one before it plus that of the turn at its place, in two 64-bit lanes.
+    Returns ``conv_id`` and ``n_copies``. Roles and texts decide, not the turn numbers.
     """
-    lanes = {
-        lane: F.xxhash64(F.lit(lane), "length", "digest").cast("decimal(28, 0)")
-        for lane in ("high", "low")
-    }
-    placed = placed.select("conv_id", "length", "digest")
-    prefixes = with_running_values(placed, ["conv_id"], [F.col("length")], lanes)
-
-    key = ["length", *lanes]
-    before = [(F.col(lane) - term).alias(lane) for lane, term in lanes.items()]
-    continued = prefixes.select((F.col("length") - 1).alias("length"), *before).distinct()
+
+    def folded(lane: str, total: Column) -> Column:
+        return F.pmod(total, F.lit(_LANE_MODULUS)).cast("long").alias(lane)
+
+    key = ["length", *_LANES]
+    through = [folded(lane, F.col(lane)) for lane in _LANES]
+    before = [folded(lane, F.col(lane) - _turn_hash(lane)) for lane in _LANES]
+    continued = prefixes.where("length > 1").select((F.col("length") - 1).alias("length"), *before)
     return (
         prefixes.groupBy("conv_id")
-        .agg(F.max(F.struct(*key)).alias("whole"))
+        .agg(F.max(F.struct("length", *through)).alias("whole"))
         .select("conv_id", "whole.*")
         .groupBy(*key)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(continued, key, "left_anti")
-        .select("conv_id", "length", "n_copies")
+        .join(continued.distinct(), key, "left_anti")
+        .select("conv_id", "n_copies")
     )
 
 
@@ -113,7 +147,7 @@ def _tidy(turns: DataFrame) -> DataFrame:
         F.col("turn").isNull().alias("unnumbered"),
         F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
         F.array_position(F.array(*map(F.lit, SPEAKING_ORDER), role), role).alias("speaker"),
-        F.md5(F.concat_ws(":", F.length(role), role, text)).alias("digest"),
+        F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest"),
         role.alias("role"),
         text.alias("text"),
     )
