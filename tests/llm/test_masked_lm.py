@@ -13,7 +13,7 @@ import pytest
 from tests.helpers import data_folder
 from tillhouse.llm.frames import read_table
 from tillhouse.llm.lexicon import count_lexicon
-from tillhouse.llm.masked_lm import Training, score_documents, train_masked_model
+from tillhouse.llm.masked_lm import MaskedModel, Training, score_documents, train_masked_model
 from tillhouse.llm.window_network import NetworkShape, WindowNetwork
 from tillhouse.session import constant_rows
 
@@ -73,11 +73,33 @@ def test_the_network_is_normalized_and_its_gradient_is_right():
 
 def test_a_small_lexicon_still_counts_every_token(spark):
     texts = [("common " * 50,), (" ".join(f"rare{number}" for number in range(3000)),)]
-    lexicon = count_lexicon(constant_rows(spark, texts, "text string"), slots=2048, max_keys=10)
+    lexicon, _ = count_lexicon(constant_rows(spark, texts, "text string"), slots=2048, max_keys=10)
     assert len(lexicon.keys) == 1
     assert lexicon.slot_counts.sum() == 50 + 3000 + 1024
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["shuffled", "broadcast"])
+def test_unlisted_tokens_score_as_if_they_were_listed(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tillhouse.llm.masked_lm.MAX_BROADCAST_ROWS", broadcast_rows)
+    frequent = " ".join(f"often{number}" for number in range(70))
+    rare = [" ".join(f"rare{number % 150}" for number in range(end)) for end in (40, 200)]
+    texts = [*[frequent] * 9, *rare, None, ""]
+    docs = constant_rows(spark, [(text, 1, 2) for text in texts], "text string, row int, gain int")
+    shape = NetworkShape(groups=33)
+
+    def model_listing(max_keys: int) -> MaskedModel:
+        lexicon, rare_counts = count_lexicon(docs.select("text").dropna(), shape.slots, max_keys)
+        weights = WindowNetwork.from_counts(shape, lexicon.slot_counts, seed=0).weights
+        return MaskedModel(lexicon, shape, weights, rare_counts)
+
+    small, whole = model_listing(70), model_listing(1000)
+    assert len(small.lexicon.keys) == 70 and small.rare_counts.count() == 50
+    scored = score_documents(docs, small).toArrow()
+    assert scored.num_rows == len(texts) and scored.column_names[:3] == docs.columns
+    _, expected = whole.score(scored["text"].combine_chunks())
+    assert scored["pseudo_log_likelihood"].to_numpy() == pytest.approx(expected, rel=1e-5)
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "a1 b1", "a1 b1", "a1 b1 " * 200_000]
     docs = constant_rows(spark, [(text, "clash") for text in texts], "text string, n_tokens string")

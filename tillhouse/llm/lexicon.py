@@ -2,6 +2,9 @@
 
 The most frequent tokens have a slot each. The others share slots by how they begin and end, and
 divide a slot's probability by their counts. So every token has a probability, seen or not.
+
+Tasks carry the counts of a bounded number of frequent tokens. All other counts stay in a table
+that grows with the corpus.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import chunks, lengths_of, scramble
-from tillhouse.llm.frames import CHUNK_SIZE
+from tillhouse.llm.arrays import as_lists, chunks, lengths_of, owners_of, run_starts, scramble
+from tillhouse.llm.frames import CHUNK_SIZE, use_small_batches
 from tillhouse.llm.tokens import Tokens
 from tillhouse.session import materialize
 
@@ -34,7 +37,7 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The ``slots`` and ``log_shares`` of the listed ``keys``, then of the rest of each slot.
+    """The ``slots`` and ``log_shares`` of the listed ``keys``, then of one count in each slot.
 
     The last slot has no token; it stands for the space beyond either end of a text.
     """
@@ -50,19 +53,31 @@ class Lexicon:
         places = self._index.get_indexer(keys)
         return np.where(places < 0, len(self.keys) + (keys & SHARED_SLOTS - 1), places), counts
 
+    def unlisted_keys(self, texts: pa.Array) -> list[pa.Array]:
+        """For each text, the distinct ``key`` of its unlisted tokens, each with its ``uses``."""
+        keys, counts = token_keys(texts)
+        unlisted = self._index.get_indexer(keys) < 0
+        keys, owners = keys[unlisted], owners_of(counts)[unlisted]
+        keys = keys[np.lexsort((keys, owners))]
+        firsts = np.flatnonzero(run_starts(owners, keys))
+        uses = np.diff(firsts, append=len(keys))
+        entries = pa.StructArray.from_arrays([keys[firsts], uses], ["key", "uses"])
+        return [as_lists(entries, np.bincount(owners[firsts], minlength=len(texts)))]
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
 
-def count_lexicon(texts: DataFrame, slots: int, max_keys: int) -> Lexicon:
+def count_lexicon(texts: DataFrame, slots: int, max_keys: int) -> tuple[Lexicon, DataFrame]:
     """Count all tokens of the column ``text``, and list the ``max_keys`` most frequent at most.
 
-    An unlisted token has the mean count of the unlisted ones in its slot, among which one token
-    that was never seen is counted once.
+    The lexicon gives an unlisted token a count of one, and counts one unseen token in each slot.
+    The table beside it has the ``key`` and the true count ``n`` of those that occur more often.
     """
     if slots <= SHARED_SLOTS:
         raise ValueError(f"The network needs more than {SHARED_SLOTS} outputs.")
+    use_small_batches(texts.sparkSession)
     partial_counts = texts.mapInArrow(_count_tokens, "key long, n long")
     counts = materialize(partial_counts.groupBy("key").agg(F.sum("n").alias("n")), "token-counts")
 
@@ -76,17 +91,16 @@ def count_lexicon(texts: DataFrame, slots: int, max_keys: int) -> Lexicon:
     listed = listed.sort_by([("n", "descending"), ("key", "ascending")])
     keys, listed_counts = listed["key"].to_numpy(), listed["n"].to_numpy()
 
-    kinds, unlisted_counts = np.ones(SHARED_SLOTS), np.ones(SHARED_SLOTS)
-    unlisted = counts.where(band < rarest).groupBy(F.pmod("key", F.lit(SHARED_SLOTS)))
-    for slot, n_kinds, n_tokens in unlisted.agg(F.count("*"), F.sum("n")).collect():
-        kinds[slot] += n_kinds
+    unlisted, unlisted_counts = counts.where(band < rarest), np.ones(SHARED_SLOTS)
+    for slot, n_tokens in unlisted.groupBy(F.pmod("key", F.lit(SHARED_SLOTS))).sum("n").collect():
         unlisted_counts[slot] += n_tokens
 
     own = SHARED_SLOTS + np.arange(len(keys))
     slot_of = np.append(np.where(own < slots - 1, own, keys % SHARED_SLOTS), range(SHARED_SLOTS))
     slot_counts = np.bincount(slot_of, np.append(listed_counts, unlisted_counts), slots)
-    shares = np.append(listed_counts, unlisted_counts / kinds) / slot_counts[slot_of]
-    return Lexicon(keys, slot_of.astype(np.int32), np.log(shares).astype(np.float32), slot_counts)
+    shares = np.append(listed_counts, np.ones(SHARED_SLOTS)) / slot_counts[slot_of]
+    log_shares = np.log(shares).astype(np.float32)
+    return Lexicon(keys, slot_of.astype(np.int32), log_shares, slot_counts), unlisted.where("n > 1")
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

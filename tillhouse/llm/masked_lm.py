@@ -12,14 +12,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import chunks, from_blobs, lengths_of, owners_of
-from tillhouse.llm.frames import CHUNK_SIZE, with_computed
+from tillhouse.llm.frames import CHUNK_SIZE, MAX_BROADCAST_ROWS, with_computed
 from tillhouse.llm.lexicon import Lexicon, count_lexicon
 from tillhouse.llm.tokens import spaced
 from tillhouse.llm.window_network import NetworkShape, WindowNetwork
+from tillhouse.operators.skew import lookup_join
+from tillhouse.session import materialize
 
 SCORING_BATCH = 4096
 # The tasks' weights are averaged in this many pieces, so that only the mean is fetched.
@@ -31,7 +33,8 @@ class Training:
     """In an epoch every document is read once, and ``mask_rate`` of its tokens are predicted.
 
     The tasks' weights are averaged ``merges`` times per epoch, each time after twice as many
-    documents as before. The lexicon lists ``lexicon_size`` tokens at most.
+    documents as before. Tasks carry the counts of ``lexicon_size`` tokens at most; those of the
+    others are looked up by a join.
     """
 
     epochs: int = 1
@@ -45,9 +48,12 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """A network and its lexicon. ``rare_counts`` has the counts that the lexicon leaves out."""
+
     lexicon: Lexicon
     shape: NetworkShape
     weights: np.ndarray
+    rare_counts: DataFrame | None = None
 
     def contexts(self, slots: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """The slots to the left and right of the ``chosen`` tokens, within their own texts."""
@@ -57,7 +63,7 @@ class MaskedModel:
         return np.stack([padded[places[chosen] + shift] for shift in around], axis=1)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's tokens and its pseudo-log-likelihood."""
+        """Each text's tokens and its pseudo-log-likelihood, leaving ``rare_counts`` aside."""
         network = WindowNetwork(self.shape, self.weights)
         entries, counts = self.lexicon.read(texts)
         slots, terms = self.lexicon.slots[entries], self.lexicon.log_shares[entries].astype(float)
@@ -81,7 +87,7 @@ def train_masked_model(
     rounding. Null texts are skipped, repeated ones count again, and no text leaves it untrained.
     """
     texts = docs.select(F.col(text_column).cast("string").alias("text")).dropna()
-    lexicon = count_lexicon(texts, shape.slots, training.lexicon_size)
+    lexicon, rare_counts = count_lexicon(texts, shape.slots, training.lexicon_size)
     untrained = WindowNetwork.from_counts(shape, lexicon.slot_counts, training.seed)
     model = MaskedModel(lexicon, shape, untrained.weights)
     for step in range(training.epochs * training.merges):
@@ -98,7 +104,7 @@ def train_masked_model(
         if shards.num_rows:
             weights = from_blobs(shards.sort_by("shard")["weights"], np.float32)
             model = replace(model, weights=weights)
-    return model
+    return model if rare_counts.isEmpty() else replace(model, rare_counts=rare_counts)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel, text_column: str = "text") -> DataFrame:
@@ -107,14 +113,48 @@ def score_documents(docs: DataFrame, model: MaskedModel, text_column: str = "tex
     Tokens are the words and runs of punctuation of the whole text. A null or blank text has none,
     a likelihood of 0 and a null perplexity. Rows are scored one by one, repeated or not. Columns
     with one of the new names are replaced, and the others pass. An empty table stays empty.
+    A token has its count in the whole training corpus, however rare; an unseen one counts once.
     """
-
-    def compute(texts: pa.Array) -> tuple:
-        counts, totals = model.score(texts)
-        return counts, totals, pa.array(np.exp(-totals / counts.clip(1)), mask=counts == 0)
-
-    schema = "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double"
-    return with_computed(docs, F.col(text_column).cast("string"), compute, schema)
+    text, carried = F.col(text_column).cast("string"), replace(model, rare_counts=None)
+    scored = with_computed(docs, text, carried.score, "n_tokens long, pseudo_log_likelihood double")
+    if model.rare_counts is not None:
+        scored = _with_gains(scored, text, _rare_gains(docs, text, model))
+    per_token = F.try_divide("pseudo_log_likelihood", "n_tokens")
+    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
+
+
+def _rare_gains(docs: DataFrame, text: Column, model: MaskedModel) -> DataFrame:
+    """By the ``digest`` of a text, its ``gain`` in nats from the true counts of its rare tokens."""
+    texts = docs.select(text.alias("text"), _digest(text))
+    schema = "unlisted array<struct<key: long, uses: long>>"
+    uses = with_computed(texts, F.col("text"), model.lexicon.unlisted_keys, schema)
+    # Decimals add up to the same sum in any order.
+    gain = F.sum((F.col("uses") * F.log("n")).cast("decimal(24, 9)")).cast("double")
+    return materialize(
+        uses.select("digest", F.inline("unlisted"))
+        .distinct()
+        .join(model.rare_counts, "key")
+        .groupBy("digest")
+        .agg(gain.alias("gain")),
+        "gains",
+    )
+
+
+def _with_gains(scored: DataFrame, text: Column, gains: DataFrame) -> DataFrame:
+    """Add the gains to the likelihoods: by broadcast if they are few, else by a salted join."""
+    rows = scored.select(F.struct("*").alias("row"), _digest(text))
+    if gains.count() <= MAX_BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(gains), "digest", "left")
+    else:
+        rows = rows.withColumn("lot", F.xxhash64(F.to_json("row")))
+        joined = lookup_join(rows, gains, "digest", spread_by="lot")
+    total = F.col("row.pseudo_log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    row = F.col("row").withField("pseudo_log_likelihood", total)
+    return joined.select(row.alias("row")).select("row.*")
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text)).alias("digest")
 
 
 def _train_copy(
