@@ -59,6 +59,11 @@ def test_every_prefix_of_the_mix_is_balanced(mix):
         assert all(0 <= now * TARGETS[each] - served[each] <= LONGEST for each in served)
 
 
+def test_interleaved_texts_follow_the_schedule(docs, mix):
+    scheduled = [doc_id for _, doc_id in rows(mix.schedule, "position", "doc_id")]
+    assert [row.doc_id for row in mix.interleave(docs).collect()] == scheduled
+
+
 def test_the_partitioning_changes_nothing(docs, mix, settings):
     expected = rows(mix.schedule)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -80,13 +85,15 @@ def test_odd_rows(spark):
     weights = constant_rows(spark, [("a", 1), (None, 3), ("other", 9)], "source string, weight int")
     mix = plan_mix(measure(docs), weights, budget_share=5, max_epochs=2)
     assert Counter(rows(mix.take(docs))) == Counter(2 * [made[0], *made[3:7]])
+    assert rows(mix.interleave(docs)) == rows(mix.take(docs))
     assert rows(mix.by_document(), "doc_id", "taken") == [
         (None, 2),
         (1, 400_000),
         (2, 0),
         (3, 0),
+        (4, 4),
+        (4, 4),
         (4, 6),
-        (4, 8),
         (5, 0),
     ]
 
@@ -96,4 +103,5 @@ def test_nothing_to_mix(spark, made):
     docs = constant_rows(spark, made, DOCS)
     mix = standard_mix(docs)
     assert mix.take(docs).isEmpty()
+    assert mix.interleave(docs).isEmpty()
     assert rows(mix.by_document(), "size", "target", "taken") == [(0, 0.0, 0)] * len(made)

@@ -35,11 +35,20 @@ class Mix:
     schedule: DataFrame
 
     def by_document(self) -> DataFrame:
-        """Every document with its source's target, the words ``taken`` of it and its ``copies``."""
+        """Every measured row with its source's target, the words ``taken`` and its ``copies``.
+
+        Repeated rows share their copies evenly, so none shows more than the limit of epochs.
+        """
         key = ("doc_id", "source", "size")
-        offered = self.sizes.select(*key, F.lit(0).alias("copies"))
-        counted = offered.union(self.schedule.select(*key, F.lit(1))).groupBy(*key)
-        return _with_source(counted.agg(F.sum("copies").alias("copies")), self.targets).select(
+        offered = self.sizes.select(*key, "n_rows", F.lit(0).alias("turns"))
+        counted = (
+            offered.union(self.schedule.select(*key, F.lit(0), F.lit(1)))
+            .groupBy(*key)
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("turns").alias("turns"))
+            .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
+            .withColumn("copies", F.expr("(turns + repeat) div n_rows"))
+        )
+        return _with_source(counted, self.targets).select(
             "doc_id",
             "size",
             "source_size",
@@ -54,6 +63,23 @@ class Mix:
 
         Rows that agree in id, source and size cannot be told apart, so one stands for them all.
         """
+        copy = F.explode(F.sequence(F.lit(1), "copies"))
+        return self._chosen(docs).select("row", copy).select("row.*")
+
+    def interleave(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``take`` in the order of the schedule, for a reader that may stop anywhere.
+
+        This costs a range sort of the texts. Written files are in order by their names.
+        """
+        key = F.struct("doc_id", "source", "size").alias("key")
+        places = materialize(self.schedule.select(key, "position"), "places")
+        size = word_count(F.col("row.text")).alias("size")
+        chosen = self._chosen(docs).select("row", "row.doc_id", "row.source", size)
+        placed = chosen.select(key, "row").join(broadcast_if_small(places), "key")
+        return placed.orderBy("position").select("row.*")
+
+    def _chosen(self, docs: DataFrame) -> DataFrame:
+        """Each ``row`` that the mix takes, once, with its number of ``copies``."""
         rows_per_id = self.sizes.groupBy("doc_id").agg(F.sum("n_rows").alias("n_rows"))
         taken = self.schedule.groupBy("doc_id", "source", "size").agg(F.count("*").alias("copies"))
         taken = materialize(taken.join(rows_per_id, "doc_id", "left"), "taken")
@@ -72,7 +98,7 @@ class Mix:
                 .agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row"))
             )
             chosen = chosen.union(matched.select("row", "copies"))
-        return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        return chosen
 
 
 def word_count(text: Column) -> Column:
