@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, as_matrix, lengths_of, offsets_of, owners_of
 from tillhouse.llm.cap_filters import CapFilters, SignSketch, design_filters, unit_rows
-from tillhouse.llm.frames import is_finite_vector, with_computed
+from tillhouse.llm.frames import greatest_per_id, is_finite_vector, with_computed
 from tillhouse.llm.links import SUMMARY_SCHEMA, merge_summaries, summarize, summary_batches, tiles
 from tillhouse.operators.skew import lookup_join
 from tillhouse.session import materialize
@@ -47,7 +47,7 @@ def cosine_components(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     vector = F.col("vector")
-    is_usable = is_finite_vector(vector) & F.exists(vector, lambda value: value != 0)
+    is_usable = is_finite_vector(vector) & ((F.array_min(vector) < 0) | (F.array_max(vector) > 0))
     rows = (
         vectors.select(F.col(id_column).cast("long"), vector_column)
         .toDF("vec_id", "vector")
@@ -60,8 +60,7 @@ def cosine_components(
     sketch = SignSketch(width, threshold, seed)
 
     fingerprint = F.struct(*(F.xxhash64(F.lit(lane), vector).alias(lane) for lane in "ab"))
-    rows = rows.groupBy("vec_id").agg(F.max(vector).alias("vector"))
-    rows = rows.withColumn("fingerprint", fingerprint)
+    rows = greatest_per_id(rows, "vec_id", "vector").withColumn("fingerprint", fingerprint)
     distinct = rows.dropna(subset="vector").groupBy("fingerprint", "vector")
     decoded = with_computed(
         distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),

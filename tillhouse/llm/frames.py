@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import chunks, lengths_of
+from tillhouse.session import materialize
 
 # A task works on about this much of a column at a time, whatever the size of Spark's batches.
 CHUNK_SIZE = 1 << 20
@@ -45,6 +47,20 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
+def greatest_per_id(rows: DataFrame, id_column: str, value: str) -> DataFrame:
+    """Each non-null id of (id, value) once, with its greatest value.
+
+    The repeated ids are found first. While they are few, no other value is shuffled.
+    """
+    counts = rows.groupBy(id_column).count()
+    repeated = materialize(counts.where("count > 1").select(id_column), "repeated")
+    if repeated.isEmpty():
+        return rows
+    repeated = broadcast_if_small(repeated)
+    merged = rows.join(repeated, id_column).groupBy(id_column).agg(F.max(value).alias(value))
+    return rows.join(repeated, id_column, "left_anti").unionByName(merged)
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -76,5 +92,7 @@ def with_computed(
 
 def is_finite_vector(vector: Column) -> Column:
     """False for a null vector and for one with a null, infinite or NaN component."""
-    finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf"))
-    return F.coalesce(finite, F.lit(False))
+    # Searching an array that holds a null gives null, unless the value is found.
+    has_nan = F.array_contains(vector.cast("array<double>"), math.nan)
+    is_bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return F.coalesce(~has_nan & (is_bounded | (F.size(vector) == 0)), F.lit(False))
