@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from tillhouse.models.feeds import INVENTORY, ORDERS
 from tillhouse.models.staging import staged_loads
 from tillhouse.models.vault import RAW_VAULT
-from tillhouse.operators.keys import possibly_among, without_keys
+from tillhouse.operators.keys import narrowed_to, new_keys, possibly_among, without_keys
 from tillhouse.plans.inventory import snapshot_inventory
 from tillhouse.plans.vault import load_vault_table
 from tillhouse.plans.warehouse import Warehouse
@@ -72,8 +72,18 @@ def test_one_changed_product_rewrites_one_bucket(spark, warehouse):
     assert warehouse.open_inventory().count() == 200
 
 
-def test_an_overfull_filter_changes_no_result(spark, monkeypatch):
+def test_an_overfull_filter_changes_no_result(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("tillhouse.operators.keys.BLOOM_WORDS", 4)
     stored, batch = spark.range(1000), spark.range(100)
     assert 100 < possibly_among(stored, batch, ["id"]).count() < 1000
     assert sorted(without_keys(stored, batch, ["id"]).collect()) == [(n,) for n in range(100, 1000)]
+
+
+@pytest.mark.parametrize(("limit", "rows_met"), [("1m", 1000), ("1k", 10)])
+def test_only_a_large_table_is_filtered_and_results_agree(spark, settings, limit, rows_met):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    stored, batch = spark.range(1000).selectExpr("-id AS value", "id"), spark.range(990, 1002)
+    assert narrowed_to(stored, batch, ["id"]).count() == rows_met
+    assert sorted(new_keys(batch, stored, ["id"]).collect()) == [(1000,), (1001,)]
+    assert set(without_keys(stored, batch, ["id"]).collect()) == {(-n, n) for n in range(990)}

@@ -42,9 +42,16 @@ def possibly_among(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return _bloom_join(rows, batch, key, "left_semi")
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``possibly_among``, unless ``stored`` is too small to repay a second pass over the batch."""
+    return stored if _is_small(stored) else possibly_among(stored, batch, key)
+
+
 def without_keys(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``batch``. Only those that possibly are get shuffled."""
     keys = batch.select(*key).distinct()
+    if _is_small(rows):
+        return rows.join(keys, list(key), "left_anti").select(*rows.columns)
     cleared = possibly_among(rows, batch, key).join(keys, list(key), "left_anti")
     return _bloom_join(rows, batch, key, "left_anti").unionByName(cleared)
 
@@ -55,7 +62,7 @@ def new_keys(
     """The rows whose key is not stored yet. Say ``repeated`` if a stored key can have many rows."""
     if stored is None:
         return rows
-    keys = possibly_among(stored.select(*key), rows, key)
+    keys = narrowed_to(stored.select(*key), rows, key)
     return rows.join(keys.distinct() if repeated else keys, list(key), "left_anti")
 
 
@@ -104,6 +111,12 @@ def classify_changes(
     return both.select(key, change_type.alias("change_type"), *values)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the planner, going by file sizes, would be willing to broadcast ``rows``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _bloom_join(rows: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join to a blocked Bloom filter of the batch's keys: a table of the 64-bit words in use."""
     digest = f"xxhash64({', '.join(key)})"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import keep_changes, timeline
-from tillhouse.operators.keys import first_per_key, latest_per_key, new_keys, possibly_among
+from tillhouse.operators.keys import first_per_key, latest_per_key, narrowed_to, new_keys
 
 LOADED_AT = "loaded_at"
 RECORD_SOURCE = "source_file_name"
@@ -76,7 +76,7 @@ class Satellite:
         """The versions that are newer than their key's latest stored one."""
         if stored is None:
             return self.versions(staged).select(*self.columns)
-        concerned = possibly_among(stored, staged, [self.hash_key])
+        concerned = narrowed_to(stored, staged, [self.hash_key])
         latest = latest_per_key(concerned, [self.hash_key], [LOADED_AT]).select(
             self.hash_key, F.col(LOADED_AT).alias("_since"), F.col(self.hashdiff).alias("_stored")
         )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.keys import possibly_among, without_keys
+from tillhouse.operators.keys import narrowed_to, without_keys
 from tillhouse.session import materialize
 from tillhouse.sources.filesystem import FileSystem
 
@@ -298,7 +298,7 @@ class VersionsTable(OpenRowsTable):
         if stored is None:
             self.replace(continue_from(None), **properties)
             return
-        buckets, concerned = self.properties["buckets"], possibly_among(stored, batch, [self.key])
+        buckets, concerned = self.properties["buckets"], narrowed_to(stored, batch, [self.key])
         changes = materialize(continue_from(concerned).exceptAll(concerned), "changes")
         touched = [name for (name,) in changes.select(self._bucket(buckets)).distinct().collect()]
         manifest = self._manifest(self.version)
