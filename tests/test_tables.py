@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -135,3 +136,24 @@ def test_a_failed_step_is_named_and_stops_no_other(spark):
     with pytest.raises(StepsFailed) as failure:
         run_together(spark, {"broken": lambda: 1 / 0, "sound": lambda: finished.append(True)})
     assert (list(failure.value.errors), finished) == (["broken"], [True])
+
+
+def test_compaction_leaves_large_files_where_they_are(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(1_200_000, numPartitions=2).select(F.xxhash64("id").alias("id")))
+    large = set(table.read().inputFiles())
+    for _ in range(2):
+        table.append(spark.range(4, numPartitions=2))
+    for _ in range(2):
+        table.compact()
+
+    files = set(table.read().inputFiles())
+    assert large < files
+    assert (len(files), table.version, table.read().count()) == (3, 4, 1_200_008)
+
+
+def test_hex_ids_are_stored_in_little_more_than_half_their_length(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(50_000, numPartitions=1).selectExpr("md5(string(id)) AS id"))
+    stored = pq.read_metadata(next(tmp_path.glob("*/part-*"))).row_group(0).column(0)
+    assert stored.total_compressed_size < 50_000 * 20
