@@ -61,6 +61,39 @@ def landed(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow(rows), schema)
 
 
+def numbered_orders(spark: SparkSession, count: int, day: int) -> DataFrame:
+    """Landing rows of ``count`` orders by 50 customers, loaded on that ``day`` of May."""
+    fields = (
+        f"'order_id', id, 'customer_id', id % 50, 'amount', id + {day}, 'status', 'placed', "
+        "'order_time', date_add(DATE '2026-04-01', int(id % 29))"
+    )
+    return spark.range(count, numPartitions=2).selectExpr(
+        f"'{day}.json' AS file_name",
+        f"to_json(named_struct({fields})) AS raw_data",
+        f"TIMESTAMP_NTZ '2026-05-{day:02d}' AS load_ts",
+    )
+
+
+def shuffles(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Run ``frame``, and give the columns and the number of rows of each of its shuffles."""
+
+    def below(plan) -> list[tuple[list[str], int]]:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        children, written = plan.children(), plan.metrics().get("shuffleRecordsWritten")
+        found = [each for n in range(children.size()) for each in below(children.apply(n))]
+        if written.isDefined():
+            found.append((list(plan.schema().fieldNames()), written.get().value()))
+        return found
+
+    execution = frame.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
 def write_extract(folder: Path, **rows_by_feed: Iterable[tuple]) -> str:
     """Write the three landing tables as an extract. Feeds that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
