@@ -6,6 +6,7 @@ from tillhouse.models.staging import stage
 from tillhouse.models.vault import HUB_ORDER
 from tillhouse.operators.comparison import mark_new_rows
 from tillhouse.operators.increments import Increment
+from tillhouse.plans.retraction import row_changes
 
 
 def test_a_vault_repair_shuffles_no_stored_row(spark, warehouse, settings):
@@ -29,3 +30,13 @@ def test_new_rows_are_marked_without_shuffling_the_old_ones(spark, settings):
     assert rows(marked.where("new").drop("new")) == rows(added)
     assert_same(marked.where("NOT new").drop("new"), before.where("a > 0"))
     assert sum(count for columns, count in shuffles(marked) if "a" in columns) == 2
+
+
+def test_only_deliveries_that_differ_are_compared_row_by_row(spark):
+    before = spark.range(20_000, numPartitions=2).selectExpr("id DIV 200 AS loaded_at", "id")
+    after = before.where("id != 5").union(before.where("id = 6"))
+    empty = before.limit(0)
+    changes = row_changes({"some": before, "none": empty}, {"some": after, "none": empty})
+
+    assert rows(changes) == [("none", 0, 0, 0, 0), ("some", 20_000, 20_000, 1, 1)]
+    assert sum(count for _, count in shuffles(changes)) < 500

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.feeds import FEEDS, Feed
+from tillhouse.operators.comparison import DIGEST, GROUP, with_digests
 from tillhouse.operators.keys import new_keys, possibly_among, union_all, without_keys
 from tillhouse.plans.build import BuildReport, build
 from tillhouse.plans.landing import log_unlogged_files
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import run_together
+from tillhouse.session import constant_rows, materialize, run_together
 
 DELIVERY = ["file_name", "load_ts"]
 
-_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_TO_THE_MICROSECOND = {"timestampNTZFormat": _TIME, "timestampFormat": _TIME, "timeZone": "UTC"}
+# The columns by which a relation tells which delivery, or at least which load, a row came with.
+_ARRIVAL = ("source_file_name", "loaded_at", "valid_from")
 
 
 class StreamsInTheWay(RuntimeError):
@@ -45,30 +46,43 @@ def retract(warehouse: Warehouse, deliveries: DataFrame) -> BuildReport:
 
 
 def row_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Per relation, its rows before and after and how many went and came. Repeats each count."""
+    """Per relation, its rows before and after and how many went and came. Repeats each count.
 
-    def digests(name: str, rows: DataFrame, was: int) -> DataFrame:
-        digest = F.unhex(F.md5(F.to_json(F.struct("*"), _TO_THE_MICROSECOND)))
-        return rows.select(F.lit(name), digest, F.lit(was), F.lit(1 - was))
-
-    def with_names(rows: DataFrame) -> DataFrame:
-        return rows.toDF("relation", "row", "was", "is")
-
-    spark = next(iter(before.values())).sparkSession
-    none = spark.range(1).select(F.explode(F.lit(list(before))), F.lit(None), F.lit(0), F.lit(0))
-    sides = [digests(n, side[n], int(side is before)) for n in before for side in (before, after)]
-    gain = F.col("is") - F.col("was")
+    Digests are first added up by delivery. Only where the sums differ are single rows compared.
+    """
+    digests = union_all(
+        with_digests(side[name], _ARRIVAL).select(
+            F.lit(name).alias("relation"), GROUP, *DIGEST, F.lit(sign).alias("sign")
+        )
+        for name in before
+        for side, sign in ((before, -1), (after, 1))
+    )
+    group, gain = ["relation", GROUP], F.col("gain")
+    sums = ["sum(sign)", *(f"sum(sign * CAST({half} AS decimal(20, 0)))" for half in DIGEST)]
+    groups = materialize(
+        digests.groupBy(*group).agg(
+            F.count_if(F.col("sign") < 0).alias("rows_before"),
+            F.count_if(F.col("sign") > 0).alias("rows_after"),
+            F.expr(" OR ".join(f"{total} != 0" for total in sums)).alias("differs"),
+        ),
+        "groups",
+    )
+    changes = (
+        possibly_among(digests, groups.where("differs"), group)
+        .groupBy("relation", *DIGEST)
+        .agg(F.sum("sign").alias("gain"))
+        .select(
+            "relation",
+            F.greatest(-gain, F.lit(0)).alias("rows_removed"),
+            F.greatest(gain, F.lit(0)).alias("rows_added"),
+        )
+    )
+    names = constant_rows(digests.sparkSession, [(name,) for name in before], "relation string")
+    counts = ("rows_before", "rows_after", "rows_removed", "rows_added")
     return (
-        union_all(map(with_names, [none, *sides]))
-        .groupBy("relation", "row")
-        .agg(F.sum("was").alias("was"), F.sum("is").alias("is"))
+        union_all([names, groups, changes], fill_missing=True)
         .groupBy("relation")
-        .agg(
-            F.sum("was").alias("rows_before"),
-            F.sum("is").alias("rows_after"),
-            F.sum(F.greatest(-gain, F.lit(0))).alias("rows_removed"),
-            F.sum(F.greatest(gain, F.lit(0))).alias("rows_added"),
-        )
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
     )
 
 
