@@ -1,12 +1,17 @@
 """What building, repairing and comparing tables shuffles and stores."""
 
-from tests.helpers import assert_same, numbered_orders, rows, shuffles
+import pytest
+
+from tests.awkward import awkward_landing
+from tests.helpers import assert_same, landed, load, numbered_orders, order, rows, shuffles
 from tillhouse.models.feeds import ORDERS
+from tillhouse.models.marts import ORDER_MARTS, REPEAT_SHARE
 from tillhouse.models.staging import stage
 from tillhouse.models.vault import HUB_ORDER
 from tillhouse.operators.comparison import mark_new_rows
 from tillhouse.operators.increments import Increment
 from tillhouse.plans.retraction import row_changes
+from tillhouse.session import materialize
 
 
 def test_a_vault_repair_shuffles_no_stored_row(spark, warehouse, settings):
@@ -40,3 +45,26 @@ def test_only_deliveries_that_differ_are_compared_row_by_row(spark):
 
     assert rows(changes) == [("none", 0, 0, 0, 0), ("some", 20_000, 20_000, 1, 1)]
     assert sum(count for _, count in shuffles(changes)) < 500
+
+
+@pytest.mark.parametrize("mart", ORDER_MARTS, ids=lambda mart: mart.name)
+def test_a_mart_is_the_same_from_stored_orders(spark, mart):
+    ties_and_nulls = load(
+        "05-09",
+        order("b", "tied", 1, "placed", "05-01"),
+        order("a", "tied", 2, "placed", "05-01"),
+        order(None, "tied", 4, "placed", "05-01"),
+        order("c", "tied", 8, "placed", None),
+        order("d", "undated", 16, "placed", None),
+        order("e", "<null>", 32, "placed", "05-02"),
+        order("f", None, 64, "placed", "05-01"),
+    )
+    sent = landed(spark, awkward_landing(seed=3)["orders"] + ties_and_nulls)
+    orders = materialize(stage(sent, ORDERS), "orders")
+    assert_same(mart.in_full(orders), mart.aggregate(orders, None))
+    assert mart.in_full(orders).dtypes == mart.aggregate(orders, None).dtypes
+
+
+def test_the_repeat_share_shuffles_by_customers_and_not_by_their_days(spark):
+    share = REPEAT_SHARE.in_full(stage(numbered_orders(spark, 5000, 1), ORDERS))
+    assert sum(count for _, count in shuffles(share)) < 10 * 50
