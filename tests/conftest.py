@@ -4,10 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import awkward_landing
-from tests.helpers import write_extract
+from tests.helpers import shuffles, write_extract
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.filesystem import FileSystem
@@ -74,3 +74,16 @@ def stopped_before(monkeypatch):
             yield
 
     return stop
+
+
+@pytest.fixture
+def shuffled_by_writes(monkeypatch) -> list[tuple[list[str], int]]:
+    """Collects the ``shuffles`` of everything that is written as Parquet."""
+    found, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, *arguments, **options):
+        found.extend(shuffles(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return found

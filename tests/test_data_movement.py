@@ -6,11 +6,12 @@ from tests.awkward import awkward_landing
 from tests.helpers import assert_same, landed, load, numbered_orders, order, rows, shuffles
 from tillhouse.models.feeds import ORDERS
 from tillhouse.models.marts import ORDER_MARTS, REPEAT_SHARE
-from tillhouse.models.staging import stage
+from tillhouse.models.staging import stage, staged_loads
 from tillhouse.models.vault import HUB_ORDER
 from tillhouse.operators.comparison import mark_new_rows
 from tillhouse.operators.increments import Increment
 from tillhouse.plans.retraction import row_changes
+from tillhouse.plans.staging import store_staged
 from tillhouse.session import materialize
 
 
@@ -68,3 +69,10 @@ def test_a_mart_is_the_same_from_stored_orders(spark, mart):
 def test_the_repeat_share_shuffles_by_customers_and_not_by_their_days(spark):
     share = REPEAT_SHARE.in_full(stage(numbered_orders(spark, 5000, 1), ORDERS))
     assert sum(count for _, count in shuffles(share)) < 10 * 50
+
+
+def test_orders_reach_their_months_without_a_shuffle(spark, warehouse, shuffled_by_writes):
+    store_staged(warehouse, ORDERS, staged_loads(numbered_orders(spark, 100, 1), ORDERS))
+    stored = warehouse.read("stg_orders")
+    assert (shuffled_by_writes, stored.count()) == ([], 100)
+    assert all("/order_month=2026-04-01/" in path for path in stored.inputFiles())
