@@ -7,11 +7,12 @@ from tests.helpers import assert_same, landed, load, numbered_orders, order, row
 from tillhouse.models.feeds import ORDERS
 from tillhouse.models.marts import ORDER_MARTS, REPEAT_SHARE
 from tillhouse.models.staging import stage, staged_loads
-from tillhouse.models.vault import HUB_ORDER
+from tillhouse.models.vault import HUB_ORDER, SAT_ORDER
 from tillhouse.operators.comparison import mark_new_rows
 from tillhouse.operators.increments import Increment
 from tillhouse.plans.retraction import row_changes
 from tillhouse.plans.staging import store_staged
+from tillhouse.plans.vault import load_vault_table
 from tillhouse.session import materialize
 
 
@@ -76,3 +77,20 @@ def test_orders_reach_their_months_without_a_shuffle(spark, warehouse, shuffled_
     stored = warehouse.read("stg_orders")
     assert (shuffled_by_writes, stored.count()) == ([], 100)
     assert all("/order_month=2026-04-01/" in path for path in stored.inputFiles())
+
+
+def test_a_satellite_shuffles_once_and_thins_hot_keys(
+    spark, warehouse, settings, shuffled_by_writes
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    resent = spark.range(60_000, numPartitions=2).selectExpr(
+        "'resent.json'",
+        "to_json(named_struct('order_id', 1, 'amount', id % 7))",
+        "TIMESTAMP_NTZ '2026-05-02'",
+    )
+    loads = staged_loads(numbered_orders(spark, 1000, 1).union(resent), ORDERS)
+    load_vault_table(warehouse, SAT_ORDER, loads)
+
+    assert_same(warehouse.read(SAT_ORDER.name), SAT_ORDER.new_rows(loads.rows))
+    assert sum(count for _, count in shuffled_by_writes) < 1010
+    assert sum(n for columns, n in shuffled_by_writes if SAT_ORDER.hashdiff in columns) < 10
