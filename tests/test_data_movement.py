@@ -4,9 +4,10 @@ import pytest
 
 from tests.awkward import awkward_landing
 from tests.helpers import assert_same, landed, load, numbered_orders, order, rows, shuffles
-from tillhouse.models.feeds import ORDERS
+from tillhouse.functions.times import wall_clock
+from tillhouse.models.feeds import FEEDS, ORDERS
 from tillhouse.models.marts import ORDER_MARTS, REPEAT_SHARE
-from tillhouse.models.staging import stage, staged_loads
+from tillhouse.models.staging import HASHES, stage, staged_loads
 from tillhouse.models.vault import HUB_ORDER, SAT_ORDER
 from tillhouse.operators.comparison import mark_new_rows
 from tillhouse.operators.increments import Increment
@@ -94,3 +95,19 @@ def test_a_satellite_shuffles_once_and_thins_hot_keys(
     assert_same(warehouse.read(SAT_ORDER.name), SAT_ORDER.new_rows(loads.rows))
     assert sum(count for _, count in shuffled_by_writes) < 1010
     assert sum(n for columns, n in shuffled_by_writes if SAT_ORDER.hashdiff in columns) < 10
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_lean_staging_stores_no_hash_and_reads_the_same(spark, warehouse, feed):
+    def stored_hashes():
+        return set(spark.read.parquet(*table.read().inputFiles()).columns) & set(HASHES[feed])
+
+    table = warehouse.table(feed.staging_table)
+    loads = staged_loads(landed(spark, awkward_landing(seed=1)[feed.name]).coalesce(2), feed)
+    store_staged(warehouse, feed, loads.before(wall_clock("2026-06-01")))
+    assert stored_hashes() == set(HASHES[feed])
+    store_staged(warehouse, feed, loads, lean=True)
+    assert_same(warehouse.staged_loads(feed).rows, loads.rows)
+    table.compact()
+    assert stored_hashes() == set()
+    assert_same(warehouse.staged_loads(feed).rows, loads.rows)
