@@ -8,7 +8,7 @@ from tillhouse.functions.times import wall_clock
 from tillhouse.models.feeds import FEEDS, ORDERS
 from tillhouse.models.marts import ORDER_MARTS, REPEAT_SHARE
 from tillhouse.models.staging import HASHES, stage, staged_loads
-from tillhouse.models.vault import HUB_ORDER, SAT_ORDER
+from tillhouse.models.vault import HUB_ORDER, LINK_ORDER_CUSTOMER, SAT_ORDER
 from tillhouse.operators.comparison import mark_new_rows
 from tillhouse.operators.increments import Increment
 from tillhouse.plans.retraction import row_changes
@@ -111,3 +111,18 @@ def test_lean_staging_stores_no_hash_and_reads_the_same(spark, warehouse, feed):
     table.compact()
     assert stored_hashes() == set()
     assert_same(warehouse.staged_loads(feed).rows, loads.rows)
+
+
+@pytest.mark.parametrize("model", [HUB_ORDER, LINK_ORDER_CUSTOMER], ids=lambda model: model.name)
+def test_hubs_and_links_shuffle_once_in_load_order(spark, settings, capsys, model):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sent = numbered_orders(spark, 1000, 2)
+    model.new_rows(model.gathered(stage(sent, ORDERS))).explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" not in before_the_shuffle
+
+    resent = numbered_orders(spark, 1, 1).crossJoin(spark.range(60_000, numPartitions=2))
+    staged = stage(sent.union(resent.drop("id")), ORDERS)
+    first = model.new_rows(model.gathered(staged))
+    assert_same(first, model.new_rows(staged))
+    assert sum(count for _, count in shuffles(first)) < 1010
