@@ -5,12 +5,14 @@ import pytest
 from tests.awkward import awkward_landing
 from tests.helpers import assert_same, landed, load, numbered_orders, order, rows, shuffles
 from tillhouse.functions.times import wall_clock
-from tillhouse.models.feeds import FEEDS, ORDERS
+from tillhouse.models.feeds import FEEDS, INVENTORY, ORDERS
+from tillhouse.models.inventory import snapshot_each_load
 from tillhouse.models.marts import ORDER_MARTS, REPEAT_SHARE
 from tillhouse.models.staging import HASHES, stage, staged_loads
 from tillhouse.models.vault import HUB_ORDER, LINK_ORDER_CUSTOMER, SAT_ORDER
 from tillhouse.operators.comparison import mark_new_rows
 from tillhouse.operators.increments import Increment
+from tillhouse.plans.inventory import snapshot_inventory
 from tillhouse.plans.retraction import row_changes
 from tillhouse.plans.staging import store_staged
 from tillhouse.plans.vault import load_vault_table
@@ -126,3 +128,17 @@ def test_hubs_and_links_shuffle_once_in_load_order(spark, settings, capsys, mode
     first = model.new_rows(model.gathered(staged))
     assert_same(first, model.new_rows(staged))
     assert sum(count for _, count in shuffles(first)) < 1010
+
+
+def test_a_new_stock_history_shuffles_once(spark, warehouse, settings, shuffled_by_writes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    reports = spark.range(61_000, numPartitions=2).selectExpr(
+        "'stock.json' AS file_name",
+        "to_json(named_struct('product_id', least(id, 1000), 'stock', id % 7)) AS raw_data",
+        "TIMESTAMP_NTZ '2026-05-02' AS load_ts",
+    )
+    loads = staged_loads(reports, INVENTORY)
+    snapshot_inventory(warehouse, loads)
+
+    assert_same(warehouse.read("inventory_snapshot"), snapshot_each_load(loads.rows))
+    assert sum(count for _, count in shuffled_by_writes) < 1010
